@@ -81,3 +81,6 @@ kept AS (
 )
 """
 )
+
+# Seeded MD5 bucket of a rating's (user_id, item_id), as in the rating split.
+RATING_BUCKET_SQL = "CAST(('0x' || substr(md5(concat_ws(':', '18', user_id, item_id)), 1, 8)) AS BIGINT) % 100"

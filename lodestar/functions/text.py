@@ -13,15 +13,12 @@ def split_keep_inner(col: Column, sep: str) -> Column:
 
     Leading and inner empty pieces are kept: ``'a,,b,'`` -> ``['a', '', 'b']``,
     ``',a'`` -> ``['', 'a']``; text made only of separators gives ``[]`` and
-    empty text gives ``['']``. NULL stays NULL.
+    empty text gives ``['']``. NULL stays NULL. ``col`` is referenced twice, so an
+    expensive input (such as a decoder) is evaluated at most twice per row.
     """
     pattern = re.escape(sep)
-    trimmed = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
-    return (
-        F.when(col.isNull(), F.lit(None))
-        .when(col == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, pattern, -1))
+    return F.when(col.rlike(f"\\A(?:{pattern})+\\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(col, f"(?:{pattern})+\\z", ""), pattern, -1)
     )
 
 

@@ -94,20 +94,26 @@ def shape_cells(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -
     )
 
 
-def _maybe_broadcast(cells: DataFrame) -> DataFrame:
-    vertices = cells.select(
-        F.coalesce(
-            F.sum(
-                F.aggregate(
-                    F.col("candidates"),
-                    F.lit(0).cast("bigint"),
-                    lambda acc, s: acc + F.size(F.flatten(s["rings"])),
-                )
-            ),
-            F.lit(0),
-        )
-    ).first()[0]
-    return F.broadcast(cells) if vertices <= MAX_BROADCAST_VERTICES else cells
+def replicated_vertices(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> int:
+    """Vertices the cell table would hold: each polygon's vertex count times its cells.
+
+    Computed with one aggregate over the (small) shapes table, before any cell is built.
+    """
+    outer = F.col("rings")[0]
+    c = F.lit(float(cell_degrees))
+
+    def span(lo, hi):
+        return F.floor(hi / c) - F.floor(lo / c) + F.lit(1)
+
+    lon = F.transform(outer, lambda p: p["lon"])
+    lat = F.transform(outer, lambda p: p["lat"])
+    per_shape = (
+        span(F.array_min(lon), F.array_max(lon))
+        * span(F.array_min(lat), F.array_max(lat))
+        * F.size(F.flatten("rings"))
+    )
+    total = shapes.where(F.size("rings") > 0).agg(F.coalesce(F.sum(per_shape), F.lit(0))).first()[0]
+    return int(total)
 
 
 def assign_country(
@@ -125,7 +131,9 @@ def assign_country(
     per cell, so the left join never multiplies points.
     """
     c = float(cell_degrees)
-    cells = _maybe_broadcast(shape_cells(shapes, c))
+    cells = shape_cells(shapes, c)
+    if replicated_vertices(shapes, c) <= MAX_BROADCAST_VERTICES:
+        cells = F.broadcast(cells)
     x = F.col(lon).cast("double")
     y = F.col(lat).cast("double")
     valid = x.isNotNull() & y.isNotNull() & (y != F.lit(LATITUDE_SENTINEL))

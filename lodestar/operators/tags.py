@@ -22,9 +22,14 @@ def with_decoded_tags(photos: DataFrame, column: str = "user_tags") -> DataFrame
 
 
 def has_real_tags(tags: Column | str = "tags") -> Column:
-    """A tag list other than ``[]`` and ``['']``."""
+    """A tag list other than ``[]`` and ``['']`` (NULL for an undecodable list).
+
+    Decoded lists never end with an empty tag unless they are exactly ``['']``, so
+    this is "some tag is non-empty"; the list is referenced once, which keeps the
+    decoder from being re-run for each test.
+    """
     t = F.col(tags) if isinstance(tags, str) else tags
-    return (F.size(t) > 0) & ~((F.size(t) == 1) & (t[0] == F.lit("")))
+    return F.exists(t, lambda x: x != F.lit(""))
 
 
 def located_tagged(photos: DataFrame, shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -37,7 +42,7 @@ def located_tagged(photos: DataFrame, shapes: DataFrame) -> tuple[DataFrame, Dat
     """
     decoded = with_decoded_tags(photos.select("photo_id", "user_tags", "longitude", "latitude"))
     undecodable = decoded.where("decode_failed").select("photo_id", "user_tags")
-    candidates = decoded.where(~F.col("decode_failed") & has_real_tags("tags"))
+    candidates = decoded.where(has_real_tags("tags"))
     located = assign_country(candidates, shapes).where(F.col("country").isNotNull())
     return located.select("photo_id", "country", "tags"), undecodable
 

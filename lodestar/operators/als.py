@@ -34,7 +34,11 @@ def make_als(
     rating_col: str = "centered",
     blocks: int | None = None,
 ) -> ALS:
-    """Explicit-feedback ALS over ``user_id``/``item_id``; cold-start pairs are dropped."""
+    """Explicit-feedback ALS over ``user_id``/``item_id``; cold-start pairs are dropped.
+
+    User and item factors are split into ``blocks`` blocks each (default: the
+    cluster's parallelism, at least 10), so every core works on each iteration.
+    """
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -47,9 +51,12 @@ def make_als(
         nonnegative=False,
         coldStartStrategy="drop",
     )
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
-    return als
+    if blocks is None:
+        from pyspark.sql import SparkSession
+
+        active = SparkSession.getActiveSession()
+        blocks = max(10, active.sparkContext.defaultParallelism) if active is not None else 10
+    return als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
 
 
 def centered_split(ratings: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -62,12 +62,21 @@ def photos_with_license(tuples: DataFrame, licenses: DataFrame) -> DataFrame:
 def license_report(photos: DataFrame, licenses: DataFrame, flag: str = "NonDerivative") -> DataFrame:
     """Distinct geotagged open-license photos whose license row has ``flag`` = 1.
 
-    The license list is filtered before the join, so only matching license rows are
-    broadcast; photo filters run below the distinct, so the shuffle only carries
-    tuples that can survive.
+    The license list is filtered first and its names are applied to the photos as a
+    broadcast semi-join together with the position and license filters, all below
+    the distinct: the distinct's shuffle only carries photos that can survive, and
+    the full license rows are attached to the distinct tuples afterwards.
     """
-    wanted = licenses.where(text_is_int(F.col(flag), 1))
-    return photos_with_license(geotagged_photos(photos), wanted)
+    wanted = broadcast_if_small(licenses.where(text_is_int(F.col(flag), 1)))
+    names = wanted.select(F.col("Name").alias("__name"))
+    candidates = photos.where(is_geotagged() & is_open_license()).join(
+        names, F.col("license") == F.col("__name"), "left_semi"
+    )
+    tuples = distinct_photos(candidates).alias("__t")
+    lic = wanted.alias("__lic")
+    return tuples.join(lic, F.col("__t.license") == F.col("__lic.Name"), "inner").select(
+        *[F.col(f"__t.{c}") for c in TUPLE_COLUMNS], *[F.col(f"__lic.{c}") for c in licenses.columns]
+    )
 
 
 def preview_photos(photos: DataFrame, n: int = 20) -> DataFrame:

@@ -47,16 +47,21 @@ def heavy_hitters(
     ``1 / report_share`` values can reach the threshold, and asking for twice that
     many leaves room for estimation error, so the candidate list is a bounded
     superset of the answer. Step 2 counts the candidates exactly with a broadcast
-    semi-join (at most ``2 / report_share`` rows) and keeps those at or above the
+    semi-join (at most ``2 / report_share`` rows, returned with the total from the
+    same pass) and keeps those at or above the
     threshold, so every reported count is exact and nothing under ``floor_share``
     is reported.
     """
     k = int(2 / report_share) + 1
     tracked = max(max_tracked, 8 * k)
     nonnull = values.where(F.col(column).isNotNull())
-    total = nonnull.count()
-    sketch = nonnull.select(F.expr(f"approx_top_k({column}, {k}, {tracked})").alias("top"))
-    cands = sketch.select(F.explode("top").alias("c")).select(F.col("c.item").alias(column))
+    summary = nonnull.agg(
+        F.count(F.lit(1)).alias("t"), F.expr(f"approx_top_k({column}, {k}, {tracked})").alias("top")
+    ).first()
+    total = summary["t"]
+    cands = nonnull.sparkSession.createDataFrame(
+        [(c["item"],) for c in summary["top"] or []], nonnull.select(column).schema
+    )
     exact = (
         nonnull.join(F.broadcast(cands), column, "left_semi")
         .groupBy(column)

@@ -169,10 +169,13 @@ def ingest_photo_records(spark: SparkSession, data_dir: str, table_dir: str | No
     """Load the dump into a table partitioned by upload month, with the parsed upload time.
 
     Every record is kept. The table is overwritten on rerun, so running twice gives
-    the same table rather than a doubled one.
+    the same table rather than a doubled one. Rows are rebalanced on the month before
+    the write: adaptive execution splits a month holding a large share of the records
+    over several tasks and merges small months, so each month gets a few well-sized
+    files instead of one file per task per month.
     """
     target = table_dir or f"{job_dir(spark, 'ingest_photo_records', data_dir)}/photos"
-    out = ph.with_upload_time(_photos(spark, data_dir))
+    out = ph.with_upload_time(_photos(spark, data_dir)).hint("rebalance", "upload_month")
     table = write_table(out, target, partition_by=["upload_month"])
     return table.select(*PHOTO_SCHEMA.fieldNames(), "uploaded_at", "upload_month")
 

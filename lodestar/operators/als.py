@@ -98,7 +98,7 @@ def settings_report(
     test: DataFrame,
     grid: list[tuple[int, int, float]] | None = None,
     seed: int = DEFAULT_SEED,
-    parallelism: int = 2,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Held-out MSE of each (rank, iterations, reg) setting; ``is_best`` marks the lowest.
 

@@ -32,31 +32,36 @@ def ascii_digits(col: Column) -> Column:
     return F.translate(col, DIGITS_ANY_SCRIPT, DIGITS_ASCII)
 
 
-def validate_answer(col: Column, low: int = 0, high: int = 5) -> Column:
+# Integers (after digit normalisation): an optional sign and ASCII digits, nothing else.
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+# The integers 0 to 5 written textually: leading zeros and a '+' allowed, '-0' is zero.
+ZERO_TO_FIVE_PATTERN = r"\A(?:\+?0*[0-5]|-0+)\z"
+
+
+def judge_normalised(raw: Column, norm: Column) -> Column:
+    """``struct(value, reason)`` from the raw answer and its digit-normalised text.
+
+    The 0..5 range is checked on the text itself, so arbitrarily long digit strings
+    never overflow a cast; only in-range answers (at most a few characters after
+    leading zeros) are converted to a number.
+    """
+    in_range = norm.rlike(ZERO_TO_FIVE_PATTERN)
+    reason = (
+        F.when(raw.isNull(), F.lit(REASON_MISSING))
+        .when(~norm.rlike(INTEGER_PATTERN), F.lit(REASON_NOT_INTEGER))
+        .when(~in_range, F.lit(REASON_OUT_OF_RANGE))
+    )
+    value = F.when(in_range, norm.try_cast("int"))
+    return F.struct(value.alias("value"), reason.alias("reason"))
+
+
+def validate_answer(col: Column) -> Column:
     """Judge a typed answer; returns ``struct(value INT, reason STRING)``.
 
     An answer is an integer when it is an optional ``+`` or ``-`` followed by one or
     more decimal digits of any script and nothing else. ``reason`` is ``missing`` for
     NULL, ``not_integer`` for other text (including empty), ``out_of_range`` for
-    integers outside ``[low, high]`` and NULL when accepted; ``value`` is set only
-    for accepted answers.
+    integers outside 0..5 and NULL when accepted; ``value`` is set only for accepted
+    answers.
     """
-    norm = ascii_digits(col)
-    is_int = norm.rlike(r"\A[+-]?[0-9]+\z")
-    digits = F.regexp_replace(norm, r"\A[+-]", "")
-    # Compare the magnitude textually so arbitrarily long digit strings never overflow.
-    stripped = F.regexp_replace(digits, r"\A0+(?=[0-9])", "")
-    negative = norm.startswith("-") & (stripped != "0")
-    short = F.length(stripped) <= 9
-    value = F.when(short, stripped.try_cast("int"))
-    signed = F.when(negative, -value).otherwise(value)
-    in_range = short & signed.between(low, high)
-    reason = (
-        F.when(col.isNull(), F.lit(REASON_MISSING))
-        .when(~is_int, F.lit(REASON_NOT_INTEGER))
-        .when(~in_range, F.lit(REASON_OUT_OF_RANGE))
-    )
-    return F.struct(
-        F.when(reason.isNull(), signed).cast("int").alias("value"),
-        reason.alias("reason"),
-    )
+    return judge_normalised(col, ascii_digits(col))

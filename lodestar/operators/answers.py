@@ -9,14 +9,20 @@ from lodestar.functions.answers import (
     REASON_MISSING,
     REASON_NOT_INTEGER,
     REASON_OUT_OF_RANGE,
-    validate_answer,
+    ascii_digits,
+    judge_normalised,
 )
 
 
 def validate_answers(answers: DataFrame) -> DataFrame:
-    """Add ``value``, ``accepted`` and ``reason`` to every answer row (repeats kept)."""
-    v = validate_answer(F.col("answer"))
-    return answers.withColumn("__v", v).select(
+    """Add ``value``, ``accepted`` and ``reason`` to every answer row (repeats kept).
+
+    The digit-normalised text is its own column, computed once per row and then
+    referenced by the checks.
+    """
+    normalised = answers.withColumn("__norm", ascii_digits(F.col("answer")))
+    v = judge_normalised(F.col("answer"), F.col("__norm"))
+    return normalised.withColumn("__v", v).select(
         "user_id",
         "item_id",
         "answer",

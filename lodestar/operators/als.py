@@ -14,12 +14,16 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.metrics import mean_squared_error
 from lodestar.operators.ratings import rated, split_ratings, user_means
 
 DEFAULT_RANK = 8
 DEFAULT_ITERATIONS = 20
 DEFAULT_REG = 0.01
 DEFAULT_SEED = 18
+# Target ratings per factor block: small inputs get few blocks (less per-stage task
+# overhead); large inputs are capped at the cluster's parallelism.
+ROWS_PER_BLOCK = 20_000
 # The tuning grid: ranks, iteration counts and regularization values, tried in this order.
 GRID_RANKS = [8, 12]
 GRID_ITERATIONS = [10, 20]
@@ -36,8 +40,8 @@ def make_als(
 ) -> ALS:
     """Explicit-feedback ALS over ``user_id``/``item_id``; cold-start pairs are dropped.
 
-    User and item factors are split into ``blocks`` blocks each (default: the
-    cluster's parallelism, at least 10), so every core works on each iteration.
+    User and item factors are split into ``blocks`` blocks each; :func:`fit` and
+    :func:`settings_report` size them with :func:`choose_blocks`.
     """
     als = ALS(
         rank=rank,
@@ -52,13 +56,15 @@ def make_als(
         coldStartStrategy="drop",
     )
     if blocks is None:
-        from pyspark.sql import SparkSession
-
-        active = SparkSession.getActiveSession()
-        blocks = max(10, active.sparkContext.defaultParallelism) if active is not None else 10
+        blocks = 10
     return als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
 
 
+def choose_blocks(n_rows: int, parallelism: int) -> int:
+    """Factor blocks for ``n_rows`` ratings: one per ``ROWS_PER_BLOCK``, 2 to ``parallelism``."""
+    return int(max(2, min(max(2, parallelism), -(-n_rows // ROWS_PER_BLOCK))))
+
+
 def centered_split(ratings: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Center non-NULL ratings by the user's mean over all rows and split them 90/10.
 
@@ -81,7 +87,20 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, **als_args) -> ALSModel:
-    return make_als(**als_args).fit(train)
+    """Fit ALS on ``train``; the block count follows the number of training rows.
+
+    An input that is not cached yet is cached for the count and the fit (ALS reads
+    it several times) and released afterwards; the model keeps its own factor tables.
+    """
+    owned = not train.is_cached
+    cached = train.persist() if owned else train
+    try:
+        if "blocks" not in als_args:
+            als_args["blocks"] = choose_blocks(cached.count(), cached.sparkSession.sparkContext.defaultParallelism)
+        return make_als(**als_args).fit(cached)
+    finally:
+        if owned:
+            cached.unpersist()
 
 
 def settings_grid(ranks=None, iterations=None, regs=None) -> list[tuple[int, int, float]]:
@@ -109,14 +128,13 @@ def settings_report(
     spark = train.sparkSession
     train = train.select("user_id", "item_id", "centered").persist()
     test = test.select("user_id", "item_id", "rating", "mean").persist()
+    blocks = choose_blocks(train.count(), spark.sparkContext.defaultParallelism)
 
     def run(setting):
         rank, iters, reg = setting
-        model = make_als(rank, iters, reg, seed).fit(train)
-        m = predict(model, test).agg(
-            F.count(F.lit(1)).alias("n"), F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse")
-        ).first()
-        return rank, iters, float(reg), int(m["n"]), m["mse"]
+        model = make_als(rank, iters, reg, seed, blocks=blocks).fit(train)
+        m = mean_squared_error(predict(model, test)).first()
+        return rank, iters, float(reg), int(m["n_scored"]), m["mse"]
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

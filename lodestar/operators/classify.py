@@ -11,13 +11,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import DEFAULT_SEED, md5_bucket, side_of
+from lodestar.operators.metrics import roc_auc
 from lodestar.sources.schemas import CREDIT_VALUE_COLUMNS
 
 LABEL = "creditability"
@@ -124,8 +124,7 @@ def positive_probability(scored: DataFrame) -> DataFrame:
 
 def auc(scored: DataFrame, label: str = "label_index", score: str = "probability") -> float:
     """Area under the ROC curve of ``score`` (index 1 of a vector) against ``label``."""
-    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
-    return ev.evaluate(scored)
+    return roc_auc(scored, label, score)
 
 
 def forest_grid_search(

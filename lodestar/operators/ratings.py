@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import DEFAULT_SEED, md5_bucket, side_of
+from lodestar.operators.metrics import mean_squared_error
 
 RATING_KEY = ["user_id", "item_id"]
 
@@ -120,7 +121,4 @@ def user_mean_baseline(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
     s = split_ratings(rated(ratings), seed)
     means = user_means(s.where(F.col("side") == "train"))
     test = s.where(F.col("side") == "test").join(means, "user_id", "inner")
-    return test.agg(
-        F.count(F.lit(1)).alias("n_scored"),
-        F.avg(F.pow(F.col("rating") - F.col("mean"), 2)).alias("mse"),
-    )
+    return mean_squared_error(test, "rating", "mean")

@@ -87,6 +87,31 @@ def tags_by_country(kept: DataFrame) -> DataFrame:
     return counts.groupBy("country").agg(_expand_sorted("tag", "n").alias("tags"))
 
 
+def extract_pictures(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Pictures from raw tab-separated photo lines: tag text and position.
+
+    Fields are split on tabs with no quote handling; the zero-based fields 8, 10
+    and 11 are the tag text, longitude and latitude (numbers that do not parse are
+    NULL). Coordinates are read as the dump declares them, FLOAT, then widened, so
+    they equal the values a typed read gives. The result has the columns the tag
+    operators read.
+    """
+    f = F.split(F.col(column), "\t", -1)
+    return lines.select(
+        F.get(f, 0).try_cast("bigint").alias("photo_id"),
+        F.get(f, 8).alias("user_tags"),
+        F.get(f, 10).try_cast("float").cast("double").alias("longitude"),
+        F.get(f, 11).try_cast("float").cast("double").alias("latitude"),
+    )
+
+
+def format_tags(country: Column | str, tags: Column | str, sep: str = " ") -> Column:
+    """``'<country>: <tag><sep><tag>...'``, a labelled one-line rendering of a tag list."""
+    c = F.col(country) if isinstance(country, str) else country
+    t = F.col(tags) if isinstance(tags, str) else tags
+    return F.format_string("%s: %s", c, F.array_join(t, sep))
+
+
 def tag_strings(kept: DataFrame) -> DataFrame:
     """``(country, tag_string)`` per kept record, tags joined by ``','``."""
     return kept.select("country", F.array_join("tags", ",").alias("tag_string"))

@@ -48,6 +48,29 @@ WHERE t.latitude IS NOT NULL AND t.latitude <> -1
 """
 
 
+def license_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license report written as Spark SQL over temporary views of the two tables.
+
+    Gives the same rows as :func:`license_report`; Catalyst plans both the same way
+    (filters pushed below the distinct, broadcast license list).
+    """
+    read_table(spark, data_dir, "photo_meta").createOrReplaceTempView("photo_meta")
+    read_table(spark, data_dir, "photo_licenses").createOrReplaceTempView("photo_licenses")
+    return spark.sql(LICENSE_REPORT_SPARK_SQL)
+
+
+# Spark SQL form of the license report, run over temporary views of the tables.
+LICENSE_REPORT_SPARK_SQL = r"""
+SELECT t.photo_id, t.longitude, t.latitude, t.license,
+       l.Id, l.Name, l.Url, l.NonDerivative, l.NonCommercial, l.ShareAlike
+FROM (SELECT DISTINCT photo_id, longitude, latitude, license FROM photo_meta
+      WHERE latitude IS NOT NULL AND latitude <> -1
+        AND license IS NOT NULL AND NOT contains(license, 'Attribution-ShareAlike')) t
+JOIN photo_licenses l ON t.license = l.Name
+WHERE trim(l.NonDerivative) RLIKE '^[+-]?[0-9]{1,9}$' AND try_cast(trim(l.NonDerivative) AS INT) = 1
+"""
+
+
 def distinct_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (photo_id, longitude, latitude, license) tuples of the dump."""
     return ph.distinct_photos(_photos(spark, data_dir))

@@ -145,3 +145,14 @@ def test_forest_tuning_and_report(spark, sf001):
     bad = scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count()
     assert bad == 0
     assert scored.where((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
+
+
+def test_metrics_small_cases(spark):
+    from lodestar.operators import metrics
+
+    actual = spark.createDataFrame([(1, 1, 4.0), (1, 2, 2.0), (2, 1, 5.0)], "user_id INT, item_id INT, rating DOUBLE")
+    pred = spark.createDataFrame([(1, 1, 3.0), (1, 2, 4.0), (3, 3, 1.0)], "user_id INT, item_id INT, prediction DOUBLE")
+    r = metrics.mean_squared_error(metrics.join_predictions(actual, pred)).first()
+    assert (r["n_scored"], r["mse"]) == (2, 2.5)
+    scored = spark.createDataFrame([(0.9, 1.0), (0.6, 1.0), (0.6, 0.0), (0.2, 0.0)], "score DOUBLE, label DOUBLE")
+    assert metrics.roc_auc(scored) == 0.875

@@ -75,3 +75,11 @@ def test_upload_time(spark):
     got = {r["photo_id"]: (r["uploaded_at"], r["upload_month"]) for r in ph.with_upload_time(df).collect()}
     assert got[1] == (datetime.datetime(2017, 1, 29, 2, 46, 2), datetime.date(2017, 1, 1))
     assert got[2] == (None, None) and got[3] == (None, None)
+
+
+def test_format_tags(spark):
+    from lodestar.operators.tags import format_tags
+
+    df = spark.createDataFrame([("XAB", ["a", "b c"])], "country STRING, tags ARRAY<STRING>")
+    assert df.select(format_tags("country", "tags")).first()[0] == "XAB: a b c"
+    assert df.select(format_tags("country", "tags", ",")).first()[0] == "XAB: a,b c"

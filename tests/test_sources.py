@@ -79,3 +79,47 @@ def test_single_csv_refuses_existing_folder(spark, scratch_dir):
 def test_declared_schema_order(spark):
     df = read_table(spark, data_dir("sf0.001"), "photo_meta")
     assert df.schema == PHOTO_SCHEMA or [f.name for f in df.schema] == PHOTO_SCHEMA.fieldNames()
+
+
+def test_credit_csv_reader(spark, scratch_dir):
+    path = f"{scratch_dir}/credit.csv"
+    row = ["1"] + ["2"] * 20
+    with open(path, "w") as fh:
+        fh.write(",".join(row) + "\n")
+        fh.write(",".join(["0"] + [""] + ["3"] * 19) + "\n")
+    got = files.read_credit_csv(spark, path).collect()
+    assert len(got) == 2 and got[0]["creditability"] == 1.0 and got[0]["is_foreign"] == 2.0
+    assert got[1]["balance"] is None and got[1]["duration"] == 3.0
+
+
+def test_license_tsv_reader_keeps_text(spark, scratch_dir):
+    path = f"{scratch_dir}/licenses.txt"
+    with open(path, "w") as fh:
+        fh.write("Id\tName\tUrl\tNonDerivative\tNonCommercial\tShareAlike\n")
+        fh.write("3\tAttribution-NoDerivs License\thttp://x\t1\t0\t0\n")
+        fh.write("4\tOdd\thttp://y\t1.0\t0\t0\n")
+    rows = files.read_license_tsv(spark, path).collect()
+    assert rows[0]["Name"] == "Attribution-NoDerivs License" and rows[1]["NonDerivative"] == "1.0"
+    assert all(isinstance(v, str) for v in rows[1])
+
+
+def test_picture_lines_match_declared_schema(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from lodestar.operators.tags import extract_pictures
+
+    d = data_dir("sf0.01")
+    photos = read_table(spark, d, "photo_meta")
+    files.write_photo_tsv(photos, f"{scratch_dir}/tsv")
+    pics = extract_pictures(files.read_lines(spark, f"{scratch_dir}/tsv"))
+    want = photos.select("photo_id", F.coalesce("user_tags", F.lit("")).alias("t"),
+                         F.col("longitude").cast("double"), F.col("latitude").cast("double"))
+    got = pics.select("photo_id", F.coalesce("user_tags", F.lit("")).alias("t"), "longitude", "latitude")
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_license_report_sql_matches_dataframe_version(spark):
+    from lodestar.plans import photos
+
+    d = data_dir("odd")
+    assert rows_of_spark(photos.license_report_sql(spark, d)) == rows_of_spark(photos.license_report(spark, d))

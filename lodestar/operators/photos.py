@@ -98,12 +98,12 @@ def preview_photos(photos: DataFrame, n: int = 20) -> DataFrame:
 def photo_counts(photos: DataFrame) -> DataFrame:
     """One-row headline counts of a photo dump.
 
-    Rows are hash-partitioned on ``photo_id`` once; the tuple-level and id-level
-    aggregates then run on that partitioning without another exchange.
+    Records are first combined per distinct tuple (map-side, so a photo id repeated
+    in a large share of the records is collapsed before any shuffle), then per
+    photo id, then into the single row.
     """
     per_tuple = (
         photos.select(*TUPLE_COLUMNS, "marker")
-        .repartition("photo_id")
         .groupBy(*TUPLE_COLUMNS)
         .agg(
             F.count(F.lit(1)).alias("rows"),

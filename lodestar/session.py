@@ -47,7 +47,8 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     Reruns over the same input land in the same place, so table writes replace
     the previous result and streaming jobs resume from their own progress.
     """
-    tag = hashlib.md5(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:10]
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.md5(where.rstrip("/").encode("utf-8")).hexdigest()[:10]
     return f"{work_dir(spark)}/jobs/{job}-{tag}"
 
 

@@ -97,36 +97,31 @@ SELECT user_id, item_id, rating, 'new' AS source FROM ({NEW_USER_RATINGS_SQL})
 def questionnaire(pool: DataFrame, users: DataFrame, seed: int = 18, per_user: int = QUESTIONS_PER_USER) -> DataFrame:
     """For each user, ``per_user`` pool items ordered by the seeded MD5 of (user, item).
 
-    The pool is bounded (the most rated items, at most ``POOL_SIZE``), so it is
-    collected once and attached to every user as a literal array; each user's draw
-    is a sort of that small array — no join or shuffle of users is needed.
+    The pool is bounded (the most rated items, at most ``POOL_SIZE``): its ids are
+    collected once and attached to every user as one array literal, each user's
+    draw is a sort of that small array, and titles come back through a broadcast
+    join with the pool — no shuffle of users and no user-by-item join.
     """
-    items = pool.select("item_id", "title").orderBy("item_id").limit(POOL_SIZE).collect()
-    arr = F.array(
-        *[F.struct(F.lit(r["item_id"]).cast("int").alias("item_id"), F.lit(r["title"]).alias("title")) for r in items]
-    )
-    if not items:
-        arr = F.array().cast("array<struct<item_id:int,title:string>>")
+    bounded = pool.select("item_id", "title").limit(POOL_SIZE)
+    ids = sorted(r[0] for r in bounded.select("item_id").collect())
+    id_array = F.lit(ids).cast("array<int>") if ids else F.array().cast("array<int>")
     drawn = users.select("user_id").distinct().select(
         "user_id",
         F.slice(
             F.array_sort(
                 F.transform(
-                    arr,
-                    lambda p: F.struct(
-                        md5_digest(seed, F.col("user_id"), p["item_id"]).alias("h"),
-                        p["item_id"].alias("item_id"),
-                        p["title"].alias("title"),
-                    ),
+                    id_array,
+                    lambda i: F.struct(md5_digest(seed, F.col("user_id"), i).alias("h"), i.alias("item_id")),
                 )
             ),
             1,
             per_user,
         ).alias("q"),
     )
-    return drawn.select("user_id", F.posexplode("q").alias("pos", "p")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("position"), F.col("p.item_id"), F.col("p.title")
+    picks = drawn.select("user_id", F.posexplode("q").alias("pos", "p")).select(
+        "user_id", (F.col("pos") + 1).cast("int").alias("position"), F.col("p.item_id").alias("item_id")
     )
+    return picks.join(F.broadcast(bounded), "item_id", "inner").select("user_id", "position", "item_id", "title")
 
 
 def questionnaire_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.metrics import mean_squared_error
+from lodestar.session import work_dir
 from lodestar.operators.ratings import rated, split_ratings, user_means
 
 DEFAULT_RANK = 8
@@ -92,6 +93,9 @@ def fit(train: DataFrame, **als_args) -> ALSModel:
     An input that is not cached yet is cached for the count and the fit (ALS reads
     it several times) and released afterwards; the model keeps its own factor tables.
     """
+    # ALS checkpoints its factor lineage every 10 iterations into the session's
+    # checkpoint folder; make sure the configured folder is in effect.
+    work_dir(train.sparkSession)
     owned = not train.is_cached
     cached = train.persist() if owned else train
     try:
@@ -126,6 +130,7 @@ def settings_report(
     """
     grid = grid or settings_grid()
     spark = train.sparkSession
+    work_dir(spark)
     train = train.select("user_id", "item_id", "centered").persist()
     test = test.select("user_id", "item_id", "rating", "mean").persist()
     blocks = choose_blocks(train.count(), spark.sparkContext.defaultParallelism)

@@ -27,22 +27,26 @@ def has_bad_escape(col: Column) -> Column:
     return col.rlike("%(?![0-9A-Fa-f]{2})")
 
 
-def form_decode(col: Column) -> Column:
+def form_decode(col: Column, strict: bool = False) -> Column:
     """Decode URL form text: ``+`` is a space and ``%XX`` bytes are read as UTF-8.
 
-    Returns NULL when an escape is invalid or incomplete.
+    An invalid or incomplete escape gives NULL, or fails the job when ``strict``.
     """
+    if strict:
+        return F.when(
+            has_bad_escape(col), F.raise_error(F.concat(F.lit("invalid URL escape in: "), col))
+        ).otherwise(F.url_decode(col))
     return F.when(has_bad_escape(col), F.lit(None).cast("string")).otherwise(F.try_url_decode(col))
 
 
-def decode_tags(col: Column) -> Column:
+def decode_tags(col: Column, strict: bool = False) -> Column:
     """Tags of a URL-encoded, comma-joined tag text.
 
     NULL text is read as empty. Decoding happens before splitting, so an encoded
     comma (``%2C``) separates tags. The result is NULL when the text cannot be
-    decoded.
+    decoded (the job fails instead when ``strict``).
     """
-    decoded = form_decode(F.coalesce(col, F.lit("")))
+    decoded = form_decode(F.coalesce(col, F.lit("")), strict)
     return split_keep_inner(decoded, ",")
 
 

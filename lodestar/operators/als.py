@@ -66,17 +66,20 @@ def choose_blocks(n_rows: int, parallelism: int) -> int:
     return int(max(2, min(max(2, parallelism), -(-n_rows // ROWS_PER_BLOCK))))
 
 
-def centered_split(ratings: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Center non-NULL ratings by the user's mean over all rows and split them 90/10.
-
-    Returns ``(train, test, means)``. As in the original workflow, the means include
-    the test rows; pass train-only means to :func:`fit_predict` to avoid that leak.
+def centered_split(
+    ratings: DataFrame, seed: int = DEFAULT_SEED, train_only_means: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Center non-NULL ratings by the user's mean and split them 90/10 by seeded hash.
+
+    Returns ``(train, test, means)``. By default, as in the original workflow, the
+    means include the test rows (a small leak of test information into centering);
+    ``train_only_means=True`` takes them from the training side only, and test rows
+    of users without training rows then drop out.
     """
-    r = rated(ratings)
-    means = user_means(r)
-    c = r.join(means, "user_id", "inner").withColumn("centered", F.col("rating") - F.col("mean"))
-    s = split_ratings(c, seed)
-    return s.where(F.col("side") == "train"), s.where(F.col("side") == "test"), means
+    s = split_ratings(rated(ratings), seed)
+    means = user_means(s.where(F.col("side") == "train") if train_only_means else s)
+    c = s.join(means, "user_id", "inner").withColumn("centered", F.col("rating") - F.col("mean"))
+    return c.where(F.col("side") == "train"), c.where(F.col("side") == "test"), means
 
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
@@ -163,6 +166,7 @@ def recommend(
     catalog: DataFrame,
     fitted_items: DataFrame,
     k: int = 20,
+    exclude_rated: bool = False,
 ) -> DataFrame:
     """Top ``k`` catalog items per user by predicted (centered) score, ties by item id.
 
@@ -170,19 +174,30 @@ def recommend(
     the catalog must not be recommended, so it is asked for ``k + m`` items, where
     ``m`` is the number of fitted items missing from the catalog; after removing
     those, at least ``k`` catalog items remain and they are the true top ``k``.
-    Already rated items are kept. ``users=None`` recommends for every fitted user.
-    Returns ``user_id, rank, item_id, score``.
+    Already rated items are kept unless ``exclude_rated``; then each user's own
+    fitted (user, item) pairs are removed with an anti join, and the request grows by
+    the largest number of fitted items of any requested user, so the result stays
+    the exact top ``k``. ``users=None`` recommends for every fitted user. Returns
+    ``user_id, rank, item_id, score``.
     """
     cat_ids = catalog.select("item_id").distinct()
     m = fitted_items.select("item_id").distinct().join(cat_ids, "item_id", "left_anti").count()
-    if users is None:
+    wanted = None if users is None else users.select("user_id").distinct()
+    if exclude_rated:
+        rated_pairs = fitted_items.select("user_id", "item_id").distinct()
+        scope = rated_pairs if wanted is None else rated_pairs.join(wanted, "user_id", "left_semi")
+        most = scope.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+        m += int(most)
+    if wanted is None:
         recs = model.recommendForAllUsers(k + m)
     else:
-        recs = model.recommendForUserSubset(users.select("user_id").distinct(), k + m)
+        recs = model.recommendForUserSubset(wanted, k + m)
     flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
         "user_id", F.col("r.item_id").alias("item_id"), F.col("r.rating").cast("double").alias("score")
     )
     flat = flat.join(cat_ids, "item_id", "left_semi")
+    if exclude_rated:
+        flat = flat.join(fitted_items.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (
         flat.withColumn("rank", F.row_number().over(w))

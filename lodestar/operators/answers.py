@@ -37,20 +37,22 @@ def rejected_answers(validated: DataFrame) -> DataFrame:
     return validated.where(~F.col("accepted"))
 
 
-def new_user_ratings(answers: DataFrame) -> DataFrame:
+def new_user_ratings(answers: DataFrame, keep_zeros: bool = True) -> DataFrame:
     """Accepted answers, latest ``answered_at`` per (user, item), as DOUBLE ratings.
 
-    Zeros are kept. The latest answer is a ``max`` over ``(answered_at, value)``
-    structs, combined map-side.
+    Zeros ("not seen") are kept by default, as the questionnaire stores them; pass
+    ``keep_zeros=False`` to drop pairs whose latest answer is 0. The latest answer is
+    a ``max`` over ``(answered_at, value)`` structs, combined map-side.
     """
     ok = validate_answers(answers).where("accepted")
     latest = ok.groupBy("user_id", "item_id").agg(F.max(F.struct("answered_at", "value")).alias("w"))
-    return latest.select(
+    out = latest.select(
         "user_id",
         "item_id",
         F.col("w.value").cast("double").alias("rating"),
         F.col("w.answered_at").alias("answered_at"),
     )
+    return out if keep_zeros else out.where(F.col("rating") != 0)
 
 
 def answer_quality_by_user(answers: DataFrame) -> DataFrame:

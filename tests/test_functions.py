@@ -76,3 +76,13 @@ def test_md5_bucket_is_partitioning_independent(spark):
 
     want = int(hashlib.md5(b"18:1:2").hexdigest()[:8], 16) % 100
     assert b1[(1, 2)] == want
+
+
+def test_strict_decoding_fails_on_bad_escape(spark):
+    import pytest
+
+    df = spark.createDataFrame([("ok%2Cfine",)], "v STRING")
+    assert df.select(decode_tags(F.col("v"), strict=True)).first()[0] == ["ok", "fine"]
+    bad = spark.createDataFrame([("bad%zz",)], "v STRING")
+    with pytest.raises(Exception):
+        bad.select(decode_tags(F.col("v"), strict=True)).collect()

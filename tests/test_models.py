@@ -156,3 +156,28 @@ def test_metrics_small_cases(spark):
     assert (r["n_scored"], r["mse"]) == (2, 2.5)
     scored = spark.createDataFrame([(0.9, 1.0), (0.6, 1.0), (0.6, 0.0), (0.2, 0.0)], "score DOUBLE, label DOUBLE")
     assert metrics.roc_auc(scored) == 0.875
+
+
+def test_recommend_can_exclude_rated_items(spark):
+    train, _ = _planted(spark)
+    model = als.make_als(rank=8, iterations=10, reg=0.01, seed=18).fit(train)
+    catalog = spark.createDataFrame([(i, f"t{i}") for i in range(30)], "item_id INT, title STRING")
+    users = spark.createDataFrame([(0,), (3,)], "user_id INT")
+    recs = als.recommend(model, users, catalog, train, k=5, exclude_rated=True).collect()
+    rated = {(r[0], r[1]) for r in train.select("user_id", "item_id").collect()}
+    for u in (0, 3):
+        unrated = [i for i in range(30) if (u, i) not in rated]
+        mine = [r["item_id"] for r in recs if r["user_id"] == u]
+        assert set(mine) <= set(unrated)
+        assert len(mine) == min(5, len(unrated))
+    assert not any((r["user_id"], r["item_id"]) in rated for r in recs)
+
+
+def test_train_only_means(spark, sf001):
+    from lodestar.sources.tables import read_table
+
+    r = read_table(spark, sf001, "movie_ratings")
+    train, test, means = als.centered_split(r, train_only_means=True)
+    tm = {x["user_id"]: x["avg(rating)"] for x in train.groupBy("user_id").agg(F.avg("rating")).collect()}
+    assert {x["user_id"]: x["mean"] for x in means.collect()} == pytest.approx(tm)
+    assert train.groupBy("user_id").agg(F.sum("centered").alias("s")).where(F.abs("s") > 1e-9).count() == 0

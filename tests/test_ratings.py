@@ -78,3 +78,26 @@ def test_new_user_ratings_latest_accepted(spark):
     assert q[2]["accepted"] == 2 and q[2]["movies"] == 1
     liked = {(x["user_id"], x["item_id"]) for x in an.liked_new_user_ratings(spark.createDataFrame(rows, ANSWERS)).collect()}
     assert liked == {(1, 10), (1, 11), (2, 10)}
+
+
+def test_zero_answers_can_be_dropped(spark):
+    import datetime as dt
+
+    rows = [(1, 10, "0", dt.datetime(2025, 1, 1)), (1, 11, "4", dt.datetime(2025, 1, 1))]
+    df = spark.createDataFrame(rows, ANSWERS)
+    assert an.new_user_ratings(df).count() == 2
+    assert [r["item_id"] for r in an.new_user_ratings(df, keep_zeros=False).collect()] == [11]
+
+
+def test_missing_catalog_movie_raises_on_request(spark):
+    import pytest
+
+    from lodestar.operators import neighbors as nb
+
+    liked = spark.createDataFrame([(1, 5, 4.0), (1, 6, 4.0)], "user_id INT, item_id INT, rating DOUBLE")
+    catalog = spark.createDataFrame([(5, "t", "A|B")], "item_id INT, title STRING, genres STRING")
+    rows, missing = nb.attach_genres(liked, catalog)
+    assert rows.count() == 2 and missing.first()[0] == 1
+    rows, _ = nb.attach_genres(liked, catalog, on_missing="raise")
+    with pytest.raises(Exception):
+        rows.collect()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import classify as cl
-from lodestar.session import job_dir
+from lodestar.session import fingerprint, job_dir
 from lodestar.sources.schemas import CREDIT_VALUE_COLUMNS
 from lodestar.sources.sinks import write_quarantine, write_table
 from lodestar.sources.tables import read_table
@@ -124,10 +124,13 @@ GROUP BY feature
 def _tuned(spark: SparkSession, data_dir: str):
     """Tune the forest on the training side, refit the winner and save both.
 
-    The grid results and the fitted pipeline are saved under the job folder; later
-    calls load them instead of refitting. Returns ``(grid_rows, model, records)``.
+    The grid results and the fitted pipeline are saved under the job folder, keyed
+    by a fingerprint of the credit table's content; later calls over the same data
+    load them instead of refitting, and changed data gets a new fit. Returns
+    ``(grid_rows, model, records)``.
     """
-    base = job_dir(spark, "credit_forest", data_dir)
+    raw = read_table(spark, data_dir, "credit_records")
+    base = f"{job_dir(spark, 'credit_forest', data_dir)}/{fingerprint(raw)}"
     recs = cl.split_credit(_records(spark, data_dir))
     try:
         model = PipelineModel.load(f"{base}/model")

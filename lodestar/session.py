@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Dimension tables at or below this many rows are broadcast; anything larger is
 # left to Spark's join selection (sort-merge join with adaptive skew splitting).
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Version of the job-folder layout. A job whose streaming state or saved outputs
+# change shape gets a new folder instead of resuming from incompatible progress.
+JOB_LAYOUT_VERSION = 1
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -49,7 +52,20 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """
     where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     tag = hashlib.md5(where.rstrip("/").encode("utf-8")).hexdigest()[:10]
-    return f"{work_dir(spark)}/jobs/{job}-{tag}"
+    return f"{work_dir(spark)}/jobs/v{JOB_LAYOUT_VERSION}/{job}-{tag}"
+
+
+def fingerprint(df: DataFrame) -> str:
+    """Content fingerprint of a table: row count and the sum of 64-bit row hashes.
+
+    One aggregate pass; any added, removed or changed row changes it (up to hash
+    collisions), whatever the file layout.
+    """
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0)).alias("h"),
+    ).first()
+    return hashlib.md5(f"{row['n']}:{row['h']}".encode("utf-8")).hexdigest()[:12]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

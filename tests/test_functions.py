@@ -86,3 +86,12 @@ def test_strict_decoding_fails_on_bad_escape(spark):
     bad = spark.createDataFrame([("bad%zz",)], "v STRING")
     with pytest.raises(Exception):
         bad.select(decode_tags(F.col("v"), strict=True)).collect()
+
+
+def test_fingerprint_changes_with_content(spark):
+    from lodestar.session import fingerprint
+
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k INT, v STRING")
+    b = spark.createDataFrame([(2, "y"), (1, "x")], "k INT, v STRING").repartition(3)
+    c = spark.createDataFrame([(1, "x"), (2, "z")], "k INT, v STRING")
+    assert fingerprint(a) == fingerprint(b) != fingerprint(c)

@@ -40,13 +40,10 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | N
     return table.select("user_id", "rank", "item_id", "score")
 
 
-def recommend_new_users_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add new users' answers to the training ratings, refit, and list 20 movies each.
-
-    Rejected answers are set aside with their reason; recommendations (centered
-    scores) are written as a table and returned.
-    """
-    base = out_dir or job_dir(spark, "recommend_new_users_als", data_dir)
+def _new_user_recommendations(
+    spark: SparkSession, data_dir: str, job: str, out_dir: str | None, exclude_answered: bool
+) -> DataFrame:
+    base = out_dir or job_dir(spark, job, data_dir)
     answers = read_table(spark, data_dir, "rating_answers")
     write_quarantine(an.rejected_answers(an.validate_answers(answers)), f"{base}/rejected_answers")
     train, _, _ = als.centered_split(read_table(spark, data_dir, "movie_ratings"))
@@ -59,9 +56,30 @@ def recommend_new_users_als(spark: SparkSession, data_dir: str, out_dir: str | N
     catalog = read_table(spark, data_dir, "movie_catalog")
     try:
         model = als.fit(fitted)
-        recs = als.recommend(model, new_centered.select("user_id"), catalog, fitted, k=20)
+        recs = als.recommend(
+            model, new_centered.select("user_id"), catalog, fitted, k=20, exclude_rated=exclude_answered
+        )
         recs = recs.join(catalog.select("item_id", "title"), "item_id", "inner")
         table = write_table(recs.select("user_id", "rank", "item_id", "title", "score"), f"{base}/recommendations")
     finally:
         fitted.unpersist()
     return table.select("user_id", "rank", "item_id", "title", "score")
+
+
+def recommend_new_users_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add new users' answers to the training ratings, refit, and list 20 movies each.
+
+    Rejected answers are set aside with their reason; recommendations (centered
+    scores) are written as a table and returned. Movies a user already answered can
+    appear, as in the original questionnaire workflow.
+    """
+    return _new_user_recommendations(spark, data_dir, "recommend_new_users_als", out_dir, False)
+
+
+def recommend_unseen_new_users_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As :func:`recommend_new_users_als`, but never recommends a movie the user answered.
+
+    The answered movies are removed with an anti join after asking the model for
+    enough extra items, so each list is still the exact top 20 of the rest.
+    """
+    return _new_user_recommendations(spark, data_dir, "recommend_unseen_new_users_als", out_dir, True)

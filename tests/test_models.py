@@ -181,3 +181,16 @@ def test_train_only_means(spark, sf001):
     tm = {x["user_id"]: x["avg(rating)"] for x in train.groupBy("user_id").agg(F.avg("rating")).collect()}
     assert {x["user_id"]: x["mean"] for x in means.collect()} == pytest.approx(tm)
     assert train.groupBy("user_id").agg(F.sum("centered").alias("s")).where(F.abs("s") > 1e-9).count() == 0
+
+
+def test_unseen_recommendations_skip_answered_movies(spark, sf001):
+    from lodestar.operators import answers as an
+    from lodestar.sources.tables import read_table
+
+    recs = als_plans.recommend_unseen_new_users_als(spark, sf001).collect()
+    answered = {(r[0], r[1]) for r in an.new_user_ratings(read_table(spark, sf001, "rating_answers")).collect()}
+    assert recs and not any((r["user_id"], r["item_id"]) in answered for r in recs)
+    by_user = {}
+    for r in recs:
+        by_user.setdefault(r["user_id"], []).append(r["rank"])
+    assert all(sorted(v) == list(range(1, 21)) for v in by_user.values())

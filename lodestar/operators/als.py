@@ -71,8 +71,8 @@ def centered_split(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Center non-NULL ratings by the user's mean and split them 90/10 by seeded hash.
 
-    Returns ``(train, test, means)``. By default, as in the original workflow, the
-    means include the test rows (a small leak of test information into centering);
+    Returns ``(train, test, means)``. By default the means include the test rows
+    (a small leak of test information into centering, kept for comparability);
     ``train_only_means=True`` takes them from the training side only, and test rows
     of users without training rows then drop out.
     """

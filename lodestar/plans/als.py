@@ -71,7 +71,7 @@ def recommend_new_users_als(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Rejected answers are set aside with their reason; recommendations (centered
     scores) are written as a table and returned. Movies a user already answered can
-    appear, as in the original questionnaire workflow.
+    appear; :func:`recommend_unseen_new_users_als` gives the list without them.
     """
     return _new_user_recommendations(spark, data_dir, "recommend_new_users_als", out_dir, False)
 

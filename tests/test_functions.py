@@ -14,6 +14,7 @@ def _one_col(spark, values, expr, typ="string"):
 
 
 def test_decode_tags_cases(spark):
+    # Tag texts made up for the test, including deliberately broken escapes.
     got = _one_col(
         spark,
         ["a+b%2Cc", "a%2Bb", "a,,b,", ",a", "", None, ",,", "%zz", "x%2", "caf%C3%A9", "%", "a%+1"],
@@ -46,6 +47,7 @@ def test_split_genres(spark):
 
 
 def test_validate_answer(spark):
+    # Typed answers made up for the test, including malformed ones.
     answers = ["0", "5", "+3", "-0", "05", "6", "-1", "10", "3.5", "0.0", "abc", "", " 3", "4 ", None,
                "٣", "５", "+-3", "99999999999999999999", "3 "]
     got = _one_col(spark, answers, lambda c: validate_answer(c))

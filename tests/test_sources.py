@@ -29,6 +29,7 @@ def test_photo_tsv_round_trip_keeps_rows(spark, scratch_dir):
 
 
 def test_bad_numbers_read_as_null(spark, scratch_dir):
+    # A photo line made up for the test, with a deliberately broken coordinate.
     path = f"{scratch_dir}/bad.tsv"
     fields = ["7", "u", "n", "", "1", "", "", "", "a,b", "", "bad", "", "", "x", "y", "L", "", "", "", "", "", "", "0"]
     with open(path, "w") as fh:
@@ -41,6 +42,7 @@ def test_bad_numbers_read_as_null(spark, scratch_dir):
 
 
 def test_rating_lines_drop_every_header_and_quarantine_bad_lines(spark, scratch_dir):
+    # Rating lines made up for the test; two are deliberately malformed.
     path = f"{scratch_dir}/ratings.csv"
     h = files.RATINGS_HEADER
     with open(path, "w") as fh:

@@ -47,7 +47,7 @@ def stream_item_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.await_all(
         jobs.item_count_stream(spark, table_path(data_dir, "movie_ratings"), f"{base}/table", f"{base}/checkpoint")
     )
-    return read_keyed(spark, f"{base}/table").select("item_id", "n")
+    return read_keyed(spark, f"{base}/table", ["item_id"], ["n"]).select("item_id", "n")
 
 
 def stream_country_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_country_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             spark, table_path(data_dir, "photo_meta"), shapes, f"{base}/table", f"{base}/checkpoint"
         )
     )
-    return read_keyed(spark, f"{base}/table").select("country", "tag", "n")
+    return read_keyed(spark, f"{base}/table", ["country", "tag"], ["n"]).select("country", "tag", "n")
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,9 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{base}/checkpoint",
         )
     )
-    return read_keyed(spark, f"{base}/table").select("user_id", "item_id", "rating", "ts")
+    return read_keyed(spark, f"{base}/table", ["user_id", "item_id"], ["ts", "rating"]).select(
+        "user_id", "item_id", "rating", "ts"
+    )
 
 
 def stream_answer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,9 @@ def stream_answer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{base}/checkpoint",
         )
     )
-    return read_keyed(spark, f"{base}/table").select("user_id", "item_id", "rating", "answered_at")
+    return read_keyed(spark, f"{base}/table", ["user_id", "item_id"], ["answered_at", "rating"]).select(
+        "user_id", "item_id", "rating", "answered_at"
+    )
 
 
 # A finished stream equals the batch job over the whole table.

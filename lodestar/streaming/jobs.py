@@ -2,7 +2,8 @@
 
 Every job reads its source folder as a Parquet file stream with the declared
 schema, keeps its progress in its own checkpoint folder and writes either to an
-exactly-once file sink (appends) or through :func:`upsert_keyed` (keyed tables).
+exactly-once file sink (appends) or through :func:`upsert_keyed` (keyed tables,
+read back with :func:`lodestar.streaming.sinks.read_keyed`).
 ``trigger='available_now'`` processes what is there and stops; a later start
 resumes from the checkpoint and reads only new files.
 """
@@ -36,7 +37,7 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None, p
 
 def _upsert_sink(df: DataFrame, target: str, checkpoint: str, trigger: str | None, keys, order, mode="append"):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch, target, keys, order)
+        upsert_keyed(batch, target, keys, order, batch_id)
 
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(w, trigger).start()

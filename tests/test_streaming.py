@@ -39,7 +39,7 @@ def test_ratings_upsert_survives_restart(spark, scratch_dir):
     _feed(files, src, 5)
     jobs.await_all(jobs.ratings_upsert_stream(spark, src, out, quar, ck, max_files=1))
     want, nulls = rt.current_ratings(ratings)
-    got = read_keyed(spark, out).select("user_id", "item_id", "rating", "ts")
+    got = read_keyed(spark, out, ["user_id", "item_id"], ["ts", "rating"]).select("user_id", "item_id", "rating", "ts")
     assert rows_of_spark(got) == rows_of_spark(want.select("user_id", "item_id", "rating", "ts"))
     assert spark.read.parquet(quar).count() == nulls.count()
 
@@ -49,12 +49,32 @@ def test_upsert_replay_is_idempotent(spark, scratch_dir):
     b1 = spark.createDataFrame([(1, 5, 1.0), (2, 5, 2.0), (1, 3, 9.0)], schema)
     b2 = spark.createDataFrame([(1, 7, 3.0), (3, 1, 4.0)], schema)
     target = f"{scratch_dir}/t"
-    upsert_keyed(b1, target, ["k"], ["ts"], buckets=4)
-    upsert_keyed(b2, target, ["k"], ["ts"], buckets=4)
-    once = rows_of_spark(read_keyed(spark, target).select("k", "ts", "v"))
-    upsert_keyed(b2, target, ["k"], ["ts"], buckets=4)
-    upsert_keyed(b1, target, ["k"], ["ts"], buckets=4)
-    assert rows_of_spark(read_keyed(spark, target).select("k", "ts", "v")) == once == [(1, 7, 3.0), (2, 5, 2.0), (3, 1, 4.0)]
+    read = lambda: rows_of_spark(read_keyed(spark, target, ["k"], ["ts"]).select("k", "ts", "v"))
+    upsert_keyed(b1, target, ["k"], ["ts"], 0)
+    upsert_keyed(b2, target, ["k"], ["ts"], 1)
+    once = read()
+    # A replayed batch appends its delta again; the merge ignores the copy.
+    upsert_keyed(b2, target, ["k"], ["ts"], 1)
+    upsert_keyed(b1, target, ["k"], ["ts"], 0)
+    assert read() == once == [(1, 7, 3.0), (2, 5, 2.0), (3, 1, 4.0)]
+
+
+def test_upsert_compaction_keeps_the_table(spark, scratch_dir):
+    import random
+
+    rnd = random.Random(4)
+    schema = "k INT, ts BIGINT, v DOUBLE"
+    target = f"{scratch_dir}/t"
+    truth = {}
+    for batch_id in range(7):
+        rows = [(rnd.randint(0, 30), rnd.randint(0, 50), float(rnd.randint(0, 9))) for _ in range(25)]
+        for k, ts, v in rows:
+            if k not in truth or (ts, v) > truth[k]:
+                truth[k] = (ts, v)
+        upsert_keyed(spark.createDataFrame(rows, schema), target, ["k"], ["ts", "v"], batch_id, compact_every=3)
+    got = {r["k"]: (r["ts"], r["v"]) for r in read_keyed(spark, target, ["k"], ["ts", "v"]).collect()}
+    assert got == truth
+    assert spark.read.parquet(f"{target}/_versions").count() == 2
 
 
 def test_license_report_and_tag_counts_survive_restart(spark, scratch_dir):
@@ -72,7 +92,7 @@ def test_license_report_and_tag_counts_survive_restart(spark, scratch_dir):
         )
         jobs.await_all(jobs.photo_ingest_stream(spark, src, f"{scratch_dir}/in", f"{scratch_dir}/ck-in", max_files=1))
     assert rows_of_spark(spark.read.parquet(f"{scratch_dir}/lr")) == rows_of_spark(photo_plans.license_report(spark, d))
-    assert rows_of_spark(read_keyed(spark, f"{scratch_dir}/tc").select("country", "tag", "n")) == rows_of_spark(
+    assert rows_of_spark(read_keyed(spark, f"{scratch_dir}/tc", ["country", "tag"], ["n"]).select("country", "tag", "n")) == rows_of_spark(
         tag_plans.country_tag_report(spark, d)
     )
     ingested = spark.read.parquet(f"{scratch_dir}/in")
@@ -92,7 +112,9 @@ def test_answer_upsert_and_item_counts_survive_restart(spark, scratch_dir):
             jobs.answer_upsert_stream(spark, src, f"{scratch_dir}/t", f"{scratch_dir}/q", f"{scratch_dir}/ck", max_files=1)
         )
     want = an.new_user_ratings(answers).select("user_id", "item_id", "rating", "answered_at")
-    got = read_keyed(spark, f"{scratch_dir}/t").select("user_id", "item_id", "rating", "answered_at")
+    got = read_keyed(spark, f"{scratch_dir}/t", ["user_id", "item_id"], ["answered_at", "rating"]).select(
+        "user_id", "item_id", "rating", "answered_at"
+    )
     assert rows_of_spark(got) == rows_of_spark(want)
 
     ratings = read_table(spark, d, "movie_ratings")
@@ -101,5 +123,5 @@ def test_answer_upsert_and_item_counts_survive_restart(spark, scratch_dir):
     for upto in (2, 3):
         _feed(rfiles, rsrc, upto)
         jobs.await_all(jobs.item_count_stream(spark, rsrc, f"{scratch_dir}/ic", f"{scratch_dir}/ck-ic", max_files=1))
-    got = read_keyed(spark, f"{scratch_dir}/ic").select("item_id", "n")
+    got = read_keyed(spark, f"{scratch_dir}/ic", ["item_id"], ["n"]).select("item_id", "n")
     assert rows_of_spark(got) == rows_of_spark(rt.item_rating_counts(ratings))

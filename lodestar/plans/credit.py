@@ -138,14 +138,19 @@ def _tuned(spark: SparkSession, data_dir: str):
         return grid, model, recs
     except Exception:
         pass
-    indexer = cl.label_indexer().fit(recs)
-    train = recs.where(F.col("side") == "train")
-    rows, best = cl.forest_grid_search(train, indexer)
+    # The records feed the label index, the grid and the refit; keep them for the tuning.
+    cached = recs.persist()
+    try:
+        indexer = cl.label_indexer().fit(cached)
+        train = cached.where(F.col("side") == "train")
+        rows, best = cl.forest_grid_search(train, indexer)
+        model = cl.fit_best(train, rows[best][:3], indexer)
+    finally:
+        cached.unpersist()
     grid = spark.createDataFrame(
         [(d, b, i, float(a), n == best) for n, (d, b, i, a) in enumerate(rows)],
         "max_depth INT, max_bins INT, impurity STRING, auc DOUBLE, is_best BOOLEAN",
     )
-    model = cl.fit_best(train, rows[best][:3], indexer)
     grid.write.mode("overwrite").parquet(f"{base}/grid")
     model.write().overwrite().save(f"{base}/model")
     return spark.read.parquet(f"{base}/grid"), model, recs

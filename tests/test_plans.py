@@ -26,7 +26,6 @@ JOBS = [
     tags.decode_photo_tags, tags.tags_by_country, tags.country_top_tags, ratings.center_ratings,
     ratings.current_ratings, ratings.most_rated_items, questionnaire.answer_quality_by_user,
     questionnaire.questionnaire_items, genres.genre_rating_stats, genres.top_items_per_genre,
-    neighbors.profile_cosine,
 ]
 
 

@@ -3,8 +3,10 @@
 Country borders are a small dimension table of polygons (outer ring plus holes).
 Each polygon's bounding box is cut into grid cells; a point looks up its one cell
 with an equi-join (broadcast when the cell table is small), so no point is ever
-tested against polygons far away and no shuffle of the points is needed. The exact
-test runs inside the JVM with higher-order functions:
+tested against polygons far away and no shuffle of the points is needed. Cells that
+no polygon edge comes near are classified once as wholly inside (or dropped as
+wholly outside), so points there cost no geometry at all; only points in cells an
+edge may cross run the exact test, inside the JVM with higher-order functions:
 
 * a point on any edge of the outer ring is inside;
 * otherwise it is inside when a ray to +x crosses the outer ring an odd number of times;
@@ -64,32 +66,78 @@ def contains_expr(shape: str, x: str, y: str) -> str:
 def shape_cells(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """Grid cells covered by each polygon's bounding box, one row per cell.
 
-    Each row carries the candidate polygons of its cell (country, bbox and rings).
+    Each row carries the candidate polygons of its cell. A cell that no edge of a
+    polygon (outer ring or hole) comes near — judged by the edges' bounding boxes —
+    lies wholly inside or wholly outside it: the cell centre decides, once, on this
+    small table. Wholly-inside candidates are marked ``full`` and carry no rings, so
+    points there need no geometric test; wholly-outside ones are dropped. Only
+    cells an edge may cross keep the rings for the exact per-point test.
     """
     outer = F.col("rings")[0]
-    boxed = shapes.select(
-        "country",
-        "rings",
-        F.array_min(F.transform(outer, lambda p: p["lon"])).alias("min_lon"),
-        F.array_max(F.transform(outer, lambda p: p["lon"])).alias("max_lon"),
-        F.array_min(F.transform(outer, lambda p: p["lat"])).alias("min_lat"),
-        F.array_max(F.transform(outer, lambda p: p["lat"])).alias("max_lat"),
-    ).where(F.col("country").isNotNull() & (F.size("rings") > 0))
     c = F.lit(float(cell_degrees))
+    boxed = (
+        shapes.where(F.col("country").isNotNull() & (F.size("rings") > 0))
+        .select(
+            "country",
+            "rings",
+            F.array_min(F.transform(outer, lambda p: p["lon"])).alias("min_lon"),
+            F.array_max(F.transform(outer, lambda p: p["lon"])).alias("max_lon"),
+            F.array_min(F.transform(outer, lambda p: p["lat"])).alias("min_lat"),
+            F.array_max(F.transform(outer, lambda p: p["lat"])).alias("max_lat"),
+        )
+        .withColumn("sid", F.monotonically_increasing_id())
+    )
     cells = boxed.select(
-        "*",
-        F.explode(
-            F.sequence(F.floor(F.col("min_lon") / c), F.floor(F.col("max_lon") / c))
-        ).alias("cx"),
-    ).select(
-        "*",
-        F.explode(
-            F.sequence(F.floor(F.col("min_lat") / c), F.floor(F.col("max_lat") / c))
-        ).alias("cy"),
+        "*", F.explode(F.sequence(F.floor(F.col("min_lon") / c), F.floor(F.col("max_lon") / c))).alias("cx")
+    ).select("*", F.explode(F.sequence(F.floor(F.col("min_lat") / c), F.floor(F.col("max_lat") / c))).alias("cy"))
+    # Cells each edge's bounding box touches: the only cells an edge can cross.
+    edges = boxed.select("sid", F.explode(F.flatten(F.transform(
+        "rings",
+        lambda r: F.zip_with(
+            F.slice(r, 1, F.greatest(F.size(r) - 1, F.lit(0))),
+            F.slice(r, 2, F.greatest(F.size(r) - 1, F.lit(0))),
+            lambda a, b: F.struct(
+                F.least(a["lon"], b["lon"]).alias("x0"),
+                F.greatest(a["lon"], b["lon"]).alias("x1"),
+                F.least(a["lat"], b["lat"]).alias("y0"),
+                F.greatest(a["lat"], b["lat"]).alias("y1"),
+            ),
+        ),
+    ))).alias("e"))
+    edge_cells = (
+        edges.select("sid", "e", F.explode(F.sequence(F.floor(F.col("e.x0") / c), F.floor(F.col("e.x1") / c))).alias("cx"))
+        .select("sid", "cx", F.explode(F.sequence(F.floor(F.col("e.y0") / c), F.floor(F.col("e.y1") / c))).alias("cy"))
+        .distinct()
+        .withColumn("edge", F.lit(True))
+    )
+    marked = cells.join(edge_cells, ["sid", "cx", "cy"], "left")
+    centre = marked.withColumn("__x", (F.col("cx") + F.lit(0.5)) * c).withColumn("__y", (F.col("cy") + F.lit(0.5)) * c)
+    shape = F.struct("country", "min_lon", "max_lon", "min_lat", "max_lat", "rings").alias("s")
+    classified = centre.select("*", shape).select(
+        "cx",
+        "cy",
+        "country",
+        "min_lon",
+        "max_lon",
+        "min_lat",
+        "max_lat",
+        "rings",
+        F.col("edge").isNotNull().alias("boundary"),
+        F.expr(contains_expr("s", "__x", "__y")).alias("centre_inside"),
     )
-    return cells.groupBy("cx", "cy").agg(
+    kept = classified.where(F.col("boundary") | F.col("centre_inside"))
+    empty_rings = F.array().cast("array<array<struct<lon:double,lat:double>>>")
+    return kept.groupBy("cx", "cy").agg(
         F.collect_list(
-            F.struct("country", "min_lon", "max_lon", "min_lat", "max_lat", "rings")
+            F.struct(
+                "country",
+                (~F.col("boundary")).alias("full"),
+                "min_lon",
+                "max_lon",
+                "min_lat",
+                "max_lat",
+                F.when(F.col("boundary"), F.col("rings")).otherwise(empty_rings).alias("rings"),
+            )
         ).alias("candidates")
     )
 
@@ -147,7 +195,7 @@ def assign_country(
         "left",
     )
     country = F.expr(
-        "array_min(transform(filter(candidates, s -> "
+        "array_min(transform(filter(candidates, s -> s.full OR "
         + contains_expr("s", "__px", "__py")
         + "), s -> s.country))"
     )

@@ -85,7 +85,9 @@ def shape_cells(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -
             F.array_min(F.transform(outer, lambda p: p["lat"])).alias("min_lat"),
             F.array_max(F.transform(outer, lambda p: p["lat"])).alias("max_lat"),
         )
-        .withColumn("sid", F.monotonically_increasing_id())
+        # A content id (not a row counter) so the table also joins inside streaming
+        # plans; identical polygons share an id, which is harmless as their edges match.
+        .withColumn("sid", F.xxhash64("country", "rings"))
     )
     cells = boxed.select(
         "*", F.explode(F.sequence(F.floor(F.col("min_lon") / c), F.floor(F.col("max_lon") / c))).alias("cx")

@@ -16,6 +16,7 @@ edge may cross run the exact test, inside the JVM with higher-order functions:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,6 +131,7 @@ def shape_cells(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -
     kept = classified.where(F.col("boundary") | F.col("centre_inside"))
     empty_rings = F.array().cast("array<array<struct<lon:double,lat:double>>>")
     return kept.groupBy("cx", "cy").agg(
+        F.sum(F.when(F.col("boundary"), F.size(F.flatten("rings"))).otherwise(0)).cast("long").alias("vertices"),
         F.collect_list(
             F.struct(
                 "country",
@@ -144,6 +146,27 @@ def shape_cells(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -
     )
 
 
+def saved_cells(shapes: DataFrame, folder: str, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """The cell table of ``shapes``, built once and kept as Parquet in ``folder``.
+
+    ``folder`` should name the shapes' content (see ``lodestar.session.fingerprint``)
+    and the cell size, so a changed border table gets a new table. Later calls read
+    the saved table, a plain scan whose size is known; streaming jobs join each
+    micro-batch with it instead of rebuilding the cells every batch. An existing
+    folder is never replaced: when another job writes it first, its table is used.
+    """
+    spark = shapes.sparkSession
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
+        pass
+    try:
+        shape_cells(shapes, cell_degrees).write.mode("errorifexists").parquet(folder)
+    except AnalysisException:
+        pass
+    return spark.read.parquet(folder)
+
+
 def replicated_vertices(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> int:
     """Vertices the cell table would hold: each polygon's vertex count times its cells.
 
@@ -168,21 +191,29 @@ def replicated_vertices(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DE
 
 def assign_country(
     points: DataFrame,
-    shapes: DataFrame,
+    shapes: DataFrame | None = None,
     lon: str = "longitude",
     lat: str = "latitude",
     out: str = "country",
     cell_degrees: float = DEFAULT_CELL_DEGREES,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Add column ``out``: the country whose polygon contains (lon, lat), or NULL.
 
     Coordinates are read as doubles. Rows with latitude -1 or a NULL coordinate get
     NULL. Every input row yields exactly one output row: the cell table has one row
-    per cell, so the left join never multiplies points.
+    per cell, so the left join never multiplies points. Pass either the border
+    ``shapes`` or their prepared ``cells`` (from :func:`saved_cells`, built with the
+    same ``cell_degrees``).
     """
     c = float(cell_degrees)
-    cells = shape_cells(shapes, c)
-    if replicated_vertices(shapes, c) <= MAX_BROADCAST_VERTICES:
+    if cells is None:
+        cells = shape_cells(shapes, c)
+        vertices = replicated_vertices(shapes, c)
+    else:
+        vertices = cells.agg(F.coalesce(F.sum("vertices"), F.lit(0))).first()[0]
+    cells = cells.select(F.col("cx").alias("__gx"), F.col("cy").alias("__gy"), F.col("candidates").alias("__cand"))
+    if vertices <= MAX_BROADCAST_VERTICES:
         cells = F.broadcast(cells)
     x = F.col(lon).cast("double")
     y = F.col(lat).cast("double")
@@ -193,12 +224,12 @@ def assign_country(
     )
     joined = pts.join(
         cells,
-        (pts["__cx"] == cells["cx"]) & (pts["__cy"] == cells["cy"]),
+        (F.col("__cx") == F.col("__gx")) & (F.col("__cy") == F.col("__gy")),
         "left",
     )
     country = F.expr(
-        "array_min(transform(filter(candidates, s -> s.full OR "
+        "array_min(transform(filter(__cand, s -> s.full OR "
         + contains_expr("s", "__px", "__py")
         + "), s -> s.country))"
     )
-    return joined.withColumn(out, country).drop("__px", "__py", "__cx", "__cy", "cx", "cy", "candidates")
+    return joined.withColumn(out, country).drop("__px", "__py", "__cx", "__cy", "__gx", "__gy", "__cand")

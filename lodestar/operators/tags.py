@@ -32,18 +32,21 @@ def has_real_tags(tags: Column | str = "tags") -> Column:
     return F.exists(t, lambda x: x != F.lit(""))
 
 
-def located_tagged(photos: DataFrame, shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def located_tagged(
+    photos: DataFrame, shapes: DataFrame | None = None, cells: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Records with a decoded, non-empty tag list and a country.
 
     Returns ``(kept, undecodable)``: ``kept`` has ``photo_id, country, tags``;
     ``undecodable`` lists the ``photo_id`` and raw text of records whose tags fail to
     decode. Tags are filtered before the point-in-polygon test so that records which
-    cannot count are never geo-located.
+    cannot count are never geo-located. Borders come as ``shapes`` or as their
+    prepared grid ``cells`` (see :func:`lodestar.operators.geo.assign_country`).
     """
     decoded = with_decoded_tags(photos.select("photo_id", "user_tags", "longitude", "latitude"))
     undecodable = decoded.where("decode_failed").select("photo_id", "user_tags")
     candidates = decoded.where(has_real_tags("tags"))
-    located = assign_country(candidates, shapes).where(F.col("country").isNotNull())
+    located = assign_country(candidates, shapes, cells=cells).where(F.col("country").isNotNull())
     return located.select("photo_id", "country", "tags"), undecodable
 
 

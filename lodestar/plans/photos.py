@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import photos as ph
-from lodestar.operators.geo import assign_country
+from lodestar.operators.geo import DEFAULT_CELL_DEGREES, assign_country, saved_cells
 from lodestar.operators.sketches import approx_distinct
 from lodestar.plans.sql import POINT_COUNTRY_SQL
-from lodestar.session import job_dir
+from lodestar.session import fingerprint, job_dir, work_dir
 from lodestar.sources.files import read_photo_tsv, write_photo_tsv, write_single_csv
 from lodestar.sources.schemas import PHOTO_SCHEMA
 from lodestar.sources.sinks import write_table
@@ -137,10 +137,22 @@ SELECT (SELECT count(*) FROM photo_meta) AS records,
 """
 
 
+def border_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells of the ``country_shapes`` borders, built once per border-table content.
+
+    The table is kept in the session's checkpoint folder under a fingerprint of the
+    shapes, so every job (and every streaming micro-batch) over the same borders
+    reads it instead of rebuilding it.
+    """
+    shapes = read_table(spark, data_dir, "country_shapes")
+    folder = f"{work_dir(spark)}/tables/border_cells/v1/{fingerprint(shapes)}-{DEFAULT_CELL_DEGREES:g}"
+    return saved_cells(shapes, folder)
+
+
 def assign_photo_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every photo record with the country whose border contains its position, or NULL."""
     pts = _photos(spark, data_dir).select("photo_id", "longitude", "latitude")
-    return assign_country(pts, read_table(spark, data_dir, "country_shapes"))
+    return assign_country(pts, cells=border_cells(spark, data_dir))
 
 
 ASSIGN_PHOTO_COUNTRY_SQL = (
@@ -162,7 +174,7 @@ def photo_country_license_counts(spark: SparkSession, data_dir: str) -> DataFram
     tuples = ph.distinct_photos(
         _photos(spark, data_dir).where(ph.is_geotagged() & F.col("longitude").isNotNull())
     )
-    located = assign_country(tuples, read_table(spark, data_dir, "country_shapes"))
+    located = assign_country(tuples, cells=border_cells(spark, data_dir))
     return located.groupBy("country", "license").agg(F.count(F.lit(1)).alias("photos"))
 
 
@@ -182,7 +194,7 @@ GROUP BY pc.country, t.license
 def approx_country_uploaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct uploading accounts per country (HyperLogLog++, ~1% error)."""
     pts = _photos(spark, data_dir).select("user_id", "longitude", "latitude")
-    located = assign_country(pts, read_table(spark, data_dir, "country_shapes")).where(
+    located = assign_country(pts, cells=border_cells(spark, data_dir)).where(
         F.col("country").isNotNull()
     )
     return approx_distinct(located, ["country"], "user_id", "uploaders")

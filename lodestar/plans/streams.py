@@ -53,10 +53,10 @@ def stream_item_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-country tag counts over a file stream of photo records."""
     base = job_dir(spark, "stream_country_tag_counts", data_dir)
-    shapes = read_table(spark, data_dir, "country_shapes")
+    cells = photos_sql.border_cells(spark, data_dir)
     jobs.await_all(
         jobs.country_tag_count_stream(
-            spark, table_path(data_dir, "photo_meta"), shapes, f"{base}/table", f"{base}/checkpoint"
+            spark, table_path(data_dir, "photo_meta"), None, f"{base}/table", f"{base}/checkpoint", cells=cells
         )
     )
     return read_keyed(spark, f"{base}/table", ["country", "tag"], ["n"]).select("country", "tag", "n")

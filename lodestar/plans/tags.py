@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import tags as tg
 from lodestar.operators.sketches import approx_distinct, heavy_hitters
+from lodestar.plans.photos import border_cells
 from lodestar.plans.sql import KEPT_RECORDS_SQL, TAGS_SQL
 from lodestar.session import job_dir
 from lodestar.sources.sinks import write_quarantine
@@ -14,7 +15,7 @@ from lodestar.sources.tables import read_table
 
 
 def _kept(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return tg.located_tagged(read_table(spark, data_dir, "photo_meta"), read_table(spark, data_dir, "country_shapes"))
+    return tg.located_tagged(read_table(spark, data_dir, "photo_meta"), cells=border_cells(spark, data_dir))
 
 
 def decode_photo_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,11 +80,22 @@ def item_count_stream(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def country_tag_count_stream(
-    spark: SparkSession, source: str, shapes: DataFrame, table: str, checkpoint: str, trigger=None, max_files=None
+    spark: SparkSession,
+    source: str,
+    shapes: DataFrame | None,
+    table: str,
+    checkpoint: str,
+    trigger=None,
+    max_files=None,
+    cells: DataFrame | None = None,
 ):
-    """Running (country, tag) occurrence counts; current counts are upserted into a keyed table."""
+    """Running (country, tag) occurrence counts; current counts are upserted into a keyed table.
+
+    Pass the borders' saved grid ``cells`` (rather than ``shapes``) so that micro-batches
+    join a stored table instead of rebuilding the grid each time.
+    """
     photos = stream_table(spark, source, "photo_meta", max_files)
-    kept, _ = tg.located_tagged(photos, shapes)
+    kept, _ = tg.located_tagged(photos, shapes, cells=cells)
     counts = tg.country_tag_counts(kept)
     return _upsert_sink(counts, table, checkpoint, trigger, ["country", "tag"], ["n"], mode="update")
 

@@ -1,6 +1,8 @@
 """Point-in-polygon country assignment: edges, holes, overlaps, cell sizes."""
 
-from lodestar.operators.geo import assign_country
+import os
+
+from lodestar.operators.geo import assign_country, saved_cells
 from lodestar.sources.schemas import SHAPE_SCHEMA
 
 
@@ -53,3 +55,18 @@ def test_assign_country_keeps_every_row(spark):
     rows = [(i, 3.0, 3.0) for i in range(5)] * 3
     pts = spark.createDataFrame(rows, "photo_id BIGINT, longitude FLOAT, latitude FLOAT")
     assert assign_country(pts, shapes).count() == 15
+
+
+def test_saved_cells_give_the_same_countries_and_are_reused(spark, scratch_dir):
+    shapes = _shapes(spark)
+    pts = spark.createDataFrame([p[:3] for p in POINTS], "photo_id BIGINT, longitude FLOAT, latitude FLOAT")
+    folder = os.path.join(scratch_dir, "cells")
+    first = saved_cells(shapes, folder)
+    direct = {r["photo_id"]: r["country"] for r in assign_country(pts, shapes).collect()}
+    stored = {r["photo_id"]: r["country"] for r in assign_country(pts, cells=first).collect()}
+    assert stored == direct
+    written = sorted(os.listdir(folder))
+    # A second call reads the stored table and leaves the folder as it was.
+    again = saved_cells(shapes.limit(0), folder)
+    assert sorted(os.listdir(folder)) == written
+    assert again.count() == first.count() > 0

@@ -132,7 +132,7 @@ def forest_grid_search(
     indexer: StringIndexerModel,
     grid: list[tuple[int, int, str]] | None = None,
     fit_share: int = 75,
-    parallelism: int = 6,
+    parallelism: int = 9,
 ) -> tuple[list[tuple[int, int, str, float]], int]:
     """Validation AUC of each forest setting on a seeded ~75/25 part of ``train``.
 

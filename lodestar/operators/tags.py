@@ -33,7 +33,10 @@ def has_real_tags(tags: Column | str = "tags") -> Column:
 
 
 def located_tagged(
-    photos: DataFrame, shapes: DataFrame | None = None, cells: DataFrame | None = None
+    photos: DataFrame,
+    shapes: DataFrame | None = None,
+    cells: DataFrame | None = None,
+    keep: list[str] | tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Records with a decoded, non-empty tag list and a country.
 
@@ -42,12 +45,13 @@ def located_tagged(
     decode. Tags are filtered before the point-in-polygon test so that records which
     cannot count are never geo-located. Borders come as ``shapes`` or as their
     prepared grid ``cells`` (see :func:`lodestar.operators.geo.assign_country`).
+    Columns named in ``keep`` are carried through to ``kept``.
     """
-    decoded = with_decoded_tags(photos.select("photo_id", "user_tags", "longitude", "latitude"))
+    decoded = with_decoded_tags(photos.select("photo_id", "user_tags", "longitude", "latitude", *keep))
     undecodable = decoded.where("decode_failed").select("photo_id", "user_tags")
     candidates = decoded.where(has_real_tags("tags"))
     located = assign_country(candidates, shapes, cells=cells).where(F.col("country").isNotNull())
-    return located.select("photo_id", "country", "tags"), undecodable
+    return located.select("photo_id", "country", "tags", *keep), undecodable
 
 
 def country_tag_counts(kept: DataFrame) -> DataFrame:
@@ -59,6 +63,20 @@ def country_tag_counts(kept: DataFrame) -> DataFrame:
     )
 
 
+def country_tag_trends(kept: DataFrame, period: str = "upload_month") -> DataFrame:
+    """Occurrences of each tag per country and ``period`` (a NULL period is its own group).
+
+    Like :func:`country_tag_counts`, the explode is combined map-side per
+    (country, period, tag) before the shuffle, so a busy country or month is reduced
+    to one row per distinct tag in each task.
+    """
+    return (
+        kept.select("country", period, F.explode("tags").alias("tag"))
+        .groupBy("country", period, "tag")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def top_tags(counts: DataFrame, k: int = 10, keep_empty: bool = False) -> DataFrame:
     """The ``k`` most used tags per country, ties by tag text; ranks 1..k."""
     src = counts if keep_empty else counts.where(F.col("tag") != "")

@@ -82,5 +82,33 @@ kept AS (
 """
 )
 
+# Upload month of a photo_meta row: first day of the UTC month of date_uploaded read
+# as whole epoch seconds, NULL when date_uploaded is not an integer.
+UPLOAD_MONTH_SQL = r"""
+CAST(date_trunc('month', CASE WHEN regexp_full_match(date_uploaded, '[+-]?[0-9]{1,18}')
+     THEN make_timestamp(CAST(date_uploaded AS BIGINT) * 1000000) END) AS DATE)
+"""
+
+# As KEPT_RECORDS_SQL, with each kept record's upload month.
+KEPT_RECORDS_BY_MONTH_SQL = (
+    "WITH "
+    + POINT_COUNTRY_SQL.strip()
+    + r""",
+decoded AS (
+  SELECT photo_id, longitude, latitude, """
+    + UPLOAD_MONTH_SQL
+    + r""" AS upload_month, """
+    + TAGS_SQL
+    + r""" AS tags FROM photo_meta
+),
+kept AS (
+  SELECT d.photo_id, pc.country, d.upload_month, d.tags
+  FROM decoded d JOIN point_country pc
+    ON CAST(d.longitude AS DOUBLE) = pc.x AND CAST(d.latitude AS DOUBLE) = pc.y
+  WHERE d.tags IS NOT NULL AND len(d.tags) > 0 AND NOT (len(d.tags) = 1 AND d.tags[1] = '')
+)
+"""
+)
+
 # Seeded MD5 bucket of a rating's (user_id, item_id), as in the rating split.
 RATING_BUCKET_SQL = "CAST(('0x' || substr(md5(concat_ws(':', '18', user_id, item_id)), 1, 8)) AS BIGINT) % 100"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators import photos as ph
 from lodestar.operators import tags as tg
 from lodestar.operators.sketches import approx_distinct, heavy_hitters
 from lodestar.plans.photos import border_cells
-from lodestar.plans.sql import KEPT_RECORDS_SQL, TAGS_SQL
+from lodestar.plans.sql import KEPT_RECORDS_BY_MONTH_SQL, KEPT_RECORDS_SQL, TAGS_SQL
 from lodestar.session import job_dir
 from lodestar.sources.sinks import write_quarantine
 from lodestar.sources.tables import read_table
@@ -48,6 +49,24 @@ COUNTRY_TAG_REPORT_SQL = (
 )
 
 
+def photo_country_tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag occurrences per country and upload month, to follow how tagging changes over time.
+
+    Records are located and decoded as in :func:`country_tag_report`; the month is
+    the UTC month of ``date_uploaded`` (NULL when that is not whole epoch seconds).
+    """
+    photos = ph.with_upload_time(read_table(spark, data_dir, "photo_meta"))
+    kept, _ = tg.located_tagged(photos, cells=border_cells(spark, data_dir), keep=["upload_month"])
+    return tg.country_tag_trends(kept).select("country", "upload_month", "tag", "n")
+
+
+PHOTO_COUNTRY_TAG_TRENDS_SQL = (
+    KEPT_RECORDS_BY_MONTH_SQL
+    + "SELECT country, upload_month, tag, count(*) AS n "
+    + "FROM (SELECT country, upload_month, unnest(tags) AS tag FROM kept) GROUP BY country, upload_month, tag"
+)
+
+
 def tag_strings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the sorted list of its records' comma-joined tag strings."""
     kept, _ = _kept(spark, data_dir)

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -23,7 +24,8 @@ def plan_text(df) -> str:
 
 JOBS = [
     photos.distinct_photos, photos.photo_counts, photos.assign_photo_country, photos.photo_country_license_counts,
-    tags.decode_photo_tags, tags.tags_by_country, tags.country_top_tags, ratings.center_ratings,
+    tags.decode_photo_tags, tags.tags_by_country, tags.country_top_tags, tags.photo_country_tag_trends,
+    ratings.center_ratings,
     ratings.current_ratings, ratings.most_rated_items, questionnaire.answer_quality_by_user,
     questionnaire.questionnaire_items, genres.genre_rating_stats, genres.top_items_per_genre,
 ]
@@ -72,3 +74,13 @@ def test_top_k_windows_are_limited_per_partition(spark):
 def test_most_rated_is_a_partial_top_n(spark):
     text = plan_text(rt.most_rated_items(read_table(spark, data_dir("sf0.01"), "movie_ratings"), 200))
     assert "TakeOrderedAndProject" in text
+
+
+def test_tag_trends_read_saved_cells_and_shuffle_once(spark):
+    text = plan_text(tags.photo_country_tag_trends(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin LeftOuter" in text
+    # Only the aggregate's shuffle, after a map-side partial aggregate; the cell table
+    # is a stored scan, not rebuilt with its own shuffles.
+    assert len(re.findall(r"(?<!Broadcast)Exchange \(\d+\)", text)) == 1
+    assert text.count("HashAggregate") >= 2
+    assert "struct<date_uploaded:string,user_tags:string,longitude:float,latitude:float>" in text

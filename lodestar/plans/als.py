@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import als
 from lodestar.operators import answers as an
-from lodestar.session import job_dir
+from lodestar.session import fingerprint, job_dir
 from lodestar.sources.sinks import write_quarantine, write_table
 from lodestar.sources.tables import read_table
 
@@ -40,6 +41,35 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | N
     return table.select("user_id", "rank", "item_id", "score")
 
 
+def _new_user_model(spark: SparkSession, data_dir: str, fitted: DataFrame) -> ALSModel:
+    """ALS fitted on stored plus new-user ratings, saved once per input content.
+
+    The model is kept under the job folder, keyed by fingerprints of the ratings and
+    answers tables and the default settings, so both new-user jobs (and reruns over
+    unchanged data) share one fit; changed data gets a new fit. An existing saved
+    model is never replaced.
+    """
+    key = "-".join(
+        [
+            fingerprint(read_table(spark, data_dir, "movie_ratings")),
+            fingerprint(read_table(spark, data_dir, "rating_answers")),
+            f"r{als.DEFAULT_RANK}i{als.DEFAULT_ITERATIONS}g{als.DEFAULT_REG:g}s{als.DEFAULT_SEED}",
+        ]
+    )
+    path = f"{job_dir(spark, 'als_new_user_model', data_dir)}/{key}"
+    try:
+        return ALSModel.load(path)
+    except Exception:
+        pass
+    model = als.fit(fitted)
+    try:
+        model.write().save(path)
+    except Exception:
+        # Another job saved the same fit first; use the saved one.
+        return ALSModel.load(path)
+    return model
+
+
 def _new_user_recommendations(
     spark: SparkSession, data_dir: str, job: str, out_dir: str | None, exclude_answered: bool
 ) -> DataFrame:
@@ -55,7 +85,7 @@ def _new_user_recommendations(
     fitted = train.select("user_id", "item_id", "centered").unionByName(new_centered).persist()
     catalog = read_table(spark, data_dir, "movie_catalog")
     try:
-        model = als.fit(fitted)
+        model = _new_user_model(spark, data_dir, fitted)
         recs = als.recommend(
             model, new_centered.select("user_id"), catalog, fitted, k=20, exclude_rated=exclude_answered
         )

@@ -16,6 +16,8 @@ edge may cross run the exact test, inside the JVM with higher-order functions:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,19 +154,32 @@ def saved_cells(shapes: DataFrame, folder: str, cell_degrees: float = DEFAULT_CE
     ``folder`` should name the shapes' content (see ``lodestar.session.fingerprint``)
     and the cell size, so a changed border table gets a new table. Later calls read
     the saved table, a plain scan whose size is known; streaming jobs join each
-    micro-batch with it instead of rebuilding the cells every batch. An existing
-    folder is never replaced: when another job writes it first, its table is used.
+    micro-batch with it instead of rebuilding the cells every batch. Only a folder
+    whose write committed (it holds Spark's ``_SUCCESS`` marker) is reused. An
+    existing folder is never replaced: when another job writes it first, its table
+    is used, and next to a folder left incomplete the table is built under a new name.
     """
     spark = shapes.sparkSession
-    try:
+    if _committed(spark, folder):
         return spark.read.parquet(folder)
+    target = f"{folder}-{uuid.uuid4().hex[:12]}" if _present(spark, folder) else folder
+    try:
+        shape_cells(shapes, cell_degrees).write.mode("errorifexists").parquet(target)
     except AnalysisException:
         pass
+    return spark.read.parquet(target)
+
+
+def _present(spark, path: str) -> bool:
     try:
-        shape_cells(shapes, cell_degrees).write.mode("errorifexists").parquet(folder)
+        spark.read.text(path)
+        return True
     except AnalysisException:
-        pass
-    return spark.read.parquet(folder)
+        return False
+
+
+def _committed(spark, folder: str) -> bool:
+    return _present(spark, f"{folder}/_SUCCESS")
 
 
 def replicated_vertices(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> int:

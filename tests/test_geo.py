@@ -70,3 +70,18 @@ def test_saved_cells_give_the_same_countries_and_are_reused(spark, scratch_dir):
     again = saved_cells(shapes.limit(0), folder)
     assert sorted(os.listdir(folder)) == written
     assert again.count() == first.count() > 0
+
+
+def test_saved_cells_skip_a_folder_left_incomplete(spark, scratch_dir):
+    shapes = _shapes(spark)
+    pts = spark.createDataFrame([p[:3] for p in POINTS], "photo_id BIGINT, longitude FLOAT, latitude FLOAT")
+    folder = os.path.join(scratch_dir, "cells")
+    # An interrupted write: a folder with a data file but no commit marker.
+    os.makedirs(folder)
+    shapes.limit(1).select("shape_id").write.parquet(os.path.join(scratch_dir, "partial"))
+    part = next(f for f in os.listdir(os.path.join(scratch_dir, "partial")) if f.endswith(".parquet"))
+    os.link(os.path.join(scratch_dir, "partial", part), os.path.join(folder, part))
+    cells = saved_cells(shapes, folder)
+    got = {r["photo_id"]: r["country"] for r in assign_country(pts, cells=cells).collect()}
+    assert got == {r["photo_id"]: r["country"] for r in assign_country(pts, shapes).collect()}
+    assert sorted(os.listdir(folder)) == [part]

@@ -6,10 +6,10 @@ what its operator made, so that runs can be compared without moving texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontamination, mixing, near_duplicates, sharding
+from lodestar.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from lodestar.session import job_dir
 from lodestar.sources.tables import table_path
 
@@ -61,3 +61,19 @@ def sharded(docs: DataFrame, map_path: str) -> DataFrame:
     checked = slotted.withColumn("text_crc32", F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
     lawful = checked.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
     return sharding.place_records(lawful, slot_map)
+
+
+def held_out() -> Column:
+    """True for the third of all documents whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    return toxicity.train(docs, read(spark, data_dir, "labels").where(~held_out()))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.add_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontamination, mixing, near_duplicates, sharding, toxicity
-from lodestar.session import job_dir
+from lodestar.llm import decontamination, mixing, near_duplicates, quality, sharding, toxicity
+from lodestar.session import checkpoint, job_dir
 from lodestar.sources.tables import table_path
 
 SHARDS = 16
@@ -77,3 +77,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity.add_toxicity(docs, toxicity_model(spark, docs, data_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    stats = checkpoint(quality.add_statistics(docs))
+    model = quality.train(stats, read(spark, data_dir, "labels").where(~held_out()))
+    return quality.add_quality(stats, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -4,7 +4,7 @@ A noisy channel undoes leetspeak, spaced-out letters and stretched repetition: e
 token becomes a lattice of possible letters, and a Viterbi search picks the reading that a
 character trigram model of the whole corpus finds most likely. The restored words are then
 scored: words and word beginnings that mark toxic documents carry weights learned from labels,
-and a logistic curve over a document's two strongest words gives its probability.
+and a logistic curve over the weight that two of a document's words reach gives its probability.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ PIECE = re.compile(r"([^\W\d_])\1{2,}|.", re.DOTALL)
 #: Costs (negative log-probabilities) of reading a stand-in as its letter, of a character that
 #: means nothing, and of shortening a stretched letter.
 READ, DROP, SHORTEN = 1.0, 7.0, 1.0
-SEPARATOR = 0.5
+#: A separator inside a token joins its sides more readily than it splits them.
+JOIN, SPLIT = 0.5, 2.5
 BEGINNINGS = range(3, 9)
 CACHE_SIZE = 200_000
 
@@ -95,7 +96,7 @@ def lattice(token: str) -> Iterator[list[tuple[str, float]]]:
         elif letter_code(c):
             yield [(c, 0.0)]
         else:
-            yield [("", SEPARATOR), (" ", SEPARATOR)]
+            yield [("", JOIN), (" ", SPLIT)]
 
 
 class Restorer:
@@ -157,14 +158,14 @@ def marks(word: str) -> list[str]:
 
 @dataclass
 class ToxicityModel:
-    """Character model, weights of marks, and the logistic curve (intercept first)."""
+    """Character model, weights of marks, and the curve's coefficients (constant first)."""
 
     characters: np.ndarray
     weights: dict[str, float] = field(default_factory=dict)
     curve: tuple[float, float, float] = (-3.0, 0.0, 0.0)
 
-    def strongest(self, words: list[str]) -> tuple[float, float]:
-        """Weights of the two strongest words."""
+    def evidence(self, words: list[str]) -> float:
+        """Weight that at least two words reach, so that one chance hit doesn't mark a text."""
         first = second = 0.0
         weights, heads = self.weights, self.heads
         for w in words:
@@ -174,7 +175,7 @@ class ToxicityModel:
                     first, second = x, first
                 elif x > second:
                     second = x
-        return first, second
+        return second
 
     @property
     def heads(self) -> set[str]:
@@ -184,8 +185,8 @@ class ToxicityModel:
 
     def probability(self, words: list[str]) -> float:
         a, b, c = self.curve
-        first, second = self.strongest(words)
-        return float(1 / (1 + np.exp(-(a + b * first + c * second))))
+        x = self.evidence(words)
+        return float(1 / (1 + np.exp(-(a + b * x + c * x * x))))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int = 50) -> np.ndarray:
@@ -248,12 +249,12 @@ def train(
 
     def start():
         restorer = Restorer(characters)
-        return lambda texts: list(zip(*(model.strongest(restorer.words(t)) for t in texts)))
+        return lambda texts: [[model.evidence(restorer.words(t)) for t in texts]]
 
-    held = add_columns(sample.where("fold = 2"), "text", "first DOUBLE, second DOUBLE", start, keep_text=False).select("y", "first", "second").collect()
+    held = add_columns(sample.where("fold = 2"), "text", "x DOUBLE", start, keep_text=False).select("y", "x").collect()
     y = np.array([r["y"] for r in held], float)
     if 0 < y.sum() < len(y):
-        model.curve = tuple(map(float, fit_logistic(np.array([[r["first"], r["second"]] for r in held]), y)))
+        model.curve = tuple(map(float, fit_logistic(np.array([[r["x"], r["x"] ** 2] for r in held]), y)))
     return model
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontamination, mixing, near_duplicates, quality, sharding, toxicity
+from lodestar.llm import decontamination, mixing, near_duplicates, quality, sharding, toxicity, vector_search
 from lodestar.session import checkpoint, job_dir
 from lodestar.sources.tables import table_path
 
@@ -85,3 +85,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = checkpoint(quality.add_statistics(docs))
     model = quality.train(stats, read(spark, data_dir, "labels").where(~held_out()))
     return quality.add_quality(stats, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, among all vectors, of every fiftieth vector."""
+    vectors = read(spark, data_dir, "embeddings")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontamination, mixing, near_duplicates, quality, sharding, toxicity, vector_search
+from lodestar.llm import decontamination, mixing, near_duplicates, quality, repeated_passages, sharding, toxicity, vector_search
 from lodestar.session import checkpoint, job_dir
 from lodestar.sources.tables import table_path
 
@@ -91,3 +91,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches, among all vectors, of every fiftieth vector."""
     vectors = read(spark, data_dir, "embeddings")
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 13 or more words that an earlier document has."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    kept = repeated_passages.remove_repeated_passages(docs, window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

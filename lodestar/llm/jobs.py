@@ -6,10 +6,12 @@ what its operator made, so that runs can be compared without moving texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontamination, mixing, near_duplicates, quality, repeated_passages, sharding, toxicity, vector_search
+from lodestar.llm import decontamination, mixing, near_duplicates, quality, repeated_passages, sharding, token_files, toxicity, vector_search
 from lodestar.session import checkpoint, job_dir
 from lodestar.sources.tables import table_path
 
@@ -98,3 +100,14 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     kept = repeated_passages.remove_repeated_passages(docs, window=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files and list what reading them back gives.
+
+    The vocabulary file lies in ``tokenizer_dir`` (default: the folder in ``TOKENIZER_DIR``).
+    """
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = job_dir(spark, "token_files", data_dir)
+    token_files.write_token_files(read(spark, data_dir, "documents"), file, path)
+    return token_files.token_documents(spark, path)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontamination, mixing, near_duplicates, quality, repeated_passages, sharding, token_files, toxicity, vector_search
+from lodestar.llm import decontamination, main_text, mixing, near_duplicates, quality, repeated_passages, sharding, token_files, toxicity, vector_search
 from lodestar.session import checkpoint, job_dir
 from lodestar.sources.tables import table_path
 
@@ -111,3 +111,9 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     path = job_dir(spark, "token_files", data_dir)
     token_files.write_token_files(read(spark, data_dir, "documents"), file, path)
     return token_files.token_documents(spark, path)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    found = main_text.add_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))

@@ -26,8 +26,10 @@ from lodestar.session import broadcast_if_small
 
 SEGMENT = "part INT, segment INT, doc_ids BINARY, lengths BINARY, sizes BINARY, checksums BINARY, blocks BINARY, n_ids BIGINT"
 #: Ids gathered into one segment (a longer document makes a longer segment), and words remembered.
-SEGMENT_IDS = 4_000_000
-CACHE_WORDS = 400_000
+SEGMENT_IDS = 2_000_000
+CACHE_WORDS = 300_000
+#: Unseen words encoded at once.
+NEW_WORDS = 5000
 
 
 class WordTokenizer:
@@ -44,15 +46,25 @@ class WordTokenizer:
             raise ValueError("ids must fit 16 bits")
         self.known: dict[bytes, bytes] = {}
 
+    def learn(self, words: set[bytes]) -> None:
+        """Encode the words that aren't known yet."""
+        new = [w for w in words if w not in self.known]
+        for i in range(0, len(new), NEW_WORDS):
+            part = new[i : i + NEW_WORDS]
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            self.known.update(zip(part, (np.array(x.ids, np.uint16).tobytes() for x in found)))
+
     def encode(self, texts: list[bytes | None], end: int) -> list[np.ndarray]:
         """Ids of every text, followed by ``end``."""
         texts = [(t or b"").lower().split() for t in texts]
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
         known = self.known
-        new = list({w for words in texts for w in words if w not in known})
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update(zip(new, (np.array(x.ids, np.uint16).tobytes() for x in found)))
+        new = {w for words in texts for w in words if w not in known}
+        # A stop after letters is a token of its own, so such words need no encoding as a whole.
+        stopped = {w: core for w in new if (core := w.rstrip(b".,")) != w and core.decode("utf-8", "replace").isalpha()}
+        self.learn({stopped.get(w, w) for w in new} | {w[len(core) :] for w, core in stopped.items()})
+        known.update({w: known[core] + known[w[len(core) :]] for w, core in stopped.items()})
         last = np.array([end], np.uint16).tobytes()
         return [np.frombuffer(b"".join(map(known.__getitem__, words)) + last, np.uint16) for words in texts]
 

@@ -78,7 +78,7 @@ def blocks(page: str) -> list[Block]:
             continue
         if tag == "br":
             pieces.append(" ")
-        elif tag not in INLINE:
+        elif tag not in INLINE and tag not in SILENT:
             close_block()
         if m[1]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)

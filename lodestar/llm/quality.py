@@ -115,7 +115,7 @@ def train(stats: DataFrame, labels: DataFrame, doc_id: str = "doc_id", label: st
         mean, np.maximum(spread, 1e-3), rng.normal(size=(k, width)) / np.sqrt(k), rng.uniform(0, 2 * np.pi, width), np.zeros(width + 1)
     )
     share = moments[1] if moments[0] else 0.5
-    if not 0 < share < 1:
+    if not moments[0] or share in (0, 1):
         model.levels = (np.array([0.0]), np.array([share]))
         return model
 

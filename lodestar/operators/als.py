@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,9 +24,13 @@ DEFAULT_RANK = 8
 DEFAULT_ITERATIONS = 20
 DEFAULT_REG = 0.01
 DEFAULT_SEED = 18
-# Target ratings per factor block: small inputs get few blocks (less per-stage task
-# overhead); large inputs are capped at the cluster's parallelism.
-ROWS_PER_BLOCK = 20_000
+# Factor blocks of users and of items. The number decides how sums are grouped and so the fitted
+# factors; it is fixed, so that results don't depend on the input's size or the cluster. Raise it
+# for very large inputs.
+DEFAULT_BLOCKS = 10
+# Catalog items broadcast at once, and users scored at once, when ranking.
+ITEM_BLOCK = 100_000
+USERS_AT_ONCE = 128
 # The tuning grid: ranks, iteration counts and regularization values, tried in this order.
 GRID_RANKS = [8, 12]
 GRID_ITERATIONS = [10, 20]
@@ -37,12 +43,11 @@ def make_als(
     reg: float = DEFAULT_REG,
     seed: int = DEFAULT_SEED,
     rating_col: str = "centered",
-    blocks: int | None = None,
+    blocks: int = DEFAULT_BLOCKS,
 ) -> ALS:
     """Explicit-feedback ALS over ``user_id``/``item_id``; cold-start pairs are dropped.
 
-    User and item factors are split into ``blocks`` blocks each; :func:`fit` and
-    :func:`settings_report` size them with :func:`choose_blocks`.
+    User and item factors are split into ``blocks`` blocks each.
     """
     als = ALS(
         rank=rank,
@@ -56,16 +61,9 @@ def make_als(
         nonnegative=False,
         coldStartStrategy="drop",
     )
-    if blocks is None:
-        blocks = 10
     return als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
 
 
-def choose_blocks(n_rows: int, parallelism: int) -> int:
-    """Factor blocks for ``n_rows`` ratings: one per ``ROWS_PER_BLOCK``, 2 to ``parallelism``."""
-    return int(max(2, min(max(2, parallelism), -(-n_rows // ROWS_PER_BLOCK))))
-
-
 def centered_split(
     ratings: DataFrame, seed: int = DEFAULT_SEED, train_only_means: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -91,9 +89,9 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, **als_args) -> ALSModel:
-    """Fit ALS on ``train``; the block count follows the number of training rows.
+    """Fit ALS on ``train``.
 
-    An input that is not cached yet is cached for the count and the fit (ALS reads
+    An input that is not cached yet is cached for the fit (ALS reads
     it several times) and released afterwards; the model keeps its own factor tables.
     """
     # ALS checkpoints its factor lineage every 10 iterations into the session's
@@ -102,8 +100,6 @@ def fit(train: DataFrame, **als_args) -> ALSModel:
     owned = not train.is_cached
     cached = train.persist() if owned else train
     try:
-        if "blocks" not in als_args:
-            als_args["blocks"] = choose_blocks(cached.count(), cached.sparkSession.sparkContext.defaultParallelism)
         return make_als(**als_args).fit(cached)
     finally:
         if owned:
@@ -136,7 +132,7 @@ def settings_report(
     work_dir(spark)
     train = train.select("user_id", "item_id", "centered").persist()
     test = test.select("user_id", "item_id", "rating", "mean").persist()
-    blocks = choose_blocks(train.count(), spark.sparkContext.defaultParallelism)
+    blocks = DEFAULT_BLOCKS
 
     def run(setting):
         rank, iters, reg = setting
@@ -160,6 +156,49 @@ def settings_report(
     )
 
 
+def best_items(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` items per user by the dot product of their ``features``, ties by item id.
+
+    ``users`` and ``items`` have columns ``id`` and ``features``. Items are broadcast in blocks of
+    ``ITEM_BLOCK``, each compared with all users in one pass that keeps ``k`` rows per user.
+    """
+    spark = users.sparkSession
+    found = None
+
+    def blocks():
+        held = []
+        for row in items.toLocalIterator():
+            held.append(row)
+            if len(held) == ITEM_BLOCK:
+                yield held
+                held = []
+        yield held
+
+    for block in blocks():
+        ids = np.array([r["id"] for r in block], np.int32)
+        factors = np.array([r["features"] for r in block], float) if block else np.zeros((0, 0))
+        shared = spark.sparkContext.broadcast((ids, factors))
+
+        def score(batches, shared=shared):
+            ids, factors = shared.value
+            for batch in batches if len(ids) else ():
+                for i in range(0, batch.num_rows, USERS_AT_ONCE):
+                    part = batch.slice(i, USERS_AT_ONCE)
+                    s = np.array(part.column(1).to_pylist(), float) @ factors.T
+                    least = -np.partition(-s, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+                    user, item = np.nonzero(s >= least[:, None])
+                    order = np.lexsort((ids[item], -s[user, item], user))
+                    user, item = user[order], item[order]
+                    kept = np.arange(len(user)) - np.searchsorted(user, user) < k
+                    user, item = user[kept], item[kept]
+                    columns = [part.column(0).take(pa.array(user)), pa.array(ids[item]), pa.array(s[user, item])]
+                    yield pa.RecordBatch.from_arrays(columns, names=["user_id", "item_id", "score"])
+
+        top = users.select("id", "features").mapInArrow(score, "user_id INT, item_id INT, score DOUBLE")
+        found = top if found is None else found.unionByName(top)
+    return found
+
+
 def recommend(
     model: ALSModel,
     users: DataFrame | None,
@@ -170,34 +209,24 @@ def recommend(
 ) -> DataFrame:
     """Top ``k`` catalog items per user by predicted (centered) score, ties by item id.
 
-    ``model.recommendForUserSubset`` ranks every item the model knows. Items outside
-    the catalog must not be recommended, so it is asked for ``k + m`` items, where
-    ``m`` is the number of fitted items missing from the catalog; after removing
-    those, at least ``k`` catalog items remain and they are the true top ``k``.
-    Already rated items are kept unless ``exclude_rated``; then each user's own
-    fitted (user, item) pairs are removed with an anti join, and the request grows by
-    the largest number of fitted items of any requested user, so the result stays
+    Only catalog items are scored. Already rated items are kept unless ``exclude_rated``;
+    then each user's own fitted (user, item) pairs are removed with an anti join from a list
+    longer by the largest number of fitted items of any requested user, so the result stays
     the exact top ``k``. ``users=None`` recommends for every fitted user. Returns
     ``user_id, rank, item_id, score``.
     """
-    cat_ids = catalog.select("item_id").distinct()
-    m = fitted_items.select("item_id").distinct().join(cat_ids, "item_id", "left_anti").count()
-    wanted = None if users is None else users.select("user_id").distinct()
+    items = model.itemFactors.join(catalog.select(F.col("item_id").alias("id")).distinct(), "id", "left_semi")
+    wanted = model.userFactors
+    if users is not None:
+        wanted = wanted.join(users.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+    more = 0
     if exclude_rated:
         rated_pairs = fitted_items.select("user_id", "item_id").distinct()
-        scope = rated_pairs if wanted is None else rated_pairs.join(wanted, "user_id", "left_semi")
-        most = scope.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-        m += int(most)
-    if wanted is None:
-        recs = model.recommendForAllUsers(k + m)
-    else:
-        recs = model.recommendForUserSubset(wanted, k + m)
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.item_id").alias("item_id"), F.col("r.rating").cast("double").alias("score")
-    )
-    flat = flat.join(cat_ids, "item_id", "left_semi")
+        scope = rated_pairs.join(wanted.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+        more = scope.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    flat = best_items(wanted, items, k + int(more))
     if exclude_rated:
-        flat = flat.join(fitted_items.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
+        flat = flat.join(rated_pairs, ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (
         flat.withColumn("rank", F.row_number().over(w))

@@ -1,6 +1,6 @@
 """Per-genre rating statistics and rankings.
 
-A rating belongs to every genre of its movie. Statistics are computed in two
+A rating belongs once to every genre of its movie, even one that the catalog repeats. Statistics are computed in two
 aggregation levels — first per (genre, user) or per item, then per genre — so the
 few genre keys never receive raw rows: each level is combined map-side first.
 """
@@ -18,7 +18,7 @@ def rating_genres(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Non-NULL ratings of catalog movies, one row per (rating, genre)."""
     genres = catalog_genres(catalog).select("item_id", "genres")
     return rated(ratings).join(genres, "item_id", "inner").select(
-        "user_id", "item_id", "rating", F.explode("genres").alias("genre")
+        "user_id", "item_id", "rating", F.explode(F.array_distinct("genres")).alias("genre")
     )
 
 
@@ -39,7 +39,7 @@ def top_items_per_genre(ratings: DataFrame, catalog: DataFrame, k: int = 10) ->
     per_item = rated(ratings).groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
     cat = catalog_genres(catalog)
     rows = per_item.join(cat, "item_id", "inner").select(
-        "item_id", "title", "n", "mean_rating", F.explode("genres").alias("genre")
+        "item_id", "title", "n", "mean_rating", F.explode(F.array_distinct("genres")).alias("genre")
     )
     w = Window.partitionBy("genre").orderBy(F.col("n").desc(), F.col("item_id").asc())
     return (

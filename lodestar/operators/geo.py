@@ -215,8 +215,8 @@ def assign_country(
 ) -> DataFrame:
     """Add column ``out``: the country whose polygon contains (lon, lat), or NULL.
 
-    Coordinates are read as doubles. Rows with latitude -1 or a NULL coordinate get
-    NULL. Every input row yields exactly one output row: the cell table has one row
+    Coordinates are read as doubles. Rows with latitude -1 or a NULL or NaN coordinate
+    get NULL. Every input row yields exactly one output row: the cell table has one row
     per cell, so the left join never multiplies points. Pass either the border
     ``shapes`` or their prepared ``cells`` (from :func:`saved_cells`, built with the
     same ``cell_degrees``).
@@ -232,7 +232,7 @@ def assign_country(
         cells = F.broadcast(cells)
     x = F.col(lon).cast("double")
     y = F.col(lat).cast("double")
-    valid = x.isNotNull() & y.isNotNull() & (y != F.lit(LATITUDE_SENTINEL))
+    valid = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y) & (y != F.lit(LATITUDE_SENTINEL))
     pts = points.withColumn("__px", F.when(valid, x)).withColumn("__py", F.when(valid, y))
     pts = pts.withColumn("__cx", F.floor(F.col("__px") / F.lit(c))).withColumn(
         "__cy", F.floor(F.col("__py") / F.lit(c))

@@ -25,5 +25,5 @@ def mean_squared_error(pairs: DataFrame, actual: str = "rating", predicted: str
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> float:
     """Area under the ROC curve of a score column (a number or a vector's index 1) against a 0/1 label."""
-    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
+    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0)
     return ev.evaluate(scored)

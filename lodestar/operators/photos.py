@@ -11,6 +11,8 @@ TUPLE_COLUMNS = ["photo_id", "longitude", "latitude", "license"]
 # Licenses containing this case-sensitive text are excluded from the open-license reports.
 SHARE_ALIKE = "Attribution-ShareAlike"
 LATITUDE_SENTINEL = -1.0
+# Epoch seconds of the first and the last second that a timestamp can hold.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
 def distinct_photos(photos: DataFrame) -> DataFrame:
@@ -40,10 +42,11 @@ def is_open_license(lic: Column | str = "license") -> Column:
 def text_is_int(text: Column, value: int) -> Column:
     """True when ``text``, trimmed of spaces, is an integer equal to ``value``.
 
-    Text that is not a plain integer (``'true'``, ``'1.0'``) or NULL never matches.
+    Any number of leading zeros is fine. Text that is not a plain integer (``'true'``,
+    ``'1.0'``) or NULL never matches.
     """
-    t = F.trim(text)
-    return F.coalesce(t.rlike(r"\A[+-]?[0-9]{1,9}\z") & (t.try_cast("int") == value), F.lit(False))
+    sign = "-" if value < 0 else "[+-]?" if value == 0 else "[+]?"
+    return F.coalesce(F.trim(text).rlike(rf"\A{sign}0*{abs(value)}\z"), F.lit(False))
 
 
 def geotagged_photos(photos: DataFrame) -> DataFrame:
@@ -132,12 +135,11 @@ def photo_counts(photos: DataFrame) -> DataFrame:
 def with_upload_time(photos: DataFrame) -> DataFrame:
     """Add ``uploaded_at`` (epoch-seconds text as a UTC timestamp) and ``upload_month``.
 
-    Text that is not a whole number of seconds gives NULL for both.
+    The month is that of the UTC day, whatever the session's time zone. Text that is not a
+    whole number of seconds, or lies outside the years 1 to 9999, gives NULL for both.
     """
-    secs = F.when(
-        F.col("date_uploaded").rlike(r"\A[+-]?[0-9]{1,18}\z"), F.col("date_uploaded").try_cast("bigint")
-    )
-    uploaded = F.timestamp_seconds(secs)
-    return photos.withColumn("uploaded_at", uploaded).withColumn(
-        "upload_month", F.to_date(F.date_trunc("month", F.col("uploaded_at")))
-    )
+    text = F.col("date_uploaded")
+    number = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("decimal(38,0)"))
+    secs = F.when(number.between(*TIMESTAMP_SECONDS), number.cast("bigint"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(secs / 86_400).cast("int"))
+    return photos.withColumn("uploaded_at", F.timestamp_seconds(secs)).withColumn("upload_month", F.trunc(day, "month"))

@@ -53,7 +53,7 @@ def _new_user_model(spark: SparkSession, data_dir: str, fitted: DataFrame) -> AL
         [
             fingerprint(read_table(spark, data_dir, "movie_ratings")),
             fingerprint(read_table(spark, data_dir, "rating_answers")),
-            f"r{als.DEFAULT_RANK}i{als.DEFAULT_ITERATIONS}g{als.DEFAULT_REG:g}s{als.DEFAULT_SEED}",
+            f"r{als.DEFAULT_RANK}i{als.DEFAULT_ITERATIONS}g{als.DEFAULT_REG:g}s{als.DEFAULT_SEED}b{als.DEFAULT_BLOCKS}",
         ]
     )
     path = f"{job_dir(spark, 'als_new_user_model', data_dir)}/{key}"

@@ -67,7 +67,7 @@ FROM (SELECT DISTINCT photo_id, longitude, latitude, license FROM photo_meta
       WHERE latitude IS NOT NULL AND latitude <> -1
         AND license IS NOT NULL AND NOT contains(license, 'Attribution-ShareAlike')) t
 JOIN photo_licenses l ON t.license = l.Name
-WHERE trim(l.NonDerivative) RLIKE '^[+-]?[0-9]{1,9}$' AND try_cast(trim(l.NonDerivative) AS INT) = 1
+WHERE trim(l.NonDerivative) RLIKE '^[+]?0*1$'
 """
 
 

@@ -97,12 +97,12 @@ SELECT user_id, item_id, rating, 'new' AS source FROM ({NEW_USER_RATINGS_SQL})
 def questionnaire(pool: DataFrame, users: DataFrame, seed: int = 18, per_user: int = QUESTIONS_PER_USER) -> DataFrame:
     """For each user, ``per_user`` pool items ordered by the seeded MD5 of (user, item).
 
-    The pool is bounded (the most rated items, at most ``POOL_SIZE``): its ids are
+    The caller bounds the pool (here the ``POOL_SIZE`` most rated items): its ids are
     collected once and attached to every user as one array literal, each user's
     draw is a sort of that small array, and titles come back through a broadcast
     join with the pool — no shuffle of users and no user-by-item join.
     """
-    bounded = pool.select("item_id", "title").limit(POOL_SIZE)
+    bounded = pool.select("item_id", "title")
     ids = sorted(r[0] for r in bounded.select("item_id").collect())
     id_array = F.lit(ids).cast("array<int>") if ids else F.array().cast("array<int>")
     drawn = users.select("user_id").distinct().select(

@@ -24,12 +24,10 @@ PRACTICE_PAGES = 2400
 GROUP = 8192
 
 
-@lru_cache(maxsize=100_000)
 def path_slot(name: str) -> int:
     return crc32(name.encode()) % PATH_SIZE
 
 
-@lru_cache(maxsize=200_000)
 def word_slot(word: str) -> int:
     return crc32(word.lower().encode("utf-8", "replace")) % WORD_SIZE
 
@@ -178,11 +176,9 @@ def add_main_text(pages: DataFrame, html: str = "html", name: str = "text", seed
     Article blocks are joined in page order by one space; nothing else is dropped or cut. NULL
     pages and pages without an article give an empty text.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(train(seed))
+    model = train(seed)
 
     def start():
-        model = shared.value
-
         def compute(texts):
             found = [blocks(t.decode("utf-8", "replace")) if t else [] for t in texts]
             kept = model.label([describe(page) for page in found])

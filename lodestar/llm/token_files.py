@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lodestar.llm import range_coder
+from lodestar.llm.range_coder import decode, encode
 from lodestar.llm.texts import quoted, slices
 from lodestar.session import broadcast_if_small
 
@@ -72,7 +72,7 @@ class WordTokenizer:
 def segment(part: int, number: int, doc_ids: list[int | None], ids: list[np.ndarray]) -> dict:
     """One row of the file set."""
     joined = np.concatenate(ids)
-    blocks = range_coder.encode(joined)
+    blocks = encode(joined)
     return {
         "part": part, "segment": number,
         "doc_ids": np.array(doc_ids, np.int64).tobytes(), "lengths": np.fromiter(map(len, ids), np.int64, len(ids)).tobytes(),
@@ -90,7 +90,7 @@ def read_segment(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for i, (block, expected) in enumerate(zip(blocks, sums.tolist())):
         if zlib.crc32(block) != expected:
             raise ValueError(f"block {i} of segment {row['segment']} in part {row['part']} is damaged")
-    return np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["lengths"], np.int64), range_coder.decode(blocks, row["n_ids"])
+    return np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["lengths"], np.int64), decode(blocks, row["n_ids"])
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int = 2, doc_id: str = "doc_id", text: str = "text") -> None:

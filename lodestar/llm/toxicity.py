@@ -263,14 +263,12 @@ def add_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", thre
 
     Whole texts are read; NULL and empty texts get the score of a text without toxic words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        scorer = shared.value
-        restorer = Restorer(scorer.characters)
+        restorer = Restorer(model.characters)
 
         def compute(texts):
-            scores = [scorer.probability(restorer.words(t)) for t in texts]
+            scores = [model.probability(restorer.words(t)) for t in texts]
             return [scores, [int(s >= threshold) for s in scores]]
 
         return compute

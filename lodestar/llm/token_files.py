@@ -8,11 +8,13 @@ executors on any storage that Spark reaches.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -29,13 +31,19 @@ SEGMENT = "part INT, segment INT, doc_ids BINARY, lengths BINARY, sizes BINARY,
 SEGMENT_IDS = 2_000_000
 CACHE_WORDS = 300_000
 #: Unseen words encoded at once.
-NEW_WORDS = 5000
+NEW_WORDS = 1000
+#: How vocabularies mark a token that ends a word.
+WORD_END = "</w>"
+PUNCTUATION = string.punctuation.encode()
+#: Bytes of text tokenized at once (one text at least).
+SLICE_BYTES = 4_000_000
 
 
 class WordTokenizer:
-    """Encodes texts word by word and remembers the ids of words it has seen.
+    """Encodes every distinct word once and remembers the ids of words it has seen.
 
-    Right for tokenizers that never join text across white space. Ids are 16-bit.
+    Right for tokenizers that never join text across white space, ignore the case of A-Z and take
+    letters and ASCII punctuation after them as separate tokens. Ids are 16-bit.
     """
 
     def __init__(self, file: str):
@@ -45,37 +53,67 @@ class WordTokenizer:
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids must fit 16 bits")
         self.known: dict[bytes, bytes] = {}
+        self.ends_word = np.zeros(1 << 16, bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of every word.
+
+        Words of letters are encoded as one text and told apart by their last tokens. Should the
+        tokenizer have cut one of them (the count tells), all are encoded one by one.
+        """
+        if all(map(str.isalpha, words)):
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint16)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(words) and ends[-1] == len(ids):
+                return [ids[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())]
+        return [np.array(x.ids, np.uint16) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that aren't known yet."""
-        new = [w for w in words if w not in self.known]
-        for i in range(0, len(new), NEW_WORDS):
-            part = new[i : i + NEW_WORDS]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(x.ids, np.uint16).tobytes() for x in found)))
-
-    def encode(self, texts: list[bytes | None], end: int) -> list[np.ndarray]:
-        """Ids of every text, followed by ``end``."""
-        texts = [(t or b"").lower().split() for t in texts]
+        new = [(w, w.decode("utf-8", "replace")) for w in words if w not in self.known]
+        for letters in (True, False):
+            kind = [x for x in new if x[1].isalpha() == letters]
+            for i in range(0, len(kind), NEW_WORDS):
+                part = kind[i : i + NEW_WORDS]
+                self.known.update((w, ids.tobytes()) for (w, _), ids in zip(part, self.encode_words([text for _, text in part])))
+
+    def lookup(self, words: list[bytes]) -> list[bytes]:
+        """Ids of distinct words, as bytes."""
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
         known = self.known
-        new = {w for words in texts for w in words if w not in known}
-        # A stop after letters is a token of its own, so such words need no encoding as a whole.
-        stopped = {w: core for w in new if (core := w.rstrip(b".,")) != w and core.decode("utf-8", "replace").isalpha()}
-        self.learn({stopped.get(w, w) for w in new} | {w[len(core) :] for w, core in stopped.items()})
-        known.update({w: known[core] + known[w[len(core) :]] for w, core in stopped.items()})
-        last = np.array([end], np.uint16).tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)) + last, np.uint16) for words in texts]
-
-
-def segment(part: int, number: int, doc_ids: list[int | None], ids: list[np.ndarray]) -> dict:
+        new = [w for w in words if w not in known]
+        # Punctuation after letters is a token of its own, so such words need no encoding as a whole.
+        parted = {w: core for w in new if (core := w.rstrip(PUNCTUATION)) != w and core.decode("utf-8", "replace").isalpha()}
+        self.learn({parted.get(w, w) for w in new} | {w[len(core) :] for w, core in parted.items()})
+        known.update({w: known[core] + known[w[len(core) :]] for w, core in parted.items()})
+        return [known[w] for w in words]
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by ``end``, and how many each text has."""
+        # Arrow's text functions misread slices of an array, so a slice is copied first.
+        whole = pc.fill_null(pa.concat_arrays([texts]).cast(pa.large_string()), "")
+        words = pc.ascii_split_whitespace(pc.ascii_lower(whole))
+        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+        flat = words.flatten().dictionary_encode()
+        coded = [*self.lookup(flat.dictionary.cast(pa.large_binary()).to_pylist()), np.array([end], np.uint16).tobytes()]
+        pool, sizes = np.frombuffer(b"".join(coded), np.uint16), np.fromiter(map(len, coded), np.int64, len(coded)) // 2
+        # The end id follows every text as one more word.
+        order = np.insert(flat.indices.to_numpy(), np.cumsum(counts), len(coded) - 1)
+        n_ids = sizes[order]
+        total = np.cumsum(n_ids)
+        at = np.repeat((np.cumsum(sizes) - sizes)[order] - (total - n_ids), n_ids) + np.arange(total[-1])
+        return pool[at], np.diff(total[np.cumsum(counts + 1) - 1], prepend=0)
+
+
+def segment(part: int, number: int, doc_ids: list[int | None], lengths: list[np.ndarray], ids: list[np.ndarray]) -> dict:
     """One row of the file set."""
     joined = np.concatenate(ids)
     blocks = encode(joined)
     return {
         "part": part, "segment": number,
-        "doc_ids": np.array(doc_ids, np.int64).tobytes(), "lengths": np.fromiter(map(len, ids), np.int64, len(ids)).tobytes(),
+        "doc_ids": np.array(doc_ids, np.int64).tobytes(), "lengths": np.concatenate(lengths).astype(np.int64).tobytes(),
         "sizes": np.fromiter(map(len, blocks), np.uint32, len(blocks)).tobytes(),
         "checksums": np.fromiter(map(zlib.crc32, blocks), np.uint32, len(blocks)).tobytes(),
         "blocks": b"".join(blocks), "n_ids": len(joined),
@@ -108,17 +146,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int = 2,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part = WordTokenizer(SparkFiles.get(name)), TaskContext.get().partitionId()
-        doc_ids, ids, n, number = [], [], 0, 0
+        doc_ids, lengths, ids, n, number = [], [], [], 0, 0
         for batch in batches:
-            for piece in slices(batch, 1):
+            for piece in slices(batch, 1, SLICE_BYTES):
+                made, sizes = words.encode(piece.column(1), end)
                 doc_ids += piece.column(0).to_pylist()
-                ids += (new := words.encode(piece.column(1).cast(pa.binary()).to_pylist(), end))
-                n += sum(map(len, new))
+                ids.append(made)
+                lengths.append(sizes)
+                n += len(made)
                 if n >= SEGMENT_IDS:
-                    yield pa.RecordBatch.from_pylist([segment(part, number, doc_ids, ids)], schema)
-                    doc_ids, ids, n, number = [], [], 0, number + 1
+                    yield pa.RecordBatch.from_pylist([segment(part, number, doc_ids, lengths, ids)], schema)
+                    doc_ids, lengths, ids, n, number = [], [], [], 0, number + 1
         if ids:
-            yield pa.RecordBatch.from_pylist([segment(part, number, doc_ids, ids)], schema)
+            yield pa.RecordBatch.from_pylist([segment(part, number, doc_ids, lengths, ids)], schema)
 
     ordered.mapInArrow(run, SEGMENT).write.mode("overwrite").option("compression", "none").parquet(path)
 

@@ -151,6 +151,23 @@ def test_range_coder_round_trip():
     assert sum(map(len, coded)) < n / 8
 
 
+def test_tokenizer_gives_the_same_ids_for_words_and_whole_texts():
+    """The texts are made up to hold letters that change with case, joined marks and odd spaces."""
+    import os
+
+    import pyarrow as pa
+
+    from lodestar.llm.token_files import WordTokenizer
+
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = pa.array(["skipped", None, "", " A\tİstanbul it's can't! ΣΑΣ. \x1cq\x85r ,.,", "e\u0301cole… 12ab3!! K Å. 한글 ﬁ", "plain words, twice plain"])
+    for part in (texts, texts.slice(1), texts.slice(3, 2)):
+        ids, lengths = words.encode(part, 2)
+        ends = np.cumsum(lengths)
+        for text, start, end in zip(part.to_pylist(), ends - lengths, ends):
+            assert ids[start:end].tolist() == [*words.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+
+
 def test_token_files_equal_the_tokenizer(spark, docs, scratch_dir):
     import os
 

@@ -13,11 +13,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import DEFAULT_SEED, md5_bucket, side_of
 from lodestar.operators.metrics import roc_auc
+from lodestar.session import checkpoint
 from lodestar.sources.schemas import CREDIT_VALUE_COLUMNS
 
 LABEL = "creditability"
@@ -39,6 +40,8 @@ RECODED = [
     "hasPhone",
     "is_foreign",
 ]
+# Attributes whose values are codes, not amounts.
+CODED = [*RECODED, "history", "purpose", "instPercent"]
 FOREST_SEED = 1234
 FOREST_TREES = 20
 # The tuning grid: tree depths, bin counts and impurity measures, tried in this order.
@@ -55,17 +58,33 @@ def load_credit(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     becomes -1). Copies share a ``record_id``, so de-duplication is a grouped
     ``first`` that Spark combines map-side.
     """
+    good, incomplete = split_incomplete(raw)
+    one = good.groupBy("record_id").agg(*[F.first(c).alias(c) for c in CREDIT_VALUE_COLUMNS])
+    return one.select("record_id", *recoded_values()), incomplete
+
+
+def split_incomplete(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records with all values, and the others with a ``reason``."""
     complete = F.lit(True)
     for c in CREDIT_VALUE_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    incomplete = raw.where(~complete).withColumn("reason", F.lit("missing_value"))
-    good = raw.where(complete)
-    one = good.groupBy("record_id").agg(*[F.first(c).alias(c) for c in CREDIT_VALUE_COLUMNS])
-    recoded = one.select(
-        "record_id",
-        *[(F.col(c) - 1).alias(c) if c in RECODED else F.col(c) for c in CREDIT_VALUE_COLUMNS],
+    return raw.where(complete), raw.where(~complete).withColumn("reason", F.lit("missing_value"))
+
+
+def recoded_values() -> list[Column]:
+    """All value columns, with codes that start at 1 in the file shifted to start at 0."""
+    return [(F.col(c) - 1).alias(c) if c in RECODED else F.col(c) for c in CREDIT_VALUE_COLUMNS]
+
+
+def code_bad_rates(records: DataFrame) -> DataFrame:
+    """Share of bad credit for every code of every coded attribute of recoded records."""
+    codes = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("code")) for c in CODED])
+    n, n_bad = F.count(F.lit(1)), F.count(F.when(F.col(LABEL) == 0, 1))
+    return (
+        records.select(LABEL, F.explode(codes).alias("c"))
+        .groupBy("c.feature", "c.code")
+        .agg(n.alias("n"), n_bad.alias("n_bad"), (n_bad / n).alias("bad_rate"))
     )
-    return recoded, incomplete
 
 
 def credit_features(records: DataFrame) -> DataFrame:
@@ -108,11 +127,6 @@ def forest(max_depth: int = 5, max_bins: int = 32, impurity: str = "gini") -> Ra
     )
 
 
-def classifier_pipeline(max_depth: int = 5, max_bins: int = 32, impurity: str = "gini") -> Pipeline:
-    """Features, label index and forest, fitted together."""
-    return Pipeline(stages=[feature_assembler(), label_indexer(), forest(max_depth, max_bins, impurity)])
-
-
 def forest_grid() -> list[tuple[int, int, str]]:
     return [(d, b, i) for d in GRID_DEPTHS for b in GRID_BINS for i in GRID_IMPURITIES]
 
@@ -200,8 +214,10 @@ def feature_auc(records: DataFrame) -> DataFrame:
     """Per feature, the probability that a good record's value exceeds a bad one's (ties 1/2).
 
     Computed from value counts per class: records are unpivoted into
-    ``(feature, value)``, counted per value (a bounded number of rows per feature),
-    and a running count of negatives below each value gives the Mann-Whitney sum.
+    ``(feature, value)`` and counted per value, and a running count of negatives below
+    each value gives the Mann-Whitney sum. The values are range-partitioned, so a
+    feature with very many of them is summed by many tasks: each counts within its
+    part, and the parts' totals (one row each) give what lies below them.
     """
     stacked = records.select(
         F.col(LABEL),
@@ -213,18 +229,26 @@ def feature_auc(records: DataFrame) -> DataFrame:
         F.sum((F.col(LABEL) == 1).cast("long")).alias("pos"),
         F.sum((F.col(LABEL) == 0).cast("long")).alias("neg"),
     )
-    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_value.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    # Saved, as the parts' bounds are sampled and must be the same for both uses.
+    parts = checkpoint(per_value.repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id()))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy("feature", "part").agg(F.sum("neg").alias("neg"))
+    below = totals.select("feature", "part", F.sum("neg").over(before.partitionBy("feature").orderBy("part")).alias("parts_below"))
+    within = F.sum("neg").over(before.partitionBy("feature", "part").orderBy("value"))
+    ranked = parts.withColumn("within", within).join(below, ["feature", "part"]).withColumn(
+        "neg_below", F.coalesce("within", F.lit(0)) + F.coalesce("parts_below", F.lit(0))
+    )
+    pos = F.col("pos").cast("double")
     agg = ranked.groupBy("feature").agg(
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
-        F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("u"),
+        F.sum(pos * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("u"),
     )
     return agg.select(
         "feature",
         "n_pos",
         "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("u") / (F.col("n_pos") * F.col("n_neg"))).alias(
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("u") / F.col("n_pos") / F.col("n_neg")).alias(
             "auc"
         ),
     )

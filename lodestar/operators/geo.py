@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.photos import LATITUDE_SENTINEL
+from lodestar.session import is_committed, path_exists
 
 DEFAULT_CELL_DEGREES = 1.0
 # The cell table is broadcast only while its polygons hold at most this many vertices
@@ -160,9 +161,9 @@ def saved_cells(shapes: DataFrame, folder: str, cell_degrees: float = DEFAULT_CE
     is used, and next to a folder left incomplete the table is built under a new name.
     """
     spark = shapes.sparkSession
-    if _committed(spark, folder):
+    if is_committed(spark, folder):
         return spark.read.parquet(folder)
-    target = f"{folder}-{uuid.uuid4().hex[:12]}" if _present(spark, folder) else folder
+    target = f"{folder}-{uuid.uuid4().hex[:12]}" if path_exists(spark, folder) else folder
     try:
         shape_cells(shapes, cell_degrees).write.mode("errorifexists").parquet(target)
     except AnalysisException:
@@ -170,18 +171,6 @@ def saved_cells(shapes: DataFrame, folder: str, cell_degrees: float = DEFAULT_CE
     return spark.read.parquet(target)
 
 
-def _present(spark, path: str) -> bool:
-    try:
-        spark.read.text(path)
-        return True
-    except AnalysisException:
-        return False
-
-
-def _committed(spark, folder: str) -> bool:
-    return _present(spark, f"{folder}/_SUCCESS")
-
-
 def replicated_vertices(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> int:
     """Vertices the cell table would hold: each polygon's vertex count times its cells.
 
@@ -212,6 +201,7 @@ def assign_country(
     out: str = "country",
     cell_degrees: float = DEFAULT_CELL_DEGREES,
     cells: DataFrame | None = None,
+    inside_only: bool = False,
 ) -> DataFrame:
     """Add column ``out``: the country whose polygon contains (lon, lat), or NULL.
 
@@ -219,7 +209,8 @@ def assign_country(
     get NULL. Every input row yields exactly one output row: the cell table has one row
     per cell, so the left join never multiplies points. Pass either the border
     ``shapes`` or their prepared ``cells`` (from :func:`saved_cells`, built with the
-    same ``cell_degrees``).
+    same ``cell_degrees``). ``inside_only`` leaves out rows without a country; unlike a
+    filter on the result, it tests each point once.
     """
     c = float(cell_degrees)
     if cells is None:
@@ -242,9 +233,6 @@ def assign_country(
         (F.col("__cx") == F.col("__gx")) & (F.col("__cy") == F.col("__gy")),
         "left",
     )
-    country = F.expr(
-        "array_min(transform(filter(__cand, s -> s.full OR "
-        + contains_expr("s", "__px", "__py")
-        + "), s -> s.country))"
-    )
+    countries = "transform(filter(__cand, s -> s.full OR " + contains_expr("s", "__px", "__py") + "), s -> s.country)"
+    country = F.expr(f"explode(slice(array_sort({countries}), 1, 1))" if inside_only else f"array_min({countries})")
     return joined.withColumn(out, country).drop("__px", "__py", "__cx", "__cy", "__gx", "__gy", "__cand")

@@ -143,3 +143,24 @@ def with_upload_time(photos: DataFrame) -> DataFrame:
     secs = F.when(number.between(*TIMESTAMP_SECONDS), number.cast("bigint"))
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(secs / 86_400).cast("int"))
     return photos.withColumn("uploaded_at", F.timestamp_seconds(secs)).withColumn("upload_month", F.trunc(day, "month"))
+
+
+def license_audit(photos: DataFrame, licenses: DataFrame) -> DataFrame:
+    """Every license that is listed or in use, with its photos and those under another license too.
+
+    Names match exactly. Photos are distinct ids, so repeated records change nothing;
+    records without a license are left out.
+    """
+    used = photos.where(F.col("license").isNotNull()).select("license", "photo_id").distinct()
+    licenses_of_photo = F.count(F.lit(1)).over(Window.partitionBy("photo_id"))
+    counts = used.withColumn("n", licenses_of_photo).groupBy("license").agg(
+        F.count("photo_id").alias("photos"), F.count(F.when(F.col("n") > 1, F.col("photo_id"))).alias("conflicting")
+    )
+    names = licenses.where(F.col("Name").isNotNull()).groupBy(F.col("Name").alias("license")).agg(F.min("Id").alias("Id"))
+    return counts.join(names.withColumn("listed", F.lit(True)), "license", "full").select(
+        "license",
+        F.coalesce("listed", F.lit(False)).alias("listed"),
+        "Id",
+        F.coalesce("photos", F.lit(0)).cast("bigint").alias("photos"),
+        F.coalesce("conflicting", F.lit(0)).cast("bigint").alias("conflicting"),
+    )

@@ -51,13 +51,6 @@ def center_ratings(ratings: DataFrame, means: DataFrame | None = None) -> DataFr
     )
 
 
-def restore_scale(values: DataFrame, means: DataFrame, column: str = "prediction") -> DataFrame:
-    """Add each user's mean back to a centered column (no clipping)."""
-    return values.join(means.select("user_id", "mean"), "user_id", "inner").withColumn(
-        column, F.col(column) + F.col("mean")
-    )
-
-
 def liked(ratings: DataFrame, inclusive: bool = False) -> DataFrame:
     """Ratings above the rater's own mean: strictly (default) or at-or-above.
 

@@ -46,11 +46,14 @@ def located_tagged(
     cannot count are never geo-located. Borders come as ``shapes`` or as their
     prepared grid ``cells`` (see :func:`lodestar.operators.geo.assign_country`).
     Columns named in ``keep`` are carried through to ``kept``.
+
+    Both tests expand a list of at most one value instead of filtering on a computed
+    column, which Spark would compute for the filter and again for the result.
     """
-    decoded = with_decoded_tags(photos.select("photo_id", "user_tags", "longitude", "latitude", *keep))
-    undecodable = decoded.where("decode_failed").select("photo_id", "user_tags")
-    candidates = decoded.where(has_real_tags("tags"))
-    located = assign_country(candidates, shapes, cells=cells).where(F.col("country").isNotNull())
+    undecodable = with_decoded_tags(photos.select("photo_id", "user_tags")).where("decode_failed").drop("tags", "decode_failed")
+    real = F.filter(F.array(decode_tags(F.col("user_tags"))), has_real_tags)
+    candidates = photos.select("photo_id", "longitude", "latitude", *keep, F.explode(real).alias("tags"))
+    located = assign_country(candidates, shapes, cells=cells, inside_only=True)
     return located.select("photo_id", "country", "tags", *keep), undecodable
 
 

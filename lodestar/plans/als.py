@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import als
 from lodestar.operators import answers as an
-from lodestar.session import fingerprint, job_dir
+from lodestar.operators.metrics import join_predictions
+from lodestar.operators.neighbors import catalog_genres
+from lodestar.plans.sql import GENRES_SQL, RATING_BUCKET_SQL
+from lodestar.session import fingerprint, is_committed, job_dir, path_exists
 from lodestar.sources.sinks import write_quarantine, write_table
 from lodestar.sources.tables import read_table
 
@@ -20,6 +23,43 @@ def als_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return als.predict(model, test).select("user_id", "item_id", "rating", "prediction")
 
 
+def als_error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out squared error per genre of the factorization and of the user's training mean.
+
+    Every distinct pair of user and movie is predicted once and matched with its test
+    ratings. A rating counts once for each distinct genre of its movie.
+    """
+    train, test, means = als.centered_split(read_table(spark, data_dir, "movie_ratings"))
+    train = train.persist()
+    try:
+        model = als.fit(train)
+    finally:
+        train.unpersist()
+    pairs = test.select("user_id", "item_id").distinct().join(means, "user_id")
+    scored = join_predictions(test.select("user_id", "item_id", "rating"), als.predict(model, pairs))
+    baseline = train.groupBy("user_id").agg(F.avg("rating").alias("baseline"))
+    genres = catalog_genres(read_table(spark, data_dir, "movie_catalog"))
+    by_genre = scored.join(baseline, "user_id").join(genres.select("item_id", "genres"), "item_id")
+    error = lambda guess: F.avg(F.pow(F.col("rating") - F.col(guess), 2))
+    return (
+        by_genre.select("rating", "prediction", "baseline", F.explode(F.array_distinct("genres")).alias("genre"))
+        .groupBy("genre")
+        .agg(F.count(F.lit(1)).alias("n_scored"), error("prediction").alias("mse"), error("baseline").alias("baseline_mse"))
+    )
+
+
+# What the report gives beside the factorization's own error.
+GENRE_BASELINE_ERROR_SQL = f"""
+WITH s AS (SELECT *, {RATING_BUCKET_SQL} AS b FROM movie_ratings WHERE rating IS NOT NULL),
+m AS (SELECT user_id, avg(rating) AS mean FROM s WHERE b < 90 GROUP BY user_id),
+g AS (SELECT item_id, unnest(list_distinct({GENRES_SQL})) AS genre FROM movie_catalog)
+SELECT genre, count(*) AS n_scored, avg((s.rating - m.mean) * (s.rating - m.mean)) AS baseline_mse
+FROM s JOIN m USING (user_id) JOIN g USING (item_id)
+WHERE s.b >= 90 AND s.item_id IN (SELECT item_id FROM s WHERE b < 90)
+GROUP BY genre
+"""
+
+
 def als_settings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out MSE of the twelve (rank, iterations, regularization) settings."""
     train, test, _ = als.centered_split(read_table(spark, data_dir, "movie_ratings"))
@@ -57,16 +97,12 @@ def _new_user_model(spark: SparkSession, data_dir: str, fitted: DataFrame) -> AL
         ]
     )
     path = f"{job_dir(spark, 'als_new_user_model', data_dir)}/{key}"
-    try:
+    # Item factors are the last part of a model to be written.
+    if is_committed(spark, f"{path}/itemFactors"):
         return ALSModel.load(path)
-    except Exception:
-        pass
     model = als.fit(fitted)
-    try:
+    if not path_exists(spark, path):
         model.write().save(path)
-    except Exception:
-        # Another job saved the same fit first; use the saved one.
-        return ALSModel.load(path)
     return model
 
 

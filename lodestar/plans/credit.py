@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import classify as cl
-from lodestar.session import fingerprint, job_dir
+from lodestar.session import fingerprint, is_committed, job_dir
 from lodestar.sources.schemas import CREDIT_VALUE_COLUMNS
 from lodestar.sources.sinks import write_quarantine, write_table
 from lodestar.sources.tables import read_table
@@ -125,19 +127,18 @@ def _tuned(spark: SparkSession, data_dir: str):
     """Tune the forest on the training side, refit the winner and save both.
 
     The grid results and the fitted pipeline are saved under the job folder, keyed
-    by a fingerprint of the credit table's content; later calls over the same data
-    load them instead of refitting, and changed data gets a new fit. Returns
+    by the tuning settings and a fingerprint of the credit table's content; later calls
+    load them instead of refitting, and changed data or settings get a new fit. The grid
+    is written last, so it marks a finished fit. Returns
     ``(grid_rows, model, records)``.
     """
     raw = read_table(spark, data_dir, "credit_records")
-    base = f"{job_dir(spark, 'credit_forest', data_dir)}/{fingerprint(raw)}"
+    settings = repr((cl.forest_grid(), cl.FOREST_TREES, cl.FOREST_SEED, cl.VALIDATION_SEED))
+    key = f"{fingerprint(raw)}-{hashlib.md5(settings.encode()).hexdigest()[:12]}"
+    base = f"{job_dir(spark, 'credit_forest', data_dir)}/{key}"
     recs = cl.split_credit(_records(spark, data_dir))
-    try:
-        model = PipelineModel.load(f"{base}/model")
-        grid = spark.read.parquet(f"{base}/grid")
-        return grid, model, recs
-    except Exception:
-        pass
+    if is_committed(spark, f"{base}/grid"):
+        return spark.read.parquet(f"{base}/grid"), PipelineModel.load(f"{base}/model"), recs
     # The records feed the label index, the grid and the refit; keep them for the tuning.
     cached = recs.persist()
     try:
@@ -151,8 +152,8 @@ def _tuned(spark: SparkSession, data_dir: str):
         [(d, b, i, float(a), n == best) for n, (d, b, i, a) in enumerate(rows)],
         "max_depth INT, max_bins INT, impurity STRING, auc DOUBLE, is_best BOOLEAN",
     )
-    grid.write.mode("overwrite").parquet(f"{base}/grid")
     model.write().overwrite().save(f"{base}/model")
+    grid.write.mode("overwrite").parquet(f"{base}/grid")
     return spark.read.parquet(f"{base}/grid"), model, recs
 
 

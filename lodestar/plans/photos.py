@@ -194,9 +194,7 @@ GROUP BY pc.country, t.license
 def approx_country_uploaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct uploading accounts per country (HyperLogLog++, ~1% error)."""
     pts = _photos(spark, data_dir).select("user_id", "longitude", "latitude")
-    located = assign_country(pts, cells=border_cells(spark, data_dir)).where(
-        F.col("country").isNotNull()
-    )
+    located = assign_country(pts, cells=border_cells(spark, data_dir), inside_only=True)
     return approx_distinct(located, ["country"], "user_id", "uploaders")
 
 

@@ -7,12 +7,14 @@ last run stopped; with no new input the output stays the same.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from lodestar.plans import photos as photos_sql
 from lodestar.plans import questionnaire as questionnaire_sql
 from lodestar.plans import ratings as ratings_sql
 from lodestar.plans import tags as tags_sql
 from lodestar.session import job_dir
+from lodestar.sources.schemas import PHOTO_SCHEMA
 from lodestar.sources.tables import read_table, table_path
 from lodestar.streaming import jobs
 from lodestar.streaming.sinks import read_keyed
@@ -24,7 +26,9 @@ def stream_photo_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.await_all(
         jobs.photo_ingest_stream(spark, table_path(data_dir, "photo_meta"), f"{base}/table", f"{base}/checkpoint")
     )
-    return spark.read.parquet(f"{base}/table").select(
+    # Declared types: a table whose months are all NULL has no other sign of their type.
+    schema = StructType([*PHOTO_SCHEMA.fields, StructField("uploaded_at", TimestampType()), StructField("upload_month", DateType())])
+    return spark.read.schema(schema).parquet(f"{base}/table").select(
         "photo_id", "user_id", "date_uploaded", "longitude", "latitude", "license", "uploaded_at", "upload_month"
     )
 
@@ -47,7 +51,7 @@ def stream_item_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.await_all(
         jobs.item_count_stream(spark, table_path(data_dir, "movie_ratings"), f"{base}/table", f"{base}/checkpoint")
     )
-    return read_keyed(spark, f"{base}/table", ["item_id"], ["n"]).select("item_id", "n")
+    return read_keyed(spark, f"{base}/table", ["item_id"], ["n"], schema="item_id INT, n BIGINT").select("item_id", "n")
 
 
 def stream_country_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,8 @@ def stream_country_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             spark, table_path(data_dir, "photo_meta"), None, f"{base}/table", f"{base}/checkpoint", cells=cells
         )
     )
-    return read_keyed(spark, f"{base}/table", ["country", "tag"], ["n"]).select("country", "tag", "n")
+    schema = "country STRING, tag STRING, n BIGINT"
+    return read_keyed(spark, f"{base}/table", ["country", "tag"], ["n"], schema=schema).select("country", "tag", "n")
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +79,8 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{base}/checkpoint",
         )
     )
-    return read_keyed(spark, f"{base}/table", ["user_id", "item_id"], ["ts", "rating"]).select(
+    schema = "user_id INT, item_id INT, ts BIGINT, rating DOUBLE"
+    return read_keyed(spark, f"{base}/table", ["user_id", "item_id"], ["ts", "rating"], schema=schema).select(
         "user_id", "item_id", "rating", "ts"
     )
 
@@ -91,7 +97,8 @@ def stream_answer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{base}/checkpoint",
         )
     )
-    return read_keyed(spark, f"{base}/table", ["user_id", "item_id"], ["answered_at", "rating"]).select(
+    schema = "user_id INT, item_id INT, answered_at TIMESTAMP, rating DOUBLE"
+    return read_keyed(spark, f"{base}/table", ["user_id", "item_id"], ["answered_at", "rating"], schema=schema).select(
         "user_id", "item_id", "rating", "answered_at"
     )
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,20 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_dir(spark)}/jobs/v{JOB_LAYOUT_VERSION}/{job}-{tag}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``, on any storage that Spark reaches."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has finished."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
 def fingerprint(df: DataFrame) -> str:
     """Content fingerprint of a table: row count and the sum of 64-bit row hashes.
 

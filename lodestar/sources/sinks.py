@@ -14,14 +14,14 @@ def write_table(
     """Write ``df`` as a Parquet table at ``path`` and return the table read back.
 
     The default ``overwrite`` makes a rerun replace the previous result instead of
-    appending a second copy. Reading back gives callers a DataFrame whose lineage
-    starts at the written files.
+    appending a second copy. Reading back, with the types that were written, gives
+    callers a DataFrame whose lineage starts at the written files.
     """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:

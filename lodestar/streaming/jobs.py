@@ -18,6 +18,7 @@ from lodestar.operators import photos as ph
 from lodestar.operators import tags as tg
 from lodestar.operators.answers import validate_answers
 from lodestar.operators.photos import text_is_int
+from lodestar.session import broadcast_if_small
 from lodestar.sources.tables import stream_table
 from lodestar.streaming.sinks import upsert_keyed
 
@@ -44,11 +45,16 @@ def _upsert_sink(df: DataFrame, target: str, checkpoint: str, trigger: str | Non
 
 
 def photo_ingest_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, trigger=None, max_files=None
+    spark: SparkSession, source: str, table: str, checkpoint: str, trigger=None, max_files=None, files_per_month: int = 2
 ) -> StreamingQuery:
-    """Append every arriving photo record, with upload time and month, to a month-partitioned table."""
-    photos = stream_table(spark, source, "photo_meta", max_files)
-    return _file_sink(ph.with_upload_time(photos), table, checkpoint, trigger, ["upload_month"])
+    """Append every arriving photo record, with upload time and month, to a month-partitioned table.
+
+    A batch writes at most ``files_per_month`` files to each month, however many tasks
+    read it; raise the number when batches hold very many records of one month.
+    """
+    photos = ph.with_upload_time(stream_table(spark, source, "photo_meta", max_files))
+    spread = photos.repartition("upload_month", F.pmod(F.xxhash64("photo_id", "user_id"), F.lit(files_per_month)))
+    return _file_sink(spread, table, checkpoint, trigger, ["upload_month"])
 
 
 def license_report_stream(
@@ -56,16 +62,18 @@ def license_report_stream(
 ) -> StreamingQuery:
     """Keep the license report current: each qualifying distinct tuple is appended once.
 
-    Filters run first, then streaming de-duplication of the tuple (state kept in the
-    checkpoint), then a join with the static, pre-filtered license list.
+    Filters run first, that of the license list included, so the streaming
+    de-duplication (state kept in the checkpoint) only remembers tuples that are
+    reported. License rows are attached afterwards.
     """
     photos = stream_table(spark, source, "photo_meta", max_files)
+    wanted = broadcast_if_small(licenses.where(text_is_int(F.col("NonDerivative"), 1)))
     tuples = (
         photos.where(ph.is_geotagged() & ph.is_open_license())
         .select(*ph.TUPLE_COLUMNS)
+        .join(wanted.select(F.col("Name").alias("license")), "license", "left_semi")
         .dropDuplicates(ph.TUPLE_COLUMNS)
     )
-    wanted = F.broadcast(licenses.where(text_is_int(F.col("NonDerivative"), 1)))
     report = tuples.join(wanted, tuples["license"] == wanted["Name"], "inner").select(
         *[tuples[c] for c in ph.TUPLE_COLUMNS], *[wanted[c] for c in licenses.columns]
     )

@@ -56,9 +56,18 @@ def _snapshot(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
 
 
 def read_keyed(
-    spark: SparkSession, target: str, keys: list[str], order: list[str], values: list[str] | None = None
+    spark: SparkSession,
+    target: str,
+    keys: list[str],
+    order: list[str],
+    values: list[str] | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """The current rows of a keyed table: newest snapshot merged with later deltas."""
+    """The current rows of a keyed table: newest snapshot merged with later deltas.
+
+    A table that no row has reached yet is empty where ``schema`` gives its columns, and
+    an error otherwise.
+    """
     base, upto = _snapshot(spark, target)
     deltas = _read(spark, f"{target}/delta")
     parts = []
@@ -66,6 +75,8 @@ def read_keyed(
         parts.append(base)
     if deltas is not None:
         parts.append(deltas.where(F.col("batch_id") > upto).drop("batch_id"))
+    if not parts and schema:
+        return spark.createDataFrame([], schema)
     if not parts:
         raise FileNotFoundError(f"no keyed table at {target}")
     merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

@@ -194,3 +194,12 @@ def test_unseen_recommendations_skip_answered_movies(spark, sf001):
     for r in recs:
         by_user.setdefault(r["user_id"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, 21)) for v in by_user.values())
+
+
+def test_error_by_genre_counts_and_baseline(spark):
+    from tests.oracle import rows_of_spark, rows_of_sql
+
+    d = data_dir("sf0.01")
+    got = als_plans.als_error_by_genre(spark, d).persist()
+    assert rows_of_spark(got.drop("mse")) == rows_of_sql(d, als_plans.GENRE_BASELINE_ERROR_SQL)
+    assert got.where("mse IS NULL OR isnan(mse)").count() == 0

@@ -84,3 +84,10 @@ def test_tag_trends_read_saved_cells_and_shuffle_once(spark):
     assert len(re.findall(r"(?<!Broadcast)Exchange \(\d+\)", text)) == 1
     assert text.count("HashAggregate") >= 2
     assert "struct<date_uploaded:string,user_tags:string,longitude:float,latitude:float>" in text
+
+
+def test_country_tags_decode_and_locate_each_record_once(spark):
+    text = plan_text(tags.country_tag_report(spark, data_dir("sf0.01")))
+    tests = [line for line in text.splitlines() if "lambda" in line]
+    assert sum("user_tags" in line for line in tests) == 1
+    assert sum("__px" in line for line in tests) == 1

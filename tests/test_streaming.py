@@ -125,3 +125,10 @@ def test_answer_upsert_and_item_counts_survive_restart(spark, scratch_dir):
         jobs.await_all(jobs.item_count_stream(spark, rsrc, f"{scratch_dir}/ic", f"{scratch_dir}/ck-ic", max_files=1))
     got = read_keyed(spark, f"{scratch_dir}/ic", ["item_id"], ["n"]).select("item_id", "n")
     assert rows_of_spark(got) == rows_of_spark(rt.item_rating_counts(ratings))
+
+
+def test_keyed_table_without_rows_is_empty(spark, scratch_dir):
+    none = spark.createDataFrame([], "k INT, ts BIGINT")
+    upsert_keyed(none, f"{scratch_dir}/none", ["k"], ["ts"], 0)
+    got = read_keyed(spark, f"{scratch_dir}/none", ["k"], ["ts"], schema="k INT, ts BIGINT")
+    assert got.columns == ["k", "ts"] and got.count() == 0

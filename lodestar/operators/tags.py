@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import decode_tags
 from lodestar.operators.geo import assign_country
+from lodestar.session import checkpoint
 
 
 def with_decoded_tags(photos: DataFrame, column: str = "user_tags") -> DataFrame:
@@ -155,3 +156,57 @@ def first_country_tags(kept: DataFrame) -> DataFrame:
     first = kept.agg(F.min("country").alias("first_country"))
     strings = tag_strings(kept)
     return strings.join(F.broadcast(first), strings["country"] == first["first_country"], "left_semi")
+
+
+def signature_tags(kept: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` tags that set each country apart, by log-likelihood ratio over their uploaders.
+
+    ``kept`` has ``country, user_id, tags``. An uploader counts once for each tag and
+    country, so bulk uploads and repeated records change nothing. Tags no more common
+    in a country than elsewhere take no part.
+    """
+    uses = kept.select("country", "user_id", F.explode("tags").alias("tag")).where(F.col("tag") != "").distinct()
+    counts = uses.groupBy("country", "tag").agg(F.count(F.lit(1)).alias("a"))
+    # One row per country; all other sums follow from these and the counts per tag.
+    countries = counts.groupBy("country").agg(F.sum("a").alias("c"))
+    whole = countries.agg(F.sum("c").alias("total"))
+    table = counts.withColumn("ab", F.sum("a").over(Window.partitionBy("tag"))).join(
+        F.broadcast(countries.crossJoin(F.broadcast(whole))), "country"
+    )
+    a, b = F.col("a"), F.col("ab") - F.col("a")
+    expected = F.col("c") * F.col("ab") / F.col("total")
+    elsewhere = (F.col("total") - F.col("c")) * F.col("ab") / F.col("total")
+    score = 2 * (a * F.ln(a / expected) + F.when(b > 0, b * F.ln(b / elsewhere)).otherwise(0.0))
+    best = Window.partitionBy("country").orderBy(F.round("score", 6).desc(), F.col("tag"))
+    return (
+        table.where(a > expected)
+        .select("country", "tag", a.alias("uploaders"), score.alias("score"))
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("country", "rank", "tag", "uploaders", "score")
+    )
+
+
+def popular_places(located: DataFrame, k: int = 10, degrees: float = 0.25) -> DataFrame:
+    """The ``k`` places of each country that most uploaders photographed, with their most used tag.
+
+    ``located`` has ``country, user_id, photo_id, longitude, latitude, user_tags``. A
+    place is a country's part of a square of ``degrees``. Only records of the places
+    that are listed have their tags decoded.
+    """
+    cell = lambda c: (F.floor(F.col(c).cast("double") / degrees) * F.lit(degrees)).alias("cell_" + c[:3])
+    placed = located.select("country", "user_id", "photo_id", "user_tags", cell("longitude"), cell("latitude"))
+    place = ["country", "cell_lon", "cell_lat"]
+    counts = placed.groupBy(*place).agg(
+        F.count_distinct("user_id").alias("uploaders"), F.count_distinct("photo_id").alias("photos")
+    )
+    order = Window.partitionBy("country").orderBy(F.desc("uploaders"), F.desc("photos"), "cell_lon", "cell_lat")
+    top = checkpoint(counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    tagged = placed.join(F.broadcast(top.select(*place)), place, "left_semi").select(
+        *place, "user_id", F.explode(decode_tags(F.col("user_tags"))).alias("tag")
+    )
+    users = tagged.where(F.col("tag") != "").groupBy(*place, "tag").agg(F.count_distinct("user_id").alias("n"))
+    best = users.groupBy(*place).agg(F.min(F.struct((-F.col("n")).alias("n"), "tag"))["tag"].alias("top_tag"))
+    return top.join(best, place, "left").select(
+        "country", "rank", "cell_lon", "cell_lat", "uploaders", "photos", "top_tag"
+    )

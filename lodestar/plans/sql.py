@@ -82,6 +82,21 @@ kept AS (
 """
 )
 
+# photo_meta rows with a country, tagged or not (tags are NULL where they can't be decoded).
+LOCATED_RECORDS_SQL = (
+    "WITH "
+    + POINT_COUNTRY_SQL.strip()
+    + r""",
+located AS (
+  SELECT m.photo_id, m.user_id, pc.country, pc.x, pc.y, """
+    + TAGS_SQL
+    + r""" AS tags
+  FROM photo_meta m JOIN point_country pc
+    ON CAST(m.longitude AS DOUBLE) = pc.x AND CAST(m.latitude AS DOUBLE) = pc.y
+)
+"""
+)
+
 # Upload month of a photo_meta row: first day of the UTC month of date_uploaded read
 # as whole epoch seconds, NULL when date_uploaded is not an integer.
 UPLOAD_MONTH_SQL = r"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import photos as ph
 from lodestar.operators import tags as tg
+from lodestar.operators.geo import assign_country
 from lodestar.operators.sketches import approx_distinct, heavy_hitters
 from lodestar.plans.photos import border_cells
-from lodestar.plans.sql import KEPT_RECORDS_BY_MONTH_SQL, KEPT_RECORDS_SQL, TAGS_SQL
+from lodestar.plans.sql import KEPT_RECORDS_BY_MONTH_SQL, KEPT_RECORDS_SQL, LOCATED_RECORDS_SQL, TAGS_SQL
 from lodestar.session import job_dir
 from lodestar.sources.sinks import write_quarantine
 from lodestar.sources.tables import read_table
@@ -132,3 +133,43 @@ def approx_tag_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = tg.with_decoded_tags(read_table(spark, data_dir, "photo_meta").select("user_tags"))
     tags = decoded.where(~F.col("decode_failed")).select(F.explode("tags").alias("tag")).where(F.col("tag") != "")
     return heavy_hitters(tags, "tag", report_share=0.002, floor_share=0.001)
+
+
+def country_signature_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tags that set each country apart from the others, by how many uploaders use them."""
+    photos = read_table(spark, data_dir, "photo_meta")
+    kept, _ = tg.located_tagged(photos, cells=border_cells(spark, data_dir), keep=["user_id"])
+    return tg.signature_tags(kept)
+
+
+COUNTRY_SIGNATURE_TAGS_SQL = (
+    LOCATED_RECORDS_SQL
+    + """, u AS (SELECT DISTINCT country, user_id, tag FROM (SELECT country, user_id, unnest(tags) AS tag FROM located) WHERE tag <> ''),
+n AS (SELECT country, tag, count(*) AS a FROM u GROUP BY country, tag),
+s AS (SELECT *, sum(a) OVER (PARTITION BY tag) - a AS b, sum(a) OVER (PARTITION BY country) AS c, sum(a) OVER () AS total FROM n),
+e AS (SELECT *, c * (a + b) / total AS e, (total - c) * (a + b) / total AS f FROM s),
+r AS (SELECT country, tag, a, 2 * (a * ln(a / e) + CASE WHEN b > 0 THEN b * ln(b / f) ELSE 0 END) AS score FROM e WHERE a > e)
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY round(score, 6) DESC, tag) AS INTEGER) AS rank, tag, a AS uploaders, score
+FROM r QUALIFY rank <= 10"""
+)
+
+
+def popular_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten places in each country that most uploaders photographed, with their most used tag."""
+    photos = read_table(spark, data_dir, "photo_meta")
+    photos = photos.select("photo_id", "user_id", "user_tags", "longitude", "latitude")
+    return tg.popular_places(assign_country(photos, cells=border_cells(spark, data_dir), inside_only=True))
+
+
+POPULAR_PLACES_SQL = (
+    LOCATED_RECORDS_SQL
+    + """, p AS (SELECT *, floor(x / 0.25) * 0.25 AS cell_lon, floor(y / 0.25) * 0.25 AS cell_lat FROM located),
+n AS (SELECT country, cell_lon, cell_lat, count(DISTINCT user_id) AS uploaders, count(DISTINCT photo_id) AS photos FROM p GROUP BY ALL),
+t AS (SELECT country, cell_lon, cell_lat, tag, count(DISTINCT user_id) AS n
+      FROM (SELECT country, cell_lon, cell_lat, user_id, unnest(tags) AS tag FROM p) WHERE tag <> '' GROUP BY ALL),
+b AS (SELECT country, cell_lon, cell_lat, tag FROM t
+      QUALIFY row_number() OVER (PARTITION BY country, cell_lon, cell_lat ORDER BY n DESC, tag) = 1)
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY uploaders DESC, photos DESC, cell_lon, cell_lat) AS INTEGER) AS rank,
+       cell_lon, cell_lat, uploaders, photos, b.tag AS top_tag
+FROM n LEFT JOIN b USING (country, cell_lon, cell_lat) QUALIFY rank <= 10"""
+)

@@ -172,27 +172,48 @@ def connected_components(edges: DataFrame, nodes: tuple[str, str] = ("a", "b"))
         before = now
 
 
+def linked_rows(docs: DataFrame, text: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``fingerprint`` in place of the text, and ``(fingerprint, root)`` of every distinct fingerprint.
+
+    ``root`` is the smallest fingerprint of a group. Groups are built from fingerprints alone, so
+    rows that share an id, or have none, aren't joined by it.
+    """
+    prints = checkpoint(add_fingerprints(docs, text, shingle_words, keep_text=False))
+    nodes = checkpoint(prints.select("fingerprint").distinct())
+    merged = connected_components(links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits))
+    roots = nodes.join(merged, F.col("fingerprint") == F.col("node"), "left")
+    return prints, roots.select("fingerprint", F.coalesce("component", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
     """One row ``(doc_id, fingerprint, component_id)`` per row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links of at most ``max_bits`` differing
-    bits. Texts without words share fingerprint 0 and link like any other. Repeated rows stay
-    repeated; ids must not be NULL. An empty table gives an empty table.
+    bits, and NULL for a group without any id. Texts without words share fingerprint 0 and link
+    like any other. Repeated rows stay repeated. An empty table gives an empty table.
     """
     narrow = docs.select(F.col(quoted(doc_id)).cast("bigint").alias("doc_id"), F.col(quoted(text)).alias("text"))
-    prints = checkpoint(add_fingerprints(narrow, "text", shingle_words, keep_text=False))
-    nodes = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    merged = connected_components(links(nodes, max_bits))
-    roots = nodes.join(merged, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(roots, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    prints, roots = linked_rows(narrow, "text", shingle_words, max_bits)
+    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(roots, "fingerprint")
+    named = roots.join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """Keep the row with the smallest id of every group, with all its columns; one row for a repeated id."""
-    groups = near_duplicate_groups(docs, doc_id, text, shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(first, doc_id, "left_semi").dropDuplicates([doc_id]).select(*map(quoted, docs.columns))
+    """Keep exactly one row of every group, with all its columns: the one with the smallest id.
+
+    Rows without an id come last, and fingerprints decide between rows that share an id. Rows
+    are found again by a hash of id and text, so different texts under one id don't displace
+    each other.
+    """
+    row = F.xxhash64(F.col(quoted(doc_id)), F.col(quoted(text)))
+    narrow = docs.select(F.col(quoted(doc_id)).alias("doc_id"), row.alias("row"), F.col(quoted(text)).alias("text"))
+    prints, roots = linked_rows(narrow, "text", shingle_words, max_bits)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint", "row")
+    first = prints.join(roots, "fingerprint").groupBy("root").agg(F.min(order)["row"].alias("_row"))
+    kept = docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.select(*map(quoted, docs.columns))

@@ -46,6 +46,16 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_one_row_of_every_group_stays_whatever_its_id(spark):
+    one, two, three, four = (" ".join(words(i, 60)) for i in range(500, 504))
+    rows = [(5, one), (5, two), (9, two), (None, three), (None, three), (None, four), (7, four), (5, one)]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    kept = [tuple(r) for r in near_duplicates.drop_near_duplicates(table).collect()]
+    assert sorted(kept, key=str) == sorted([(5, one), (5, two), (None, three), (7, four)], key=str)
+    groups = near_duplicates.near_duplicate_groups(table).groupBy("fingerprint", "component_id").count().collect()
+    assert sorted((r.component_id or 0, r["count"]) for r in groups) == [(0, 2), (5, 2), (5, 2), (7, 2)]
+
+
 def test_tree_links_join_what_all_pairs_join():
     rng = random.Random(4)
     base = [rng.getrandbits(64) for _ in range(12)]

@@ -4,7 +4,7 @@ A noisy channel undoes leetspeak, spaced-out letters and stretched repetition: e
 token becomes a lattice of possible letters, and a Viterbi search picks the reading that a
 character trigram model of the whole corpus finds most likely. The restored words are then
 scored: words and word beginnings that mark toxic documents carry weights learned from labels,
-and a logistic curve over the weight that two of a document's words reach gives its probability.
+and a logistic curve over the two highest weights among a document's words gives its probability.
 """
 
 from __future__ import annotations
@@ -162,10 +162,10 @@ class ToxicityModel:
 
     characters: np.ndarray
     weights: dict[str, float] = field(default_factory=dict)
-    curve: tuple[float, float, float] = (-3.0, 0.0, 0.0)
+    curve: tuple[float, ...] = (-3.0, 0.0, 0.0, 0.0, 0.0)
 
-    def evidence(self, words: list[str]) -> float:
-        """Weight that at least two words reach, so that one chance hit doesn't mark a text."""
+    def evidence(self, words: list[str]) -> tuple[float, float]:
+        """The highest and the second-highest weight of the words; labels decide whether one strong word is enough."""
         first = second = 0.0
         weights, heads = self.weights, self.heads
         for w in words:
@@ -175,7 +175,7 @@ class ToxicityModel:
                     first, second = x, first
                 elif x > second:
                     second = x
-        return second
+        return first, second
 
     @property
     def heads(self) -> set[str]:
@@ -184,9 +184,13 @@ class ToxicityModel:
         return self._heads
 
     def probability(self, words: list[str]) -> float:
-        a, b, c = self.curve
-        x = self.evidence(words)
-        return float(1 / (1 + np.exp(-(a + b * x + c * x * x))))
+        constant, *factors = self.curve
+        return float(1 / (1 + np.exp(-(constant + np.dot(factors, curve_terms(*self.evidence(words)))))))
+
+
+def curve_terms(first: float, second: float) -> list[float]:
+    """What the curve weighs: both weights and their squares."""
+    return [first, first * first, second, second * second]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int = 50) -> np.ndarray:
@@ -249,12 +253,12 @@ def train(
 
     def start():
         restorer = Restorer(characters)
-        return lambda texts: [[model.evidence(restorer.words(t)) for t in texts]]
+        return lambda texts: list(zip(*(model.evidence(restorer.words(t)) for t in texts))) or [[], []]
 
-    held = add_columns(sample.where("fold = 2"), "text", "x DOUBLE", start, keep_text=False).select("y", "x").collect()
+    held = add_columns(sample.where("fold = 2"), "text", "first DOUBLE, second DOUBLE", start, keep_text=False).select("y", "first", "second").collect()
     y = np.array([r["y"] for r in held], float)
     if 0 < y.sum() < len(y):
-        model.curve = tuple(map(float, fit_logistic(np.array([[r["x"], r["x"] ** 2] for r in held]), y)))
+        model.curve = tuple(map(float, fit_logistic(np.array([curve_terms(r["first"], r["second"]) for r in held]), y)))
     return model
 
 

@@ -206,6 +206,16 @@ def test_toxicity_sees_through_disguise(spark):
     assert {r.doc_id: r.predicted for r in scored.collect()} == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 6: 1}
 
 
+def test_labels_decide_whether_one_insult_is_enough(spark):
+    """The texts are made up for the test."""
+    good = [(i, " ".join(words(i, 40, 90))) for i in range(300)]
+    bad = [(1000 + i, " ".join([*words(i, 20, 90), "idiot", *words(i + 1, 9, 90)])) for i in range(90)]
+    docs = spark.createDataFrame([*good, *bad], "doc_id BIGINT, text STRING")
+    new = spark.createDataFrame([(1, "You are an idiot."), (2, "You are a friend.")], "doc_id BIGINT, text STRING")
+    model = toxicity.train(docs, docs.selectExpr("doc_id", "if(doc_id < 1000, 0, 1) AS toxic"))
+    assert {r.doc_id: r.predicted for r in toxicity.add_toxicity(new, model).collect()} == {1: 1, 2: 0}
+
+
 def test_quality_separates_held_out_documents(spark):
     rows = [(i, " ".join(words(i, 60)) if i % 3 else " ".join(["SPAM!!"] * (20 + i % 7)), int(i % 3 > 0)) for i in range(600)]
     stats = quality.add_statistics(spark.createDataFrame([*rows, (900, None, None)], "doc_id BIGINT, text STRING, quality INT").drop("quality"))

@@ -88,6 +88,10 @@ class Best:
         rows = [np.concatenate(p) for p in zip(self.rows, (q[good], s[good], ids[c[good]]))]
         order = np.lexsort((rows[2], -rows[1], rows[0]))
         q, s, found = (r[order] for r in rows)
+        # A repeated row has the same score, so its copies lie side by side.
+        new = np.ones(len(q), bool)
+        new[1:] = (np.diff(q) != 0) | (np.diff(s) != 0) | (np.diff(found) != 0)
+        q, s, found = q[new], s[new], found[new]
         first = np.searchsorted(q, q)
         place = np.arange(len(q)) - first
         kept = place < self.k
@@ -103,11 +107,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
     is never its own neighbour, and ties go to the smaller id. NULL vectors and vectors with a
     NULL or non-finite component take no part on either side.
 
+    Repeated rows (same id and vector) count once: as queries they give one list of ``k`` rows,
+    and as neighbours they take one rank. An id that asks with several vectors gets a list for
+    each of them.
+
     Queries are read in blocks of ``QUERY_BLOCK``. Each block is broadcast, compared with all
     rows in one pass and let go before the next, so memory doesn't grow with their number.
     """
     rows = vectors.select(F.col(quoted(vec_id)).cast("bigint").alias("id"), F.col(quoted(vector)).alias("v")).where(usable(F.col("v")))
-    asked = queries.select(F.col(quoted(vec_id)).cast("bigint").alias("id"), F.col(quoted(vector)).alias("v")).where(usable(F.col("v")))
+    asked = queries.select(F.col(quoted(vec_id)).cast("bigint").alias("id"), F.col(quoted(vector)).alias("v")).where(usable(F.col("v"))).distinct()
     spark = vectors.sparkSession
     found = spark.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score BIGINT")
 
@@ -133,10 +141,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
                     part = batch.slice(i, CHUNK)
                     best.add(part.column(0).to_numpy(), scaled(part.column(1), scale, best.queries.shape[1]))
             q, s, c = best.rows
-            yield pa.RecordBatch.from_arrays([pa.array(best.ids[q]), pa.array(c), pa.array(s)], names=["query_id", "vec_id", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(q), pa.array(best.ids[q]), pa.array(c), pa.array(s)], names=["query", "query_id", "vec_id", "score"])
 
-        order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = rows.mapInArrow(compare, "query_id BIGINT, vec_id BIGINT, score BIGINT").withColumn("rank", F.row_number().over(order))
-        found = found.unionByName(checkpoint(ranked.where(F.col("rank") <= k)))
+        # Copies of a row that several tasks found share a rank, and one of them stays.
+        order = W.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        ranked = rows.mapInArrow(compare, "query BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT").withColumn("rank", F.dense_rank().over(order))
+        best_rows = ranked.where(F.col("rank") <= k).dropDuplicates(["query", "rank"])
+        found = found.unionByName(checkpoint(best_rows.select("query_id", "rank", "vec_id", "score")))
         shared.unpersist()
     return found

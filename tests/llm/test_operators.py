@@ -151,6 +151,20 @@ def test_vector_search_matches_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_repeated_vectors_count_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(60)]
+    once = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    many = spark.createDataFrame(rows + rows[:30] + rows[:1] * 3, once.schema).repartition(5)
+    want = sorted(map(tuple, vector_search.top_k(once, once.where("vec_id % 20 = 0")).collect()))
+    assert len(want) == 15
+    for size in (vector_search.QUERY_BLOCK, 1):
+        monkeypatch.setattr(vector_search, "QUERY_BLOCK", size)
+        assert sorted(map(tuple, vector_search.top_k(many, many.where("vec_id % 20 = 0")).collect())) == want
+    two = spark.createDataFrame([(0, rows[0][1]), (0, rows[1][1]), (0, rows[1][1])], once.schema)
+    assert sorted(r["rank"] for r in vector_search.top_k(once, two).collect()) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
+
+
 def test_range_coder_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, range_coder.BLOCK, range_coder.BLOCK + 1, 20_000):

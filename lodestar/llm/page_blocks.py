@@ -14,8 +14,12 @@ TAG = re.compile(
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME = re.compile(r"[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Their content is never page text.
+#: Their content is never page text. Without an end tag, code runs to the end of the page; of the
+#: others only the tag itself is left out.
 SILENT = frozenset("script style template title noscript iframe object svg math canvas audio video select textarea".split())
+CODE = frozenset({"script", "style"})
+#: May be closed by a slash in their own tag.
+SELF_CLOSING = frozenset({"svg", "math"})
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split()
 )
@@ -41,6 +45,19 @@ def names_of(tag: str, attributes: str) -> tuple[str, ...]:
     return tuple(found)
 
 
+def element_ends(page: str, tag: str) -> dict[int, int]:
+    """Where every element called ``tag`` ends, by its start; elements without an end tag of their own are left out."""
+    found: dict[int, int] = {}
+    opened: list[int] = []
+    for m in re.finditer(rf"<(/?){re.escape(tag)}(?![^\s/>])[^>]*>?", page, re.IGNORECASE):
+        if not m[1]:
+            if tag not in SELF_CLOSING or not m[0].endswith("/>"):
+                opened.append(m.start())
+        elif opened:
+            found[opened.pop()] = m.end()
+    return found
+
+
 def blocks(page: str) -> list[Block]:
     """Blocks of text between block-level tags, in page order.
 
@@ -52,6 +69,7 @@ def blocks(page: str) -> list[Block]:
     pieces: list[str] = []
     path: tuple[str, ...] = ()
     at = linked = links = 0
+    ends: dict[str, dict[int, int]] = {}
 
     def close_block() -> None:
         nonlocal linked
@@ -86,8 +104,13 @@ def blocks(page: str) -> list[Block]:
                 links -= sum(t == "a" for t, _ in open_tags[depth:])
                 del open_tags[depth:]
         elif tag in SILENT:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            if tag in CODE:
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(page, at)
+                at = end.end() if end else len(page)
+            else:
+                if tag not in ends:
+                    ends[tag] = element_ends(page, tag)
+                at = max(at, ends[tag].get(m.start(), at))
         elif tag not in VOID:
             ended = ENDS.get(tag, {"p"} if tag not in INLINE else ())
             for i in range(len(open_tags) - 1, max(-1, len(open_tags) - 8), -1):

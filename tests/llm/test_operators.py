@@ -262,6 +262,12 @@ def test_blocks_survive_broken_markup():
     assert [b.text for b in page_blocks.blocks("1 < 2 <a href='")] == ["1 < 2"]
 
 
+@pytest.mark.parametrize("tag", ['<svg class="logo" />', "<math/>", "<svg>", "<iframe src=x>", '<object data="x">', "<svg><svg>no</svg>no</svg>"])
+def test_text_after_an_element_without_end_tag_stays(tag):
+    found = page_blocks.blocks(f"<header>{tag}</header><article><p>The whole article.</p></article><svg><text>no</text></svg>")
+    assert [b.text for b in found] == ["The whole article."]
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id BIGINT, toxic INT, quality INT")

@@ -137,7 +137,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     Words end at ASCII white space and stay as they are. ``text`` becomes the kept words joined
     by one space; ``n_words`` and ``n_removed`` are appended. Repeats are judged on the input, not
     on what is left, and a document never repeats itself. NULL and empty texts have no words and
-    become empty. Ids must be unique and not NULL; rows that repeat an id are treated alike.
+    become empty. Ids must be unique; rows that repeat an id are treated alike. No id is smaller or
+    larger than a NULL one, so rows without an id keep all their words and cut none elsewhere.
 
     The number of groups follows the size of the texts. Texts travel once, compressed, to meet
     the repeats found in them.
@@ -145,7 +146,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     id_column, text_column = F.col(quoted(doc_id)), F.col(quoted(text))
     size = docs.agg(F.sum(F.octet_length(text_column).cast("bigint"))).first()[0] or 0
     groups = max(LEAST_GROUPS, -(-size // GROUP_BYTES))
-    suffixes = group_suffixes(docs.select(id_column.cast("bigint").alias("doc_id"), text_column.alias("text")), window, groups)
+    numbered = docs.where(id_column.isNotNull()).select(id_column.cast("bigint").alias("doc_id"), text_column.alias("text"))
+    suffixes = group_suffixes(numbered, window, groups)
     found = suffixes.groupBy("group").applyInArrow(repeats_of_group, "id BIGINT, starts BINARY")
     found = found.groupBy("id").agg(F.collect_list("starts").alias("_starts"))
 

@@ -26,7 +26,8 @@ from lodestar.llm.range_coder import decode, encode
 from lodestar.llm.texts import quoted, slices
 from lodestar.session import broadcast_if_small
 
-SEGMENT = "part INT, segment INT, doc_ids BINARY, lengths BINARY, sizes BINARY, checksums BINARY, blocks BINARY, n_ids BIGINT"
+#: Documents without an id come first; ``n_unnamed`` counts them, and their places in ``doc_ids`` hold 0.
+SEGMENT = "part INT, segment INT, n_unnamed BIGINT, doc_ids BINARY, lengths BINARY, sizes BINARY, checksums BINARY, blocks BINARY, n_ids BIGINT"
 #: Ids gathered into one segment (a longer document makes a longer segment), and words remembered.
 SEGMENT_IDS = 2_000_000
 CACHE_WORDS = 300_000
@@ -112,15 +113,15 @@ def segment(part: int, number: int, doc_ids: list[int | None], lengths: list[np.
     joined = np.concatenate(ids)
     blocks = encode(joined)
     return {
-        "part": part, "segment": number,
-        "doc_ids": np.array(doc_ids, np.int64).tobytes(), "lengths": np.concatenate(lengths).astype(np.int64).tobytes(),
+        "part": part, "segment": number, "n_unnamed": doc_ids.count(None),
+        "doc_ids": np.array([i or 0 for i in doc_ids], np.int64).tobytes(), "lengths": np.concatenate(lengths).astype(np.int64).tobytes(),
         "sizes": np.fromiter(map(len, blocks), np.uint32, len(blocks)).tobytes(),
         "checksums": np.fromiter(map(zlib.crc32, blocks), np.uint32, len(blocks)).tobytes(),
         "blocks": b"".join(blocks), "n_ids": len(joined),
     }
 
 
-def read_segment(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def read_segment(row: dict) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Document ids, lengths and all token ids of one row; damaged blocks raise an error."""
     sizes, sums = np.frombuffer(row["sizes"], np.uint32), np.frombuffer(row["checksums"], np.uint32)
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -128,14 +129,16 @@ def read_segment(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for i, (block, expected) in enumerate(zip(blocks, sums.tolist())):
         if zlib.crc32(block) != expected:
             raise ValueError(f"block {i} of segment {row['segment']} in part {row['part']} is damaged")
-    return np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["lengths"], np.int64), decode(blocks, row["n_ids"])
+    doc_ids = np.frombuffer(row["doc_ids"], np.int64)
+    return pa.array(doc_ids, mask=np.arange(len(doc_ids)) < row["n_unnamed"]), np.frombuffer(row["lengths"], np.int64), decode(blocks, row["n_ids"])
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int = 2, doc_id: str = "doc_id", text: str = "text") -> None:
     """Tokenize whole texts and write them to ``path`` in ascending order of their ids.
 
     ``tokenizer`` is a vocabulary file on the driver; Spark hands it to the executors. Every
-    document ends with the id ``end``; NULL and empty texts consist of it alone. Documents are
+    document ends with the id ``end``; NULL and empty texts consist of it alone. Documents without
+    an id come first. Documents are
     range-partitioned, so no task sees more than its share.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer)
@@ -183,7 +186,7 @@ def token_documents(spark: SparkSession, path: str) -> DataFrame:
                 sums = [zlib.crc32(wide[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths.tolist())]
                 same = lambda x: pa.array(np.full(len(doc_ids), x, np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [same(row["part"]), same(row["segment"]), pa.array(doc_ids), pa.array(ends - lengths), pa.array(lengths), pa.array(sums, pa.int64())],
+                    [same(row["part"]), same(row["segment"]), doc_ids, pa.array(ends - lengths), pa.array(lengths), pa.array(sums, pa.int64())],
                     names=["part", "segment", "doc_id", "within", "n_tokens", "ids_crc32"],
                 )
 

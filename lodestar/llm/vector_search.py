@@ -104,8 +104,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
     """The ``k`` rows of ``vectors`` with the highest inner product for every row of ``queries``.
 
     Components count as ``floor(scale * x)``. Returns ``(query_id, rank, vec_id, score)``; a row
-    is never its own neighbour, and ties go to the smaller id. NULL vectors and vectors with a
-    NULL or non-finite component take no part on either side.
+    is never its own neighbour, and ties go to the smaller id. Rows without an id, NULL vectors and
+    vectors with a NULL or non-finite component take no part on either side.
 
     Repeated rows (same id and vector) count once: as queries they give one list of ``k`` rows,
     and as neighbours they take one rank. An id that asks with several vectors gets a list for
@@ -114,8 +114,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
     Queries are read in blocks of ``QUERY_BLOCK``. Each block is broadcast, compared with all
     rows in one pass and let go before the next, so memory doesn't grow with their number.
     """
-    rows = vectors.select(F.col(quoted(vec_id)).cast("bigint").alias("id"), F.col(quoted(vector)).alias("v")).where(usable(F.col("v")))
-    asked = queries.select(F.col(quoted(vec_id)).cast("bigint").alias("id"), F.col(quoted(vector)).alias("v")).where(usable(F.col("v"))).distinct()
+    rows = vectors.select(F.col(quoted(vec_id)).cast("bigint").alias("id"), F.col(quoted(vector)).alias("v")).where(F.col("id").isNotNull() & usable(F.col("v")))
+    asked = queries.select(F.col(quoted(vec_id)).cast("bigint").alias("id"), F.col(quoted(vector)).alias("v")).where(F.col("id").isNotNull() & usable(F.col("v"))).distinct()
     spark = vectors.sparkSession
     found = spark.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score BIGINT")
 

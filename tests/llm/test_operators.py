@@ -137,6 +137,30 @@ def test_repeated_passages_match_brute_force(spark, docs):
     assert got[50].n_removed == got[50].n_words and got[60].n_removed == 25 and got[3].n_removed == 0
 
 
+def test_rows_without_an_id_keep_their_words(spark):
+    text = " ".join(words(700, 30))
+    table = spark.createDataFrame([(None, text), (None, text), (1, text), (2, text)], "doc_id BIGINT, text STRING")
+    got = repeated_passages.remove_repeated_passages(table).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 30, 0), (0, 30, 0), (1, 30, 0), (2, 30, 30)]
+
+
+def test_vectors_without_an_id_take_no_part(spark):
+    rows = [(None, [9.0, 9.0]), (1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    got = vector_search.top_k(table, table, k=1, scale=1).collect()
+    assert sorted((r.query_id, r.vec_id) for r in got) == [(1, 2), (2, 1), (3, 2)]
+
+
+def test_segments_hold_documents_without_an_id():
+    from lodestar.llm import token_files
+
+    ids = np.arange(6, dtype=np.uint16)
+    row = token_files.segment(0, 0, [None, None, 0, 7], [np.array([1, 2, 1, 2])], [ids])
+    doc_ids, lengths, back = token_files.read_segment(row)
+    assert doc_ids.to_pylist() == [None, None, 0, 7]
+    assert lengths.tolist() == [1, 2, 1, 2] and (back == ids).all()
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=20).tolist()) for i in range(150)]

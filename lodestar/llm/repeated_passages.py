@@ -1,11 +1,11 @@
-"""Remove passages that repeat an earlier document, with prefix-partitioned suffix trees.
-
-Every word position starts a suffix. A prefix of variable length (as many words as it takes to
-fill ``PREFIX_BYTES``, so frequent short words get longer prefixes) assigns suffixes to groups that
-fit in memory. A group's tree is built down to ``window`` words: suffixes that agree on so many
-words meet in one deep internal node, a repeat. Nodes are told apart by a 64-bit fingerprint of
-the words on their path, so texts aren't copied into the groups. All occurrences below a node but
-those of its smallest document are repeats; neighbouring ones join into maximal passages.
+"""Remove passages that repeat an earlier document, by fingerprints of word windows dealt out by prefix.
+
+Every word position starts a window of ``window`` words with a 64-bit fingerprint. A hash of the
+window's first words (as many as it takes to fill ``PREFIX_BYTES``) assigns it to a group, so equal
+windows meet in one task and texts aren't copied there. Each group is sorted by fingerprint: all
+occurrences of a window but those of its smallest document are repeats, and neighbouring ones join
+into maximal passages. A group holds every occurrence of its windows, so it grows with the number of
+documents that share a passage.
 """
 
 from __future__ import annotations

@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontamination, main_text, mixing, near_duplicates, quality, repeated_passages, sharding, token_files, toxicity, vector_search
+from lodestar.llm import (
+    decontamination, main_text, mixing, near_duplicates, periodic_runs as runs, quality, repeated_passages, sharding, spelling_variants as spelling,
+    token_files, toxicity, vector_search,
+)
 from lodestar.session import checkpoint, job_dir
 from lodestar.sources.tables import table_path
 
@@ -117,3 +120,23 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article text of every web page."""
     found = main_text.add_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every frequent word of ``docs``, and the more frequent word it is probably a misspelling of."""
+    return spelling.spelling_variants(docs, least_letters=6, least_count=5, ratio=5)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Looping passages of every document: their number, the one repeated most, and digests of all and of the text without them."""
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return runs.add_periodic_runs(docs, least_words=6, least_periods=4).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.start",
+        "strongest.length",
+        "strongest.period",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )

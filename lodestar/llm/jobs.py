@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm import (
-    decontamination, main_text, mixing, near_duplicates, periodic_runs as runs, quality, repeated_passages, sharding, spelling_variants as spelling,
+    decontamination, hyperminhash, main_text, mixing, near_duplicates, periodic_runs as runs, quality, repeated_passages, sharding, spelling_variants as spelling,
     token_files, toxicity, vector_search,
 )
 from lodestar.session import checkpoint, job_dir
@@ -31,6 +31,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one of each to keep."""
+    return hyperminhash.overlap_groups(read(spark, data_dir, "documents"), shingle_words=2, percent=80)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat benchmark items, and which items they come from."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -98,3 +99,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new Parquet table in the shared folder and read it back.
+
+    Like a checkpoint it cuts the lineage, and later readers load only the columns they use.
+    """
+    path = f"{work_dir(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.metrics import mean_squared_error
 from lodestar.session import work_dir
-from lodestar.operators.ratings import rated, split_ratings, user_means
+from lodestar.operators.ratings import rated, split_ratings, user_means, with_user_mean
 
 DEFAULT_RANK = 8
 DEFAULT_ITERATIONS = 20
@@ -31,6 +31,8 @@ DEFAULT_BLOCKS = 10
 # Catalog items broadcast at once, and users scored at once, when ranking.
 ITEM_BLOCK = 100_000
 USERS_AT_ONCE = 128
+# Items scored between two looks at which users are done.
+ITEMS_AT_ONCE = 1024
 # The tuning grid: ranks, iteration counts and regularization values, tried in this order.
 GRID_RANKS = [8, 12]
 GRID_ITERATIONS = [10, 20]
@@ -76,8 +78,8 @@ def centered_split(
     """
     s = split_ratings(rated(ratings), seed)
     means = user_means(s.where(F.col("side") == "train") if train_only_means else s)
-    c = s.join(means, "user_id", "inner").withColumn("centered", F.col("rating") - F.col("mean"))
-    return c.where(F.col("side") == "train"), c.where(F.col("side") == "test"), means
+    c = with_user_mean(s, means).withColumn("centered", F.col("rating") - F.col("mean"))
+    return c.where(F.col("side") == "train"), c.where(F.col("side") == "test"), means.select("user_id", "mean")
 
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
@@ -156,14 +158,60 @@ def settings_report(
     )
 
 
+def search_items(users: np.ndarray, seen: list | None, ids: np.ndarray, factors: np.ndarray, k: int, chunk: int = ITEMS_AT_ONCE):
+    """Top ``k`` items of some users by dot product, ties by item id: ``(user row, item id, score, pairs scored)``.
+
+    Items are visited from the longest factor to the shortest. A dot product is at most the product of the
+    two lengths, so a user is done once that bound falls below their ``k``-th score. ``seen`` lists the
+    item ids that each user must not get.
+    """
+    lengths = np.linalg.norm(factors, axis=1)
+    order = np.lexsort((ids, -lengths))
+    ids, factors, lengths = ids[order], factors[order], lengths[order]
+    reach = np.linalg.norm(users, axis=1) * (1 + 1e-9)
+    by_id = np.argsort(ids)
+    least = np.full(len(users), -np.inf)
+    user = item = np.zeros(0, np.int64)
+    score = np.zeros(0)
+    active, pairs = np.arange(len(users)), 0
+    for start in range(0, len(ids), chunk):
+        active = active[reach[active] * lengths[start] >= least[active]]
+        if not len(active):
+            break
+        s = users[active] @ factors[start : start + chunk].T
+        pairs += s.size
+        if seen is not None:
+            for row, u in enumerate(active.tolist()):
+                at = np.searchsorted(ids, seen[u], sorter=by_id)
+                at = by_id[at[at < len(ids)]]
+                at = at[(at >= start) & (at < start + s.shape[1])]
+                s[row, at[np.isin(ids[at], seen[u])] - start] = -np.inf
+        bar = least[active]
+        if s.shape[1] >= k:
+            bar = np.maximum(bar, np.partition(s, -k, axis=1)[:, -k])
+        row, column = np.nonzero((s >= (bar - 1e-9 * np.abs(bar))[:, None]) & np.isfinite(s))
+        # Scored again one by one: equal factors then give equal scores, wherever they lie in the product.
+        again = (users[active[row]] * factors[start + column]).sum(axis=1)
+        user, item, score = (np.concatenate(x) for x in ((user, active[row]), (item, start + column), (score, again)))
+        best = np.lexsort((ids[item], -score, user))
+        best = best[np.arange(len(best)) - np.searchsorted(user[best], user[best]) < k]
+        user, item, score = user[best], item[best], score[best]
+        found = np.bincount(user, minlength=len(users))
+        full = found == k
+        least[full] = score[np.cumsum(found)[full] - 1]
+    return user, ids[item], score, pairs
+
+
 def best_items(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Top ``k`` items per user by the dot product of their ``features``, ties by item id.
 
-    ``users`` and ``items`` have columns ``id`` and ``features``. Items are broadcast in blocks of
-    ``ITEM_BLOCK``, each compared with all users in one pass that keeps ``k`` rows per user.
+    ``users`` and ``items`` have columns ``id`` and ``features``; an optional ``seen`` column of ``users`` lists item
+    ids to leave out. Items are broadcast in blocks of ``ITEM_BLOCK``, each compared with all users in
+    one pass that keeps at most ``k`` rows per user (see :func:`search_items`).
     """
     spark = users.sparkSession
     found = None
+    columns = ["id", "features", *(["seen"] if "seen" in users.columns else [])]
 
     def blocks():
         held = []
@@ -184,17 +232,12 @@ def best_items(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
             for batch in batches if len(ids) else ():
                 for i in range(0, batch.num_rows, USERS_AT_ONCE):
                     part = batch.slice(i, USERS_AT_ONCE)
-                    s = np.array(part.column(1).to_pylist(), float) @ factors.T
-                    least = -np.partition(-s, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-                    user, item = np.nonzero(s >= least[:, None])
-                    order = np.lexsort((ids[item], -s[user, item], user))
-                    user, item = user[order], item[order]
-                    kept = np.arange(len(user)) - np.searchsorted(user, user) < k
-                    user, item = user[kept], item[kept]
-                    columns = [part.column(0).take(pa.array(user)), pa.array(ids[item]), pa.array(s[user, item])]
-                    yield pa.RecordBatch.from_arrays(columns, names=["user_id", "item_id", "score"])
-
-        top = users.select("id", "features").mapInArrow(score, "user_id INT, item_id INT, score DOUBLE")
+                    seen = [np.array(x or [], np.int32) for x in part.column(2).to_pylist()] if len(columns) > 2 else None
+                    user, item, s, _ = search_items(np.array(part.column(1).to_pylist(), float), seen, ids, factors, k)
+                    made = [part.column(0).take(pa.array(user)), pa.array(item), pa.array(s)]
+                    yield pa.RecordBatch.from_arrays(made, names=["user_id", "item_id", "score"])
+
+        top = users.select(*columns).mapInArrow(score, "user_id INT, item_id INT, score DOUBLE")
         found = top if found is None else found.unionByName(top)
     return found
 
@@ -210,23 +253,18 @@ def recommend(
     """Top ``k`` catalog items per user by predicted (centered) score, ties by item id.
 
     Only catalog items are scored. Already rated items are kept unless ``exclude_rated``;
-    then each user's own fitted (user, item) pairs are removed with an anti join from a list
-    longer by the largest number of fitted items of any requested user, so the result stays
-    the exact top ``k``. ``users=None`` recommends for every fitted user. Returns
+    then each user's own fitted items travel with the user and are left out while scoring, so
+    the result stays the exact top ``k`` of the rest. ``users=None`` recommends for every fitted user. Returns
     ``user_id, rank, item_id, score``.
     """
     items = model.itemFactors.join(catalog.select(F.col("item_id").alias("id")).distinct(), "id", "left_semi")
     wanted = model.userFactors
     if users is not None:
         wanted = wanted.join(users.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
-    more = 0
-    if exclude_rated:
-        rated_pairs = fitted_items.select("user_id", "item_id").distinct()
-        scope = rated_pairs.join(wanted.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-        more = scope.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    flat = best_items(wanted, items, k + int(more))
     if exclude_rated:
-        flat = flat.join(rated_pairs, ["user_id", "item_id"], "left_anti")
+        seen = fitted_items.groupBy(F.col("user_id").alias("id")).agg(F.collect_set(F.col("item_id").cast("int")).alias("seen"))
+        wanted = wanted.join(seen, "id", "left")
+    flat = best_items(wanted, items, k)
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (
         flat.withColumn("rank", F.row_number().over(w))

@@ -1,10 +1,9 @@
 """Rating operators: per-user statistics, centering, liked sets, cleaning, splits, top items.
 
 Per-user means are computed with a grouped aggregate (partial aggregation on the
-map side) and joined back on ``user_id``. Adaptive execution broadcasts the means
-when their measured size is small and otherwise splits a hot user's partition in
-the sort-merge join, so a user with a large share of all ratings never lands in one
-task the way a window over ``user_id`` would put it.
+map side) and joined back on ``user_id``. The means of the users with most ratings are
+broadcast (:func:`lodestar.operators.joins.join_per_key`), so a user with a large share of
+all ratings never lands in one task the way a window over ``user_id`` would put it.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import DEFAULT_SEED, md5_bucket, side_of
+from lodestar.operators.joins import join_per_key
 from lodestar.operators.metrics import mean_squared_error
 
 RATING_KEY = ["user_id", "item_id"]
@@ -34,13 +34,17 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
 
 
 def user_means(ratings: DataFrame, value: str = "rating") -> DataFrame:
-    return ratings.groupBy("user_id").agg(F.avg(value).alias("mean"))
+    """``(user_id, mean, n_rated)`` of every user."""
+    return ratings.groupBy("user_id").agg(F.avg(value).alias("mean"), F.count(F.lit(1)).alias("n_rated"))
 
 
 def with_user_mean(ratings: DataFrame, means: DataFrame | None = None, value: str = "rating") -> DataFrame:
-    """Attach each row's user mean (computed from ``ratings`` unless ``means`` is given)."""
-    m = user_means(ratings, value) if means is None else means.select("user_id", "mean")
-    return ratings.join(m, "user_id", "inner")
+    """Attach each row's user ``mean``.
+
+    It is computed from ``ratings`` unless ``means`` (as made by :func:`user_means`) is given.
+    """
+    m = user_means(ratings, value) if means is None else means
+    return join_per_key(ratings, m, "user_id", "n_rated").drop("n_rated")
 
 
 def center_ratings(ratings: DataFrame, means: DataFrame | None = None) -> DataFrame:
@@ -112,6 +116,5 @@ def lookup_titles(items: DataFrame, catalog: DataFrame) -> DataFrame:
 def user_mean_baseline(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Held-out MSE of predicting each test rating by its user's training mean."""
     s = split_ratings(rated(ratings), seed)
-    means = user_means(s.where(F.col("side") == "train"))
-    test = s.where(F.col("side") == "test").join(means, "user_id", "inner")
+    test = with_user_mean(s.where(F.col("side") == "test"), user_means(s.where(F.col("side") == "train")))
     return mean_squared_error(test, "rating", "mean")

@@ -145,7 +145,6 @@ def recommend_new_users_als(spark: SparkSession, data_dir: str, out_dir: str | N
 def recommend_unseen_new_users_als(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """As :func:`recommend_new_users_als`, but never recommends a movie the user answered.
 
-    The answered movies are removed with an anti join after asking the model for
-    enough extra items, so each list is still the exact top 20 of the rest.
+    The answered movies are left out while scoring, so each list is the exact top 20 of the rest.
     """
     return _new_user_recommendations(spark, data_dir, "recommend_unseen_new_users_als", out_dir, True)

@@ -11,7 +11,7 @@ from lodestar.operators import photos as ph
 from lodestar.operators.geo import DEFAULT_CELL_DEGREES, assign_country, saved_cells
 from lodestar.operators.sketches import approx_distinct
 from lodestar.plans.sql import POINT_COUNTRY_SQL
-from lodestar.session import fingerprint, job_dir, work_dir
+from lodestar.session import fingerprint, job_dir, save, work_dir
 from lodestar.sources.files import read_photo_tsv, write_photo_tsv, write_single_csv
 from lodestar.sources.schemas import PHOTO_SCHEMA
 from lodestar.sources.sinks import write_table
@@ -30,7 +30,7 @@ def license_report(spark: SparkSession, data_dir: str, csv_dir: str | None = Non
     with a header into a new folder (``csv_dir``, or a fresh folder under the job
     folder); an existing folder is never overwritten.
     """
-    report = ph.license_report(_photos(spark, data_dir), read_table(spark, data_dir, "photo_licenses"))
+    report = save(ph.license_report(_photos(spark, data_dir), read_table(spark, data_dir, "photo_licenses")), "license_report")
     target = csv_dir or f"{job_dir(spark, 'license_report', data_dir)}/csv-{uuid.uuid4().hex[:12]}"
     write_single_csv(report, target)
     return report
@@ -49,24 +49,24 @@ WHERE t.latitude IS NOT NULL AND t.latitude <> -1
 
 
 def license_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The license report written as Spark SQL over temporary views of the two tables.
+    """The license report written as Spark SQL over the two tables.
 
     Gives the same rows as :func:`license_report`; Catalyst plans both the same way
-    (filters pushed below the distinct, broadcast license list).
+    (filters pushed below the distinct, broadcast license list). The tables are handed over as named
+    arguments, so views of the session that have their names stay as they are.
     """
-    read_table(spark, data_dir, "photo_meta").createOrReplaceTempView("photo_meta")
-    read_table(spark, data_dir, "photo_licenses").createOrReplaceTempView("photo_licenses")
-    return spark.sql(LICENSE_REPORT_SPARK_SQL)
+    tables = {name: read_table(spark, data_dir, name) for name in ("photo_meta", "photo_licenses")}
+    return spark.sql(LICENSE_REPORT_SPARK_SQL, **tables)
 
 
-# Spark SQL form of the license report, run over temporary views of the tables.
+# Spark SQL form of the license report; names in braces are the tables given to it.
 LICENSE_REPORT_SPARK_SQL = r"""
 SELECT t.photo_id, t.longitude, t.latitude, t.license,
        l.Id, l.Name, l.Url, l.NonDerivative, l.NonCommercial, l.ShareAlike
-FROM (SELECT DISTINCT photo_id, longitude, latitude, license FROM photo_meta
+FROM (SELECT DISTINCT photo_id, longitude, latitude, license FROM {photo_meta}
       WHERE latitude IS NOT NULL AND latitude <> -1
         AND license IS NOT NULL AND NOT contains(license, 'Attribution-ShareAlike')) t
-JOIN photo_licenses l ON t.license = l.Name
+JOIN {photo_licenses} l ON t.license = l.Name
 WHERE trim(l.NonDerivative) RLIKE '^[+]?0*1$'
 """
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # Version of the job-folder layout. A job whose streaming state or saved outputs
 # change shape gets a new folder instead of resuming from incompatible progress.
-JOB_LAYOUT_VERSION = 2
+JOB_LAYOUT_VERSION = 3
 
 
 def work_dir(spark: SparkSession) -> str:

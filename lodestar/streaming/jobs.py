@@ -20,7 +20,7 @@ from lodestar.operators.answers import validate_answers
 from lodestar.operators.photos import text_is_int
 from lodestar.session import broadcast_if_small
 from lodestar.sources.tables import stream_table
-from lodestar.streaming.sinks import upsert_keyed
+from lodestar.streaming.sinks import new_rows, upsert_keyed
 
 
 def _trigger(writer, trigger: str | None):
@@ -62,9 +62,8 @@ def license_report_stream(
 ) -> StreamingQuery:
     """Keep the license report current: each qualifying distinct tuple is appended once.
 
-    Filters run first, that of the license list included, so the streaming
-    de-duplication (state kept in the checkpoint) only remembers tuples that are
-    reported. License rows are attached afterwards.
+    Filters run first, that of the license list included. What remains of a batch is
+    compared with the report stored so far, so the stream keeps no state of its own.
     """
     photos = stream_table(spark, source, "photo_meta", max_files)
     wanted = broadcast_if_small(licenses.where(text_is_int(F.col("NonDerivative"), 1)))
@@ -72,12 +71,15 @@ def license_report_stream(
         photos.where(ph.is_geotagged() & ph.is_open_license())
         .select(*ph.TUPLE_COLUMNS)
         .join(wanted.select(F.col("Name").alias("license")), "license", "left_semi")
-        .dropDuplicates(ph.TUPLE_COLUMNS)
-    )
-    report = tuples.join(wanted, tuples["license"] == wanted["Name"], "inner").select(
-        *[tuples[c] for c in ph.TUPLE_COLUMNS], *[wanted[c] for c in licenses.columns]
+        .select(*ph.TUPLE_COLUMNS)
     )
-    return _file_sink(report, table, checkpoint, trigger)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = new_rows(batch, table, ph.TUPLE_COLUMNS)
+        new.join(wanted, new["license"] == wanted["Name"]).write.mode("append").parquet(table)
+
+    writer = tuples.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(add)
+    return _trigger(writer, trigger).start()
 
 
 def item_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str, trigger=None, max_files=None):

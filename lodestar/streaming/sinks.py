@@ -22,10 +22,15 @@ owner.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lodestar.session import path_exists
 
 DEFAULT_COMPACT_EVERY = 16
 
@@ -119,3 +124,18 @@ def upsert_keyed(
     reduced.write.mode("append").partitionBy("batch_id").parquet(f"{target}/delta")
     if compact_every and (int(batch_id) + 1) % compact_every == 0:
         compact(batch.sparkSession, target, keys, order)
+
+
+def new_rows(batch: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """The rows of ``batch`` whose ``keys`` the Parquet table doesn't hold yet, one for each key.
+
+    NULLs count as equal. The stored table itself tells what is new, so a stream that appends these rows
+    needs no state of its own, and a batch replayed after a failure adds only what is still missing.
+    """
+    new = batch.dropDuplicates(keys)
+    if not path_exists(batch.sparkSession, table):
+        return new
+    fields = [f for f in batch.schema.fields if f.name in keys]
+    stored = batch.sparkSession.read.schema(StructType(fields)).parquet(table).select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return new.join(stored, same, "left_anti")

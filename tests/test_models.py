@@ -50,6 +50,24 @@ def test_recommend_matches_brute_force_and_skips_non_catalog(spark):
     assert not any(r["user_id"] == 999 for r in got)
 
 
+def test_item_search_equals_all_scores_and_skips_short_factors():
+    import numpy as np
+
+    rng = np.random.default_rng(6)
+    items = rng.standard_normal((3000, 6)) * rng.pareto(1.5, (3000, 1))
+    items[100:140] = items[5]  # equal factors: ties go to the smaller id
+    ids = rng.permutation(9000)[:3000].astype(np.int32)
+    users = np.vstack([rng.standard_normal((50, 6)), np.zeros((1, 6))])
+    for k, with_seen in ((20, False), (20, True), (4000, True)):
+        seen = [rng.choice(9500, 400) for _ in users] if with_seen else None
+        row, item, score, pairs = als.search_items(users, seen, ids, items, k, chunk=100)
+        for u in range(len(users)):
+            every = sorted((-float((users[u] * items[i]).sum()), int(ids[i])) for i in range(3000) if seen is None or ids[i] not in seen[u])
+            assert item[row == u].tolist() == [i for _, i in every[:k]]
+        if k == 20:
+            assert pairs < 0.3 * len(users) * len(ids)
+
+
 def test_planted_taste_ranks_first(spark):
     train, _ = _planted(spark)
     model = als.make_als(rank=8, iterations=10, reg=0.01, seed=18).fit(train)

@@ -2,6 +2,7 @@
 
 import datetime
 
+from tests.conftest import data_dir
 from lodestar.operators import photos as ph
 from lodestar.sources.schemas import LICENSE_SCHEMA, PHOTO_SCHEMA
 
@@ -83,3 +84,14 @@ def test_format_tags(spark):
     df = spark.createDataFrame([("XAB", ["a", "b c"])], "country STRING, tags ARRAY<STRING>")
     assert df.select(format_tags("country", "tags")).first()[0] == "XAB: a b c"
     assert df.select(format_tags("country", "tags", ",")).first()[0] == "XAB: a,b c"
+
+
+def test_sql_report_leaves_the_views_of_the_session_alone(spark):
+    from lodestar.plans import photos
+
+    spark.range(3).createOrReplaceTempView("photo_meta")
+    try:
+        assert photos.license_report_sql(spark, data_dir("sf0.001")).count() > 0
+        assert spark.table("photo_meta").columns == ["id"]
+    finally:
+        spark.catalog.dropTempView("photo_meta")

@@ -1,5 +1,6 @@
 """Rating and answer operators on small hand-built rows."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lodestar.operators import answers as an
@@ -19,6 +20,13 @@ def test_center_and_liked(spark):
     assert incl == [(1, 2), (1, 3), (2, 1), (2, 2)]
 
 
+def test_a_user_with_most_ratings_stays_spread_over_tasks(spark):
+    user = F.when(F.col("id") % 10 < 7, 1).otherwise(F.col("id")).cast("int").alias("user_id")
+    df = spark.range(80_000).select(user, F.col("id").cast("int").alias("item_id"), (F.col("id") % 9 / 2).alias("rating")).repartition(8)
+    sizes = [r["count"] for r in rt.center_ratings(df).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 80_000 and max(sizes) < 12_000
+
+
 def test_centered_sums_to_zero_per_user(spark):
     rows = [(u, i, float((u * 7 + i * 3) % 10) / 2 + 0.5, i) for u in range(30) for i in range(u % 9 + 1)]
     df = spark.createDataFrame(rows, SCHEMA)
@@ -96,8 +104,9 @@ def test_missing_catalog_movie_raises_on_request(spark):
 
     liked = spark.createDataFrame([(1, 5, 4.0), (1, 6, 4.0)], "user_id INT, item_id INT, rating DOUBLE")
     catalog = spark.createDataFrame([(5, "t", "A|B")], "item_id INT, title STRING, genres STRING")
-    rows, missing = nb.attach_genres(liked, catalog)
-    assert rows.count() == 2 and missing.first()[0] == 1
-    rows, _ = nb.attach_genres(liked, catalog, on_missing="raise")
+    missing = Observation("missing")
+    assert nb.attach_genres(liked, catalog, missing=missing).collect() == nb.attach_genres(liked, catalog).collect()
+    assert missing.get == {"missing_items": 1}
+    rows = nb.attach_genres(liked, catalog, on_missing="raise")
     with pytest.raises(Exception):
         rows.collect()

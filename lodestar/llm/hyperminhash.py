@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.near_duplicates import connected_components
-from lodestar.llm.texts import add_columns, quoted
+from lodestar.llm.texts import WordHashes, add_columns, mix, quoted, window_hashes
 from lodestar.operators.joins import join_per_key
 from lodestar.session import checkpoint, save
 
@@ -34,43 +34,24 @@ BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 BAND_REGISTERS = 6
 BANDS = BUCKETS // BAND_REGISTERS
-KNOWN_WORDS = 1_000_000
 _RANDOM = np.random.default_rng(11)
 #: Per bucket, the order in which it looks for a filled one to borrow from.
 LENDERS = np.argsort(_RANDOM.random((BUCKETS, BUCKETS)), axis=1)
 BAND_FACTORS = _RANDOM.integers(0, 1 << 63, (BANDS, BAND_REGISTERS), np.uint64) * np.uint64(2) + np.uint64(1)
-WORD_FACTORS = _RANDOM.integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all 64 output bits."""
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return x ^ (x >> np.uint64(31))
-
-
-class Shingles(dict):
-    """Distinct shingle hashes of texts; remembers the hashes of words."""
+class Shingles:
+    """Distinct shingle hashes of texts."""
 
     def __init__(self, words: int):
-        self.words = words
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = h = xxhash.xxh64_intdigest(word)
-        return h
+        self.words, self.hashes = words, WordHashes()
 
     def of(self, text: bytes | None) -> np.ndarray:
         """Sorted hashes; a text with fewer words than a shingle is one shingle, one without words has none."""
         words = (text or b"").lower().split()
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         size = min(self.words, len(words))
         n = len(words) - size + 1 if words else 0
-        total = np.full(n, size, np.uint64)
-        for i in range(size):
-            total = mix(total + hashes[i : i + n] * WORD_FACTORS[i % len(WORD_FACTORS)])
-        return np.unique(total)
+        return np.unique(window_hashes(self.hashes.of(words), slice(0, n), size))
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:

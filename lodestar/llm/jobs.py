@@ -7,6 +7,7 @@ what its operator made, so that runs can be compared without moving texts.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,15 +60,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard of every document, with shards of near-equal bytes."""
+    """Shard of every document, with shards of near-equal bytes.
+
+    The id alone decides, so equal texts aren't kept together.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return sharded(docs, f"{job_dir(spark, 'shard_map', data_dir)}").drop("text")
 
 
 def sharded(docs: DataFrame, map_path: str) -> DataFrame:
-    """``docs`` with sizes, checksums and places; the slot map is stored as version 1 of ``map_path``."""
+    """``docs`` with sizes, checksums and places; the slot map is stored as the next version of ``map_path``."""
     slotted = sharding.add_slots(docs)
-    slot_map = sharding.save_map(sharding.assign_slots(sharding.slot_sizes(slotted), SHARDS), map_path, version=1)
+    slot_map = sharding.save_map(sharding.assign_slots(sharding.slot_sizes(slotted), SHARDS), map_path)
     checked = slotted.withColumn("text_crc32", F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
     lawful = checked.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
     return sharding.place_records(lawful, slot_map)
@@ -116,7 +120,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     The vocabulary file lies in ``tokenizer_dir`` (default: the folder in ``TOKENIZER_DIR``).
     """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    path = job_dir(spark, "token_files", data_dir)
+    path = f"{job_dir(spark, 'token_files', data_dir)}/{uuid.uuid4().hex}"
     token_files.write_token_files(read(spark, data_dir, "documents"), file, path)
     return token_files.token_documents(spark, path)
 

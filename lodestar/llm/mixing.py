@@ -117,7 +117,7 @@ def with_copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     """Join the plan to rows with ``source`` and ``key`` and state how often each is taken."""
     plan = broadcast_if_small(plan.withColumnRenamed("source", "plan_source"))
     joined = keyed.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
-    copies = F.col("copies") + (F.col("key") < F.col("bound")).cast("int")
+    copies = F.least(F.col("copies") + (F.col("key") < F.col("bound")).cast("int"), F.lit(MAX_COPIES))
     return joined.withColumn("copies", copies).drop("plan_source", "bound")
 
 

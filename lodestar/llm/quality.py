@@ -94,7 +94,9 @@ def isotonic(scores: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[np.ndarr
             last = pools.pop()
             pools[-1] = [p + q for p, q in zip(pools[-1], last)]
     p = np.array(pools)
-    return p[:, 0] / p[:, 2], (p[:, 1] + 0.5 * p[:, 1:2].sum() / max(p[:, 2].sum(), 1)) / (p[:, 2] + 0.5)
+    share, rows = p[:, 1].sum() / p[:, 2].sum(), p[:, 2].sum()
+    # One more row of average quality everywhere: certainty stays below 0 and 1, and the order is kept.
+    return p[:, 0] / p[:, 2], (p[:, 1] / p[:, 2] * rows + share) / (rows + 1)
 
 
 def train(stats: DataFrame, labels: DataFrame, doc_id: str = "doc_id", label: str = "quality", width: int = 256, ridge: float = 1e-3, seed: int = 11) -> QualityModel:

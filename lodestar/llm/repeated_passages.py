@@ -1,7 +1,7 @@
 """Remove passages that repeat an earlier document, by fingerprints of word windows dealt out by prefix.
 
-Every word position starts a window of ``window`` words with a 64-bit fingerprint. A hash of the
-window's first words (as many as it takes to fill ``PREFIX_BYTES``) assigns it to a group, so equal
+Every word position starts a window of ``window`` words with a 64-bit fingerprint, made from strong hashes
+of its words. The fingerprint of the window's first ``PREFIX_WORDS`` words assigns it to a group, so equal
 windows meet in one task and texts aren't copied there. Each group is sorted by fingerprint: all
 occurrences of a window but those of its smallest document are repeats, and neighbouring ones join
 into maximal passages. A group holds every occurrence of its windows, so it grows with the number of
@@ -18,24 +18,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.texts import add_columns, quoted, slices
+from lodestar.llm.texts import WordHashes, add_columns, quoted, slices, window_hashes
 
-PREFIX_BYTES = 16
+PREFIX_WORDS = 3
 #: Text per group of suffixes, and words that a task gathers before it sends them on.
 GROUP_BYTES = 48_000_000
 LEAST_GROUPS = 64
-SEND_WORDS = 2_000_000
+SEND_WORDS = 1_000_000
 SLICE_BYTES = 2_000_000
-BASE = 0x9E3779B97F4A7C15
-_RANDOM = np.random.default_rng(20)
-BYTE_VALUES = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
-
-
-def powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2^64 for i below n."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -52,29 +42,18 @@ class Suffixes:
     """Fingerprints of the first ``window`` words, and of the prefixes, of all suffixes of some texts."""
 
     def __init__(self, window: int):
-        self.window = window
-        self.up = self.down = np.zeros(0, np.uint64)
+        self.window, self.hashes = window, WordHashes()
 
     def of(self, texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
         """Arrays (prefix fingerprint, window fingerprint, text number, word number)."""
-        lines = [b" ".join((t or b"").split()) for t in texts]
-        whole = b" ".join(lines) + b" "
-        data = np.frombuffer(whole, np.uint8)
-        if len(data) > len(self.up):
-            self.up, self.down = powers(BASE, len(data) + 1), powers(pow(BASE, -1, 1 << 64), len(data) + 1)
-        n = np.array([x.count(b" ") + 1 if x else 0 for x in lines], np.int64)
-        summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * self.up[: len(data)], dtype=np.uint64)])
-        ends = np.flatnonzero(data == 32)
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        filled = ends > starts  # a text without words leaves an empty one behind
-        starts, ends = starts[filled], ends[filled]
+        split = [(t or b"").split() for t in texts]
+        n = np.fromiter(map(len, split), np.int64, len(split))
+        hashes = self.hashes.of([w for words in split for w in words])
         text = np.repeat(np.arange(len(texts)), n)
-        word = np.arange(len(starts)) - np.repeat(np.cumsum(n) - n, n)
+        word = np.arange(len(hashes)) - np.repeat(np.cumsum(n) - n, n)
         at = np.flatnonzero(word + self.window <= np.repeat(n, n))
-        begin, last = starts[at], ends[at + self.window - 1]
-        cut = ends[np.minimum(np.searchsorted(ends, begin + PREFIX_BYTES), at + self.window - 1)]
-        print_of = lambda stop: (summed[stop] - summed[begin]) * self.down[begin]
-        return print_of(cut), print_of(last), text[at], word[at]
+        prefix = window_hashes(hashes, at, min(PREFIX_WORDS, self.window))
+        return prefix, window_hashes(hashes, at, self.window), text[at], word[at]
 
 
 def group_suffixes(docs: DataFrame, window: int, groups: int) -> DataFrame:
@@ -82,7 +61,7 @@ def group_suffixes(docs: DataFrame, window: int, groups: int) -> DataFrame:
 
     def send(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         prefix, node, doc, word = (np.concatenate(x) for x in zip(*held))
-        group = ((prefix * np.uint64(BASE)) >> np.uint64(33)) % np.uint64(groups)
+        group = prefix % np.uint64(groups)
         order = np.argsort(group, kind="stable")
         group, node, doc, word = group[order], node[order], doc[order], word[order]
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]

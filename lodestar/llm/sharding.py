@@ -12,6 +12,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from lodestar.llm.texts import quoted, without
+from lodestar.session import path_exists
 
 SLOTS = 4096
 
@@ -65,10 +66,18 @@ def assign_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None
     return one.select(F.inline(F.concat("fixed", moved))).select("virtual_slot", "shard", "bytes", "n")
 
 
-def save_map(slot_map: DataFrame, path: str, version: int) -> DataFrame:
-    """Store one version of the map below ``path`` and return it as stored."""
-    at = f"{path}/version={version}"
-    slot_map.coalesce(1).write.mode("overwrite").parquet(at)
+def latest_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest map below ``path``, 0 without any."""
+    return spark.read.parquet(path).agg(F.max("version")).first()[0] or 0 if path_exists(spark, path) else 0
+
+
+def save_map(slot_map: DataFrame, path: str, version: int | None = None) -> DataFrame:
+    """Store the map below ``path`` as a new version (default: the next one) and return it as stored.
+
+    Earlier versions stay, so results that were placed by them can still be read.
+    """
+    at = f"{path}/version={version or latest_version(slot_map.sparkSession, path) + 1}"
+    slot_map.coalesce(1).write.parquet(at)
     return slot_map.sparkSession.read.schema(slot_map.schema).parquet(at)
 
 

@@ -4,13 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 8_000_000
+KNOWN_WORDS = 200_000
+_RANDOM = np.random.default_rng(11)
+#: Odd factors that tell the places of a word in a window apart.
+PLACE_FACTORS = _RANDOM.integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit numbers over all bits of the result."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+class WordHashes(dict):
+    """64-bit hashes of words and of windows of words; remembers the words it has seen."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = h = xxhash.xxh64_intdigest(word)
+        return h
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def window_hashes(hashes: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each start on; a slice of starts stands for that many in a row."""
+    first = hashes[starts]
+    total = np.full(len(first), size, np.uint64)
+    for i in range(size):
+        at = slice(starts.start + i, starts.stop + i) if isinstance(starts, slice) else starts + i
+        total += hashes[at] * PLACE_FACTORS[i % len(PLACE_FACTORS)]
+        if i % len(PLACE_FACTORS) == len(PLACE_FACTORS) - 1:
+            total = mix(total)
+    return mix(total)
 
 
 def quoted(name: str) -> str:

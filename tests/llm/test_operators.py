@@ -308,3 +308,35 @@ def test_empty_table(spark, docs):
         quality.add_quality(stats, quality.train(stats, labels)),
     ):
         assert made.count() == 0
+
+
+def test_calibrated_shares_never_fall():
+    rng = np.random.default_rng(2)
+    for _ in range(50):
+        n = rng.integers(1, 30, 12)
+        levels = quality.isotonic(np.arange(12.0), rng.integers(0, n + 1), n)[1]
+        assert (np.diff(levels) >= 0).all() and 0 < levels[0] and levels[-1] < 1
+    assert quality.isotonic(np.arange(3.0), np.array([0, 0, 1]), np.array([1, 100, 100]))[1].argmax() == 1
+
+
+def test_no_row_is_taken_more_often_than_the_limit(spark):
+    docs = spark.createDataFrame([(i, "" if i % 2 else "a b c", "ab"[i % 3 > 0]) for i in range(60)] + [(90, "x " * 900, "z")], "doc_id BIGINT, text STRING, source STRING")
+    _, plan = mixing.mix_sources(docs)
+    taken = mixing.take_copies(docs, plan).groupBy("doc_id").count().collect()
+    assert max(r["count"] for r in taken) == mixing.MAX_COPIES
+
+
+def test_long_words_that_differ_are_no_repeat(spark):
+    signs = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[b ^ s] for b in signs) for s in (0, 1))
+    around = [f"w{i}" for i in range(12)]
+    docs = spark.createDataFrame([(1, " ".join([*around, one])), (2, " ".join([*around, other]))], "doc_id BIGINT, text STRING")
+    assert [r.n_removed for r in repeated_passages.remove_repeated_passages(docs).collect()] == [0, 0]
+
+
+def test_slot_maps_get_new_versions(spark, scratch_dir):
+    slot_map = spark.createDataFrame([(0, 1, 5, 2)], "virtual_slot INT, shard INT, bytes BIGINT, n BIGINT")
+    first = sharding.save_map(slot_map, f"{scratch_dir}/map")
+    sharding.save_map(slot_map.withColumn("shard", slot_map.shard + 1), f"{scratch_dir}/map")
+    assert sharding.latest_version(spark, f"{scratch_dir}/map") == 2
+    assert first.collect() == slot_map.collect() == sharding.load_map(spark, f"{scratch_dir}/map", 1).collect()

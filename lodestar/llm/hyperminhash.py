@@ -173,9 +173,9 @@ def linked_sets(sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     links = checkpoint(links.unionByName(confirm(apart.select(F.col("node").alias("a"), F.col("center").alias("b")), near, shingle_words, percent)))
     groups = connected_components(links)
 
-    members = checkpoint(placed(shared.select("band", "node"), groups, "node", "own"))
+    members = placed(shared.select("band", "node"), groups, "node", "own")
     sizes = members.groupBy("band", "own").count()
-    mixed = sizes.groupBy("band").agg(F.max(F.struct("count", "own"))["own"].alias("main"), F.count("own").alias("groups")).where("groups > 1")
+    mixed = checkpoint(sizes.groupBy("band").agg(F.max(F.struct("count", "own"))["own"].alias("main"), F.count("own").alias("groups")).where("groups > 1"))
     open_bands = checkpoint(members.join(mixed.select("band", "main"), "band"))
     few = open_bands.where("own <> main").select("band", F.col("node").alias("a"), F.col("own").alias("a_own"))
     pairs = few.join(open_bands, "band").where("own <> a_own and (own = main or a < node)").select("a", F.col("node").alias("b")).distinct()

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.texts import add_columns, quoted
-from lodestar.operators.joins import join_per_key
 from lodestar.session import checkpoint
 
 HASH_SEED = 42
@@ -154,19 +153,20 @@ def connected_components(edges: DataFrame, nodes: tuple[str, str] = ("a", "b"))
     """Smallest reachable node of every linked node, as ``(node, component)``.
 
     Alternates two steps until nothing changes: every node hands its larger neighbours to the
-    smallest one it knows, then its smaller ones. Each round is checkpointed; the number of
-    rounds grows with the logarithm of the longest chain, and no group is gathered anywhere.
+    smallest one it knows, then its smaller ones. The number of rounds grows with the logarithm of the
+    longest chain, and no group is gathered anywhere. Both sides of a join are saved first, so that
+    Spark can split a node with very many neighbours over several tasks.
     """
     a, b = (F.col(quoted(x)) for x in nodes)
     edges = checkpoint(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("v").alias("n"))
-        edges = join_per_key(both.where("v > u"), least, "u", "n").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("v").alias("n"))
-        moved = join_per_key(edges, least, "u", "n").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = checkpoint(moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        least = checkpoint(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+        edges = checkpoint(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = checkpoint(edges.groupBy("u").agg(F.min("v").alias("m")))
+        moved = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = checkpoint(moved.unionByName(least.withColumnRenamed("m", "v")).distinct())
         now = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -75,7 +75,6 @@ def band_hashes(values: np.ndarray) -> np.ndarray:
     return mix((banded * BAND_FACTORS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
-@lru_cache(100_000)
 def chance_of_equal(a: int, b: int) -> float:
     """Probability that registers of two unrelated sets with ``a`` and ``b`` shingles agree."""
     edges = 2.0 ** -np.arange(0, 65 - BUCKET_BITS)
@@ -86,9 +85,8 @@ def chance_of_equal(a: int, b: int) -> float:
     return float((zeros(a) * zeros(b)).sum()) / (1 << MANTISSA_BITS)
 
 
-def estimate(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> float:
+def estimate(a: np.ndarray, b: np.ndarray, chance: float) -> float:
     """Jaccard similarity from the share of equal registers, without the chance collisions."""
-    chance = chance_of_equal(size_a, size_b)
     return (float((a == b).mean()) - chance) / (1 - chance)
 
 
@@ -103,13 +101,14 @@ def confirm(pairs: DataFrame, sets: DataFrame, shingle_words: int, percent: int)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, unpack = Shingles(shingle_words), zstandard.ZstdDecompressor().decompress
+        chance = lru_cache(100_000)(chance_of_equal)
         last, last_set = None, None
         for batch in batches:
             found = []
             for b, a, size_a, regs_a, text_a, size_b, regs_b, text_b in zip(*(c.to_pylist() for c in batch.columns)):
                 if percent * max(size_a, size_b) > 100 * min(size_a, size_b):
                     continue
-                if estimate(np.frombuffer(regs_a, np.uint16), np.frombuffer(regs_b, np.uint16), size_a, size_b) < least:
+                if estimate(np.frombuffer(regs_a, np.uint16), np.frombuffer(regs_b, np.uint16), chance(size_a, size_b)) < least:
                     continue
                 if last != (b, text_b):
                     last, last_set = (b, text_b), shingles.of(unpack(text_b))

@@ -46,9 +46,9 @@ def test_groups_equal_those_of_all_pairs(spark):
 @pytest.mark.parametrize("size,common", [(5, 4), (40, 36), (3000, 2500), (3000, 0)])
 def test_estimates_follow_the_similarity(size, common):
     rng = np.random.default_rng(size)
-    off = []
+    off, chance = [], hyperminhash.chance_of_equal(size, size)
     for _ in range(60):
         hashes = rng.integers(0, 1 << 64, 2 * size - common, np.uint64)
         a, b = np.sort(hashes[:size]), np.sort(hashes[size - common :])
-        off.append(hyperminhash.estimate(hyperminhash.registers(a), hyperminhash.registers(b), size, size) - common / (2 * size - common))
+        off.append(hyperminhash.estimate(hyperminhash.registers(a), hyperminhash.registers(b), chance) - common / (2 * size - common))
     assert abs(np.mean(off)) < 0.02 and np.abs(off).max() < 0.2

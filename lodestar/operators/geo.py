@@ -1,17 +1,23 @@
 """Point-in-polygon country assignment as a grid-indexed join.
 
-Country borders are a small dimension table of polygons (outer ring plus holes).
-Each polygon's bounding box is cut into grid cells; a point looks up its one cell
-with an equi-join (broadcast when the cell table is small), so no point is ever
-tested against polygons far away and no shuffle of the points is needed. Cells that
-no polygon edge comes near are classified once as wholly inside (or dropped as
-wholly outside), so points there cost no geometry at all; only points in cells an
-edge may cross run the exact test, inside the JVM with higher-order functions:
+Country borders are a small dimension table of polygons (outer ring plus holes), which
+is cut into grid cells. A point looks up its one cell with an equi-join (broadcast when
+the cell table is small), so points aren't shuffled. A cell holds only the border pieces
+that touch it, so the cost of a point doesn't depend on the size of the polygons around
+it; cells without a piece lie wholly inside or outside and need no geometry at all. The
+test runs inside the JVM with higher-order functions:
 
 * a point on any edge of the outer ring is inside;
 * otherwise it is inside when a ray to +x crosses the outer ring an odd number of times;
 * a point strictly inside a hole ring (odd crossings, not on the hole's edge) is outside;
 * when several countries contain the point, the smallest code (code-point order) wins.
+
+The ray leaves the cell, but the ring beyond needn't be stored. It consists of chains that
+start and end at a vertex to the right of the cell, and a chain crosses the ray an odd number
+of times exactly when one of those two vertices lies above the ray and the other doesn't. The edge that
+leads to such a vertex passes the cell's column: as a piece of this cell, which keeps the
+vertex's latitude; or further up, which counts for every point of the cell and is summed
+once; or further down, which never counts.
 """
 
 from __future__ import annotations
@@ -19,133 +25,114 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.photos import LATITUDE_SENTINEL
 from lodestar.session import is_committed, path_exists
 
 DEFAULT_CELL_DEGREES = 1.0
-# The cell table is broadcast only while its polygons hold at most this many vertices
-# in total (each cell carries the rings of the polygons that overlap it).
-MAX_BROADCAST_VERTICES = 4_000_000
+# The cell table is broadcast only while it holds at most this many border pieces.
+MAX_BROADCAST_PIECES = 4_000_000
 
 
-def _edges(ring: str) -> str:
+def _crossings(ring: str, x: str, y: str) -> str:
+    """How often a ray from (x, y) to +x crosses a ring, up to an even number."""
     return (
-        f"zip_with(slice({ring}, 1, greatest(size({ring}) - 1, 0)), "
-        f"slice({ring}, 2, greatest(size({ring}) - 1, 0)), "
-        "(a, b) -> named_struct('x1', a.lon, 'y1', a.lat, 'x2', b.lon, 'y2', b.lat))"
+        f"({ring}.above + size(filter({ring}.pieces, e -> ((e.y1 > {y}) <> (e.y2 > {y})) AND "
+        f"({x} < e.x1 + try_divide((e.x2 - e.x1) * ({y} - e.y1), (e.y2 - e.y1))))) + "
+        f"size(filter({ring}.pieces, e -> e.right_y > {y})))"
     )
 
 
-def _crossings(ring: str, x: str, y: str, v: str) -> str:
+def _on_edge(ring: str, x: str, y: str) -> str:
     return (
-        f"size(filter({_edges(ring)}, {v} -> (({v}.y1 > {y}) <> ({v}.y2 > {y})) AND "
-        f"({x} < {v}.x1 + try_divide(({v}.x2 - {v}.x1) * ({y} - {v}.y1), ({v}.y2 - {v}.y1)))))"
+        f"exists({ring}.pieces, e -> "
+        f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)) = 0 AND "
+        f"{x} BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) AND "
+        f"{y} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))"
     )
 
 
-def _on_edge(ring: str, x: str, y: str, v: str) -> str:
+def contains_expr(candidate: str, x: str, y: str) -> str:
+    """SQL predicate: the polygon of a cell's ``candidate`` contains point (x, y) of that cell."""
+    outer = f"{candidate}.border"
     return (
-        f"exists({_edges(ring)}, {v} -> "
-        f"(({v}.x2 - {v}.x1) * ({y} - {v}.y1) - ({v}.y2 - {v}.y1) * ({x} - {v}.x1)) = 0 AND "
-        f"{x} BETWEEN least({v}.x1, {v}.x2) AND greatest({v}.x1, {v}.x2) AND "
-        f"{y} BETWEEN least({v}.y1, {v}.y2) AND greatest({v}.y1, {v}.y2))"
+        f"(({_on_edge(outer, x, y)} OR {_crossings(outer, x, y)} % 2 = 1) AND "
+        f"NOT exists({candidate}.holes, h -> {_crossings('h', x, y)} % 2 = 1 AND NOT {_on_edge('h', x, y)}))"
     )
 
 
-def contains_expr(shape: str, x: str, y: str) -> str:
-    """SQL predicate: polygon struct ``shape`` (bbox + rings) contains point (x, y)."""
-    outer = f"{shape}.rings[0]"
-    holes = f"slice({shape}.rings, 2, greatest(size({shape}.rings) - 1, 0))"
-    return (
-        f"({x} BETWEEN {shape}.min_lon AND {shape}.max_lon AND "
-        f"{y} BETWEEN {shape}.min_lat AND {shape}.max_lat AND "
-        f"({_on_edge(outer, x, y, 'e')} OR {_crossings(outer, x, y, 'f')} % 2 = 1) AND "
-        f"NOT exists({holes}, h -> {_crossings('h', x, y, 'g')} % 2 = 1 AND NOT {_on_edge('h', x, y, 'k')}))"
+def border_edges(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """One row per edge of every ring, with the grid columns and rows of its ends."""
+    c = F.lit(float(cell_degrees))
+    rings = shapes.where(F.col("country").isNotNull() & (F.size("rings") > 0)).select(
+        "country",
+        # A content id (not a row counter) so the table also joins inside streaming
+        # plans; identical polygons of a country count once.
+        F.xxhash64("country", "rings").alias("shape"),
+        "rings",
+    )
+    ring = rings.dropDuplicates(["shape"]).select("country", "shape", F.posexplode("rings").alias("ring", "r"))
+    ends = F.zip_with(
+        F.slice("r", 1, F.greatest(F.size("r") - 1, F.lit(0))),
+        F.slice("r", 2, F.greatest(F.size("r") - 1, F.lit(0))),
+        lambda a, b: F.struct(a["lon"].alias("x1"), a["lat"].alias("y1"), b["lon"].alias("x2"), b["lat"].alias("y2")),
+    )
+    return ring.select("country", "shape", "ring", F.inline(ends)).select(
+        "*", *[F.floor(F.col(v) / c).alias(f"c{v}") for v in ("x1", "x2", "y1", "y2")]
     )
 
 
 def shape_cells(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Grid cells covered by each polygon's bounding box, one row per cell.
-
-    Each row carries the candidate polygons of its cell. A cell that no edge of a
-    polygon (outer ring or hole) comes near — judged by the edges' bounding boxes —
-    lies wholly inside or wholly outside it: the cell centre decides, once, on this
-    small table. Wholly-inside candidates are marked ``full`` and carry no rings, so
-    points there need no geometric test; wholly-outside ones are dropped. Only
-    cells an edge may cross keep the rings for the exact per-point test.
+    """Grid cells that polygons reach into, one row ``(cx, cy, pieces, candidates)`` per cell.
+
+    Every candidate polygon has its ``border`` and ``holes`` as far as they touch the cell.
+    Candidates that cover the whole cell are marked ``full`` and hold no pieces; those that
+    leave it out are dropped. ``pieces`` counts the border pieces of the row. Rings must be closed.
     """
-    outer = F.col("rings")[0]
-    c = F.lit(float(cell_degrees))
-    boxed = (
-        shapes.where(F.col("country").isNotNull() & (F.size("rings") > 0))
-        .select(
-            "country",
-            "rings",
-            F.array_min(F.transform(outer, lambda p: p["lon"])).alias("min_lon"),
-            F.array_max(F.transform(outer, lambda p: p["lon"])).alias("max_lon"),
-            F.array_min(F.transform(outer, lambda p: p["lat"])).alias("min_lat"),
-            F.array_max(F.transform(outer, lambda p: p["lat"])).alias("max_lat"),
+    edges = border_edges(shapes, cell_degrees)
+    key = ["country", "shape", "ring", "cx", "cy"]
+    low, high = F.least("cy1", "cy2"), F.greatest("cy1", "cy2")
+    right_y = F.when((F.col("cx1") > F.col("cx")) & (F.col("cx2") <= F.col("cx")), F.col("y1")).when(
+        (F.col("cx2") > F.col("cx")) & (F.col("cx1") <= F.col("cx")), F.col("y2")
+    )
+    touched = (
+        edges.select("*", F.explode(F.sequence(F.least("cx1", "cx2"), F.greatest("cx1", "cx2"))).alias("cx"))
+        .select("*", right_y.alias("right_y"), low.alias("low"), F.explode(F.sequence(low, high)).alias("cy"))
+        .groupBy(key)
+        .agg(
+            F.collect_list(F.struct("x1", "y1", "x2", "y2", "right_y")).alias("pieces"),
+            F.count(F.when(F.col("right_y").isNotNull() & (F.col("low") == F.col("cy")), 1)).alias("starts"),
         )
-        # A content id (not a row counter) so the table also joins inside streaming
-        # plans; identical polygons share an id, which is harmless as their edges match.
-        .withColumn("sid", F.xxhash64("country", "rings"))
     )
-    cells = boxed.select(
-        "*", F.explode(F.sequence(F.floor(F.col("min_lon") / c), F.floor(F.col("max_lon") / c))).alias("cx")
-    ).select("*", F.explode(F.sequence(F.floor(F.col("min_lat") / c), F.floor(F.col("max_lat") / c))).alias("cy"))
-    # Cells each edge's bounding box touches: the only cells an edge can cross.
-    edges = boxed.select("sid", F.explode(F.flatten(F.transform(
-        "rings",
-        lambda r: F.zip_with(
-            F.slice(r, 1, F.greatest(F.size(r) - 1, F.lit(0))),
-            F.slice(r, 2, F.greatest(F.size(r) - 1, F.lit(0))),
-            lambda a, b: F.struct(
-                F.least(a["lon"], b["lon"]).alias("x0"),
-                F.greatest(a["lon"], b["lon"]).alias("x1"),
-                F.least(a["lat"], b["lat"]).alias("y0"),
-                F.greatest(a["lat"], b["lat"]).alias("y1"),
-            ),
-        ),
-    ))).alias("e"))
-    edge_cells = (
-        edges.select("sid", "e", F.explode(F.sequence(F.floor(F.col("e.x0") / c), F.floor(F.col("e.x1") / c))).alias("cx"))
-        .select("sid", "cx", F.explode(F.sequence(F.floor(F.col("e.y0") / c), F.floor(F.col("e.y1") / c))).alias("cy"))
-        .distinct()
-        .withColumn("edge", F.lit(True))
+    boxes = edges.groupBy("country", "shape", "ring").agg(
+        F.min(F.least("cx1", "cx2")).alias("x_low"), F.max(F.greatest("cx1", "cx2")).alias("x_high"),
+        F.min(low).alias("y_low"), F.max(high).alias("y_high"),
     )
-    marked = cells.join(edge_cells, ["sid", "cx", "cy"], "left")
-    centre = marked.withColumn("__x", (F.col("cx") + F.lit(0.5)) * c).withColumn("__y", (F.col("cy") + F.lit(0.5)) * c)
-    shape = F.struct("country", "min_lon", "max_lon", "min_lat", "max_lat", "rings").alias("s")
-    classified = centre.select("*", shape).select(
-        "cx",
-        "cy",
-        "country",
-        "min_lon",
-        "max_lon",
-        "min_lat",
-        "max_lat",
-        "rings",
-        F.col("edge").isNotNull().alias("boundary"),
-        F.expr(contains_expr("s", "__x", "__y")).alias("centre_inside"),
+    cells = boxes.select("country", "shape", "ring", F.explode(F.sequence("x_low", "x_high")).alias("cx"), "y_low", "y_high").select(
+        "country", "shape", "ring", "cx", F.explode(F.sequence("y_low", "y_high")).alias("cy")
     )
-    kept = classified.where(F.col("boundary") | F.col("centre_inside"))
-    empty_rings = F.array().cast("array<array<struct<lon:double,lat:double>>>")
-    return kept.groupBy("cx", "cy").agg(
-        F.sum(F.when(F.col("boundary"), F.size(F.flatten("rings"))).otherwise(0)).cast("long").alias("vertices"),
-        F.collect_list(
-            F.struct(
-                "country",
-                (~F.col("boundary")).alias("full"),
-                "min_lon",
-                "max_lon",
-                "min_lat",
-                "max_lat",
-                F.when(F.col("boundary"), F.col("rings")).otherwise(empty_rings).alias("rings"),
-            )
-        ).alias("candidates")
+    # Pieces that start in a higher row of the same column lie above every point of the cell.
+    higher = Window.partitionBy(key[:-1]).orderBy(F.desc("cy")).rowsBetween(Window.unboundedPreceding, -1)
+    rings = (
+        cells.join(touched, key, "left")
+        .withColumn("above", F.coalesce(F.sum("starts").over(higher), F.lit(0)) % 2)
+        .withColumn("pieces", F.coalesce("pieces", F.array()))
+        .where((F.col("above") == 1) | (F.size("pieces") > 0))
+    )
+    part = F.struct("above", "pieces")
+    polygons = rings.groupBy("country", "shape", "cx", "cy").agg(
+        F.first(F.when(F.col("ring") == 0, part), ignorenulls=True).alias("border"),
+        F.collect_list(F.when(F.col("ring") > 0, part)).alias("holes"),
+        F.sum(F.size("pieces")).alias("pieces"),
+    )
+    within_hole = F.exists("holes", lambda h: F.size(h["pieces"]) == 0)
+    full = (F.col("pieces") == 0).alias("full")
+    return (
+        polygons.where(F.col("border").isNotNull() & ~within_hole)
+        .groupBy("cx", "cy")
+        .agg(F.sum("pieces").alias("pieces"), F.collect_list(F.struct("country", full, "border", "holes")).alias("candidates"))
     )
 
 
@@ -171,26 +158,10 @@ def saved_cells(shapes: DataFrame, folder: str, cell_degrees: float = DEFAULT_CE
     return spark.read.parquet(target)
 
 
-def replicated_vertices(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> int:
-    """Vertices the cell table would hold: each polygon's vertex count times its cells.
-
-    Computed with one aggregate over the (small) shapes table, before any cell is built.
-    """
-    outer = F.col("rings")[0]
-    c = F.lit(float(cell_degrees))
-
-    def span(lo, hi):
-        return F.floor(hi / c) - F.floor(lo / c) + F.lit(1)
-
-    lon = F.transform(outer, lambda p: p["lon"])
-    lat = F.transform(outer, lambda p: p["lat"])
-    per_shape = (
-        span(F.array_min(lon), F.array_max(lon))
-        * span(F.array_min(lat), F.array_max(lat))
-        * F.size(F.flatten("rings"))
-    )
-    total = shapes.where(F.size("rings") > 0).agg(F.coalesce(F.sum(per_shape), F.lit(0))).first()[0]
-    return int(total)
+def count_pieces(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> int:
+    """At most how many border pieces the cell table holds, from one pass over the edges."""
+    columns, rows = (F.abs(F.col(f"c{v}1") - F.col(f"c{v}2")) + 1 for v in "xy")
+    return int(border_edges(shapes, cell_degrees).agg(F.coalesce(F.sum(columns * rows), F.lit(0))).first()[0])
 
 
 def assign_country(
@@ -215,11 +186,11 @@ def assign_country(
     c = float(cell_degrees)
     if cells is None:
         cells = shape_cells(shapes, c)
-        vertices = replicated_vertices(shapes, c)
+        pieces = count_pieces(shapes, c)
     else:
-        vertices = cells.agg(F.coalesce(F.sum("vertices"), F.lit(0))).first()[0]
+        pieces = cells.agg(F.coalesce(F.sum("pieces"), F.lit(0))).first()[0]
     cells = cells.select(F.col("cx").alias("__gx"), F.col("cy").alias("__gy"), F.col("candidates").alias("__cand"))
-    if vertices <= MAX_BROADCAST_VERTICES:
+    if pieces <= MAX_BROADCAST_PIECES:
         cells = F.broadcast(cells)
     x = F.col(lon).cast("double")
     y = F.col(lat).cast("double")

@@ -145,7 +145,7 @@ def border_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     reads it instead of rebuilding it.
     """
     shapes = read_table(spark, data_dir, "country_shapes")
-    folder = f"{work_dir(spark)}/tables/border_cells/v1/{fingerprint(shapes)}-{DEFAULT_CELL_DEGREES:g}"
+    folder = f"{work_dir(spark)}/tables/border_cells/v2/{fingerprint(shapes)}-{DEFAULT_CELL_DEGREES:g}"
     return saved_cells(shapes, folder)
 
 

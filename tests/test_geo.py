@@ -1,8 +1,12 @@
 """Point-in-polygon country assignment: edges, holes, overlaps, cell sizes."""
 
+import math
 import os
+import random
 
-from lodestar.operators.geo import assign_country, saved_cells
+from pyspark.sql import functions as F
+
+from lodestar.operators.geo import assign_country, count_pieces, saved_cells, shape_cells
 from lodestar.sources.schemas import SHAPE_SCHEMA
 
 
@@ -85,3 +89,33 @@ def test_saved_cells_skip_a_folder_left_incomplete(spark, scratch_dir):
     got = {r["photo_id"]: r["country"] for r in assign_country(pts, cells=cells).collect()}
     assert got == {r["photo_id"]: r["country"] for r in assign_country(pts, shapes).collect()}
     assert sorted(os.listdir(folder)) == [part]
+
+
+def _contains(ring, x, y):
+    """Plain ray casting over the whole ring."""
+    odd = False
+    for a, b in zip(ring, ring[1:]):
+        if (a["lat"] > y) != (b["lat"] > y) and x < a["lon"] + (b["lon"] - a["lon"]) * (y - a["lat"]) / (b["lat"] - a["lat"]):
+            odd = not odd
+    return odd
+
+
+def test_jagged_borders_match_ray_casting_over_whole_rings(spark):
+    rng = random.Random(3)
+
+    def jagged(n, low, high):
+        turns = [(2 * math.pi * i / n, rng.uniform(low, high)) for i in range(n)]
+        return _ring(*[(round(r * math.cos(t), 1), round(r * math.sin(t), 1)) for t, r in turns])
+
+    outer, hole = jagged(900, 6, 12), jagged(200, 1.2, 5)
+    shapes = spark.createDataFrame([(1, "AAA", [outer, hole])], SHAPE_SCHEMA)
+    points = [(i, rng.uniform(-13, 13), rng.uniform(-13, 13)) for i in range(3000)]
+    points += [(3000 + i, float(rng.randrange(-12, 13)), rng.uniform(-12, 12)) for i in range(500)]
+    want = {i: "AAA" if _contains(outer, x, y) and not _contains(hole, x, y) else None for i, x, y in points}
+    table = spark.createDataFrame(points, "photo_id BIGINT, longitude DOUBLE, latitude DOUBLE")
+    for cell in (0.5, 3.0):
+        got = {r.photo_id: r.country for r in assign_country(table, shapes, cell_degrees=cell).collect()}
+        assert got == want
+    cells = shape_cells(shapes, 0.5)
+    total, most = cells.agg(F.sum("pieces"), F.max("pieces")).first()
+    assert most < 60 and 1100 < total <= count_pieces(shapes, 0.5)

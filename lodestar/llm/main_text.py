@@ -13,10 +13,10 @@ from zlib import crc32
 import numpy as np
 from pyspark.sql import DataFrame
 
-from lodestar.llm.page_blocks import CONTENT, Block, blocks, practice_page
+from lodestar.llm.page_blocks import CONTENT, PATH_SIZE, Block, blocks, practice_page
 from lodestar.llm.texts import add_columns
 
-PATH_SIZE, WORD_SIZE, LENGTHS = 384, 32, 6
+WORD_SIZE, LENGTHS = 32, 6
 INPUTS = PATH_SIZE + WORD_SIZE + LENGTHS
 HIDDEN = 16
 PRACTICE_PAGES = 2400
@@ -24,10 +24,6 @@ PRACTICE_PAGES = 2400
 GROUP = 8192
 
 
-def path_slot(name: str) -> int:
-    return crc32(name.encode()) % PATH_SIZE
-
-
 def word_slot(word: str) -> int:
     return crc32(word.lower().encode("utf-8", "replace")) % WORD_SIZE
 
@@ -35,12 +31,13 @@ def word_slot(word: str) -> int:
 def describe(page: list[Block]) -> np.ndarray:
     """One row of ``INPUTS`` numbers per block."""
     x = np.zeros((len(page), INPUTS), np.float32)
+    paths = np.frombuffer(b"".join(b.path.to_bytes(PATH_SIZE // 8, "little") for b in page), np.uint8)
+    x[:, :PATH_SIZE] = np.unpackbits(paths, bitorder="little").reshape(-1, PATH_SIZE)
     for row, b in zip(x, page):
-        row[[path_slot(n) for n in b.path]] = 1
         words = b.text.split()
         row[PATH_SIZE:-LENGTHS] = np.bincount([word_slot(w) for w in words], minlength=WORD_SIZE) / len(words)
         n = len(b.text)
-        row[-LENGTHS:] = (np.log1p(len(words)) / 4, min(1.0, b.linked / n), b.text[-1] in ".!?", len(words) < 5, b.path[-1:] == ("h1",), 1)
+        row[-LENGTHS:] = (np.log1p(len(words)) / 4, min(1.0, b.linked / n), b.text[-1] in ".!?", len(words) < 5, b.tag == "h1", 1)
     return x
 
 

@@ -281,6 +281,39 @@ def test_main_text_of_unseen_layouts(spark):
     assert np.mean(right) > 0.97
 
 
+def test_main_text_keeps_tables_and_knows_other_languages(spark):
+    """The pages are made up for the test."""
+    article = (
+        "<h1>Harvest report</h1><p>The harvest was good this year, farmers said.</p><table><tr><th>Crop</th><th>Tons</th></tr>"
+        "<tr><td>Wheat</td><td>120</td></tr></table><dl><dt>Yield</dt><dd>Tons for each hectare of land.</dd></dl>"
+        "<figure><img src=a><figcaption>A field of wheat.</figcaption></figure><p>More rain is expected in the coming weeks.</p>"
+    )
+    want = (
+        "Harvest report The harvest was good this year, farmers said. Crop Tons Wheat 120 Yield Tons for each hectare of land. "
+        "A field of wheat. More rain is expected in the coming weeks."
+    )
+    pages = [
+        (1, f"<body><nav><a href=x>Home</a></nav><article>{article}</article><footer>&copy; me</footer>"),
+        (2, f"<div class=navigation><a href=x>Start</a></div><div class=inhalt>{article}</div><div class=kommentare><div class=kommentar><p>Sehr guter Beitrag, danke!</p></div></div><div class=fusszeile>Impressum</div>"),
+        (3, f"<table><tr><td class=menu><a href=x>Home</a><br><a href=y>News</a></td><td class=content>{article}</td></tr></table>"),
+        (3, None),
+    ]
+    table = spark.createDataFrame([(*p, "own") for p in pages], "page_id BIGINT, html STRING, text STRING")
+    found = main_text.add_main_text(table)
+    assert found.columns == ["page_id", "text"]
+    assert sorted((r.page_id, r.text) for r in found.collect()) == [(1, want), (2, want), (3, ""), (3, want)]
+    assert main_text.add_main_text(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<div>x", "<div class='a b'>x", 'x <a href="', "<!-", "<b 'x>' ", "<svg>", "</p>x<p>"])
+def test_reading_time_grows_with_the_page_only(piece):
+    import time
+
+    begun = time.perf_counter()
+    page_blocks.blocks(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - begun < 15
+
+
 def test_blocks_survive_broken_markup():
     assert [b.text for b in page_blocks.blocks("<p>a<p>b<script>x<y</script>c</div><!-- d")] == ["a", "bc"]
     assert [b.text for b in page_blocks.blocks("1 < 2 <a href='")] == ["1 < 2"]

@@ -14,8 +14,9 @@ a sufficient estimate is confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 BAND_REGISTERS = 6
 BANDS = BUCKETS // BAND_REGISTERS
+#: Packed texts and registers in a block of documents, and pairs that a task compares.
+BLOCK_BYTES = 16_000_000
+TASK_PAIRS = 20_000
 _RANDOM = np.random.default_rng(11)
 #: Per bucket, the order in which it looks for a filled one to borrow from.
 LENDERS = np.argsort(_RANDOM.random((BUCKETS, BUCKETS)), axis=1)
@@ -85,40 +89,87 @@ def chance_of_equal(a: int, b: int) -> float:
     return float((zeros(a) * zeros(b)).sum()) / (1 << MANTISSA_BITS)
 
 
-def estimate(a: np.ndarray, b: np.ndarray, chance: float) -> float:
+def estimate(a: np.ndarray, b: np.ndarray, chance: float | np.ndarray) -> float | np.ndarray:
     """Jaccard similarity from the share of equal registers, without the chance collisions."""
-    return (float((a == b).mean()) - chance) / (1 - chance)
-
-
-def confirm(pairs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    return ((a == b).mean(axis=-1) - chance) / (1 - chance)
+
+
+class Tile:
+    """Sets of two blocks of documents, and the pairs of them that overlap enough."""
+
+    def __init__(self, shingles: Shingles, percent: int, chance: Callable[[int, int], float]):
+        self.shingles, self.percent, self.chance = shingles, percent, chance
+        share = percent / 100
+        #: Estimates more than five standard errors below rule a pair out; all others are compared in full.
+        self.least = share - 5 * (share * (1 - share) / BUCKETS) ** 0.5
+        self.places: dict[int, int] = {}
+        self.sizes: list[int] = []
+        self.packed: list[tuple[bytes, bytes]] = []
+        self.sets: dict[int, np.ndarray] = {}
+
+    def add(self, nodes: list[int], sizes: list[int], registers: list[bytes], texts: list[bytes]) -> None:
+        self.places.update(zip(nodes, range(len(self.sizes), len(self.sizes) + len(nodes))))
+        self.sizes += sizes
+        self.packed += zip(registers, texts)
+
+    def set_of(self, place: int) -> np.ndarray:
+        if place not in self.sets:
+            self.sets[place] = self.shingles.of(zstandard.ZstdDecompressor().decompress(self.packed[place][1]))
+        return self.sets[place]
+
+    def overlap(self, a: int, b: int) -> bool:
+        both = len(np.intersect1d(self.set_of(a), self.set_of(b), assume_unique=True))
+        return 100 * both >= self.percent * (self.sizes[a] + self.sizes[b] - both)
+
+    def linked(self, one: list[int], other: list[int]) -> list[int]:
+        """Positions of the pairs that overlap enough."""
+        a, b = (np.fromiter(map(self.places.__getitem__, x), np.int64, len(x)) for x in (one, other))
+        sizes = np.array(self.sizes)
+        at = np.flatnonzero(self.percent * np.maximum(sizes[a], sizes[b]) <= 100 * np.minimum(sizes[a], sizes[b]))
+        used, rows = np.unique(np.concatenate([a[at], b[at]]), return_inverse=True)
+        values = np.frombuffer(b"".join(self.packed[i][0] for i in used), np.uint16).reshape(-1, BUCKETS)
+        chances = np.array([self.chance(self.sizes[i], self.sizes[k]) for i, k in zip(a[at], b[at])])
+        near = at[estimate(values[rows[: len(at)]], values[rows[len(at) :]], chances) >= self.least]
+        return [i for i in near.tolist() if self.overlap(int(a[i]), int(b[i]))]
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, set_bytes: int, shingle_words: int, percent: int) -> DataFrame:
     """Those ``pairs`` ``(a, b)`` whose sets overlap by ``percent`` or more.
 
-    The estimate rules out pairs more than five standard errors below; all others are compared in full.
+    Documents are dealt into blocks, and pairs into tiles of two blocks. A document travels once to every tile
+    that needs it, not once per pair, so a large family of similar documents costs little traffic. A
+    tile's documents fit in memory, since the number of blocks follows ``set_bytes``, the size of ``sets``.
     """
-    share = percent / 100
-    least = share - 5 * (share * (1 - share) / BUCKETS) ** 0.5
-    one, other = (sets.select(*[F.col(c).alias(f"{side}_{c}" if c != "node" else side) for c in sets.columns]) for side in "ab")
+    pairs = checkpoint(pairs)
+    tasks = 1 + pairs.count() // TASK_PAIRS + set_bytes // BLOCK_BYTES
+    blocks = 1 + max(set_bytes // BLOCK_BYTES, isqrt(2 * tasks))
+    one, other = (F.pmod(F.xxhash64(c), F.lit(blocks)) for c in "ab")
+    tiled = pairs.select((F.least(one, other) * blocks + F.greatest(one, other)).alias("tile"), "a", "b")
+    needed = tiled.select("tile", F.explode(F.array("a", "b")).alias("node")).distinct()
+    members = needed.join(sets, "node").withColumnRenamed("node", "a")
+    rows = members.unionByName(tiled, allowMissingColumns=True).select("tile", "a", "b", "size", "registers", "text")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, unpack = Shingles(shingle_words), zstandard.ZstdDecompressor().decompress
-        chance = lru_cache(100_000)(chance_of_equal)
-        last, last_set = None, None
+        shingles, chance = Shingles(shingle_words), lru_cache(100_000)(chance_of_equal)
+        tile, number = None, None
         for batch in batches:
-            found = []
-            for b, a, size_a, regs_a, text_a, size_b, regs_b, text_b in zip(*(c.to_pylist() for c in batch.columns)):
-                if percent * max(size_a, size_b) > 100 * min(size_a, size_b):
-                    continue
-                if estimate(np.frombuffer(regs_a, np.uint16), np.frombuffer(regs_b, np.uint16), chance(size_a, size_b)) < least:
+            tiles, paired = batch.column(0).to_numpy(), batch.column(2).is_valid().to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(np.diff(tiles) | np.diff(paired)) + 1).tolist(), batch.num_rows]
+            for start, stop in zip(cuts, cuts[1:]):
+                if start == stop:
                     continue
-                if last != (b, text_b):
-                    last, last_set = (b, text_b), shingles.of(unpack(text_b))
-                both = len(np.intersect1d(shingles.of(unpack(text_a)), last_set, assume_unique=True))
-                if 100 * both >= percent * (size_a + size_b - both):
-                    found.append((a, b))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+                if tiles[start] != number:
+                    tile, number = Tile(shingles, percent, chance), tiles[start]
+                a, b, *body = (c.slice(start, stop - start) for c in batch.columns[1:])
+                if paired[start]:
+                    linked = pa.array(tile.linked(a.to_pylist(), b.to_pylist()), pa.int64())
+                    yield pa.RecordBatch.from_arrays([a.take(linked), b.take(linked)], names=["a", "b"])
+                else:
+                    tile.add(a.to_pylist(), *(c.to_pylist() for c in body))
 
-    joined = pairs.join(one, "a").join(other, "b").select("b", "a", "a_size", "a_registers", "a_text", "b_size", "b_registers", "b_text")
-    return joined.mapInArrow(check, "a BIGINT, b BIGINT")
+    # In every tile the documents come first, then the pairs.
+    ordered = rows.repartition(tasks, "tile").sortWithinPartitions("tile", F.col("b").asc_nulls_first())
+    return ordered.mapInArrow(check, "a BIGINT, b BIGINT")
 
 
 def add_sketches(docs: DataFrame, text: str, shingle_words: int) -> DataFrame:
@@ -158,6 +209,7 @@ def linked_sets(sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     centers = checkpoint(bands.groupBy("band").agg(F.min("node").alias("center"), F.count("node").alias("n")).where("n > 1"))
     shared = save(join_per_key(bands, centers, "band", "n").select("band", "node", "center"), "shared_bands")
     near = save(sets.join(shared.select("node").distinct(), "node", "left_semi"), "near_sets")
+    near_bytes = near.agg(F.sum(F.octet_length("text") + F.octet_length("registers"))).first()[0] or 0
 
     def placed(members: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
         renamed = groups.select(F.col("node").alias(node), F.col("component").alias(name))
@@ -165,11 +217,11 @@ def linked_sets(sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
     met = shared.where("node <> center").groupBy("node", "center").count()
     best = met.groupBy("node").agg(F.max(F.struct("count", -F.col("center"))).alias("best"))
-    links = checkpoint(confirm(best.select(F.col("node").alias("a"), (-F.col("best.col2")).alias("b")), near, shingle_words, percent))
+    links = checkpoint(confirm(best.select(F.col("node").alias("a"), (-F.col("best.col2")).alias("b")), near, near_bytes, shingle_words, percent))
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
     apart = placed(placed(met, stars, "node", "own"), stars, "center", "its").where("own <> its and own <> center")
-    links = checkpoint(links.unionByName(confirm(apart.select(F.col("node").alias("a"), F.col("center").alias("b")), near, shingle_words, percent)))
+    links = checkpoint(links.unionByName(confirm(apart.select(F.col("node").alias("a"), F.col("center").alias("b")), near, near_bytes, shingle_words, percent)))
     groups = connected_components(links)
 
     members = placed(shared.select("band", "node"), groups, "node", "own")
@@ -178,7 +230,7 @@ def linked_sets(sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     open_bands = checkpoint(members.join(mixed.select("band", "main"), "band"))
     few = open_bands.where("own <> main").select("band", F.col("node").alias("a"), F.col("own").alias("a_own"))
     pairs = few.join(open_bands, "band").where("own <> a_own and (own = main or a < node)").select("a", F.col("node").alias("b")).distinct()
-    late = checkpoint(confirm(pairs, near, shingle_words, percent))
+    late = checkpoint(confirm(pairs, near, near_bytes, shingle_words, percent))
     return groups if late.isEmpty() else connected_components(links.unionByName(late))
 
 

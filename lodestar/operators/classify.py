@@ -166,7 +166,8 @@ def forest_grid_search(
 
     def run(setting):
         d, bins, imp = setting
-        model = forest(d, bins, imp).fit(fit_df)
+        # A copy lacks the fit's summary, which refers to the session and can't always travel to executors.
+        model = forest(d, bins, imp).fit(fit_df).copy()
         return d, bins, imp, auc(model.transform(valid_df))
 
     try:

@@ -1,6 +1,7 @@
 """Factorization and forest models: planted structure, brute-force top-k, grids, metrics."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lodestar.operators import als
@@ -221,3 +222,23 @@ def test_error_by_genre_counts_and_baseline(spark):
     got = als_plans.als_error_by_genre(spark, d).persist()
     assert rows_of_spark(got.drop("mse")) == rows_of_sql(d, als_plans.GENRE_BASELINE_ERROR_SQL)
     assert got.where("mse IS NULL OR isnan(mse)").count() == 0
+
+
+def _observed_session(spark):
+    """A query with an observed count has run in the session."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+
+
+def _forest_records(spark):
+    rows = [[i, float(i % 2), *[float((i * (j + 3)) % 7 + i % 2) for j in range(20)]] for i in range(200)]
+    records = cl.split_credit(cl.load_credit(_credit_rows(spark, rows))[0])
+    return records, cl.label_indexer().fit(records)
+
+
+def test_forest_grid_after_an_observed_query(spark):
+    _observed_session(spark)
+    records, indexer = _forest_records(spark)
+    rows, best = cl.forest_grid_search(records, indexer, grid=[(4, 25, "gini")])
+    assert best == 0 and 0.5 < rows[0][3] <= 1.0

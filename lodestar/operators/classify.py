@@ -186,7 +186,8 @@ def forest_grid_search(
 def fit_best(train: DataFrame, setting: tuple[int, int, str], indexer: StringIndexerModel) -> PipelineModel:
     """Refit features, label order and the chosen forest setting on all training records."""
     d, bins, imp = setting
-    return Pipeline(stages=[feature_assembler(), indexer, forest(d, bins, imp)]).fit(train)
+    # A copy, without the fit's summary, as in the grid search.
+    return Pipeline(stages=[feature_assembler(), indexer, forest(d, bins, imp)]).fit(train).copy()
 
 
 def forest_settings(model: PipelineModel) -> tuple[int, int, str]:

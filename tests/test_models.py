@@ -242,3 +242,12 @@ def test_forest_grid_after_an_observed_query(spark):
     records, indexer = _forest_records(spark)
     rows, best = cl.forest_grid_search(records, indexer, grid=[(4, 25, "gini")])
     assert best == 0 and 0.5 < rows[0][3] <= 1.0
+
+
+def test_refitted_forest_scores_after_an_observed_query(spark):
+    _observed_session(spark)
+    records, indexer = _forest_records(spark)
+    model = cl.fit_best(records, (4, 25, "gini"), indexer)
+    assert cl.forest_settings(model) == (4, 25, "gini")
+    assert cl.score(model, records).where("probability BETWEEN 0 AND 1").count() == 200
+    assert 0.5 < cl.auc(model.transform(records)) <= 1.0

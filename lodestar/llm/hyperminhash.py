@@ -8,8 +8,9 @@ probability of the Jaccard similarity, but for chance collisions, which the esti
 Groups of registers (bands) propose pairs: at a similarity of 0.8, one pair in 300,000 shares none of
 the 42 bands. Pairs are proposed in three steps, so that a group of many near copies never gives
 all its pairs: every document meets one representative of its bands, then those representatives
-it isn't yet connected with, and only what is still apart within a band meets in full. A pair with
-a sufficient estimate is confirmed on the full sets.
+it isn't yet connected with. What is still apart within a band meets in full if the band is small. In
+a large one, documents meet only if they differ from a typical one in the same way (see
+:func:`alike_changed`). A pair with a sufficient estimate is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.near_duplicates import connected_components
@@ -38,6 +39,10 @@ BANDS = BUCKETS // BAND_REGISTERS
 #: Packed texts and registers in a block of documents, and pairs that a task compares.
 BLOCK_BYTES = 16_000_000
 TASK_PAIRS = 20_000
+#: Documents of a band that are all paired with each other if need be.
+SMALL_BAND = 16
+#: Members of a family that tell which of its shingles are common.
+TYPICAL = 16
 _RANDOM = np.random.default_rng(11)
 #: Per bucket, the order in which it looks for a filled one to borrow from.
 LENDERS = np.argsort(_RANDOM.random((BUCKETS, BUCKETS)), axis=1)
@@ -203,6 +208,104 @@ def add_bands(sets: DataFrame) -> DataFrame:
     return sets.select("node", "registers").mapInArrow(run, "band BIGINT, node BIGINT")
 
 
+def typical_sets(typical: DataFrame, shingle_words: int) -> DataFrame:
+    """``(family, pivot, shingles, counts, mine)`` of every family in ``typical`` ``(family, place, node, text)``.
+
+    The pivot is the member with ``place`` 1. ``shingles`` are those of all given members, ``counts`` says how many have
+    each, and ``mine`` whether the pivot has it.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        shingles, unpack = Shingles(shingle_words), zstandard.ZstdDecompressor().decompress
+        rows = sorted(group.to_pylist(), key=lambda row: row["place"])
+        sets = [shingles.of(unpack(row["text"])) for row in rows]
+        found, counts = np.unique(np.concatenate(sets), return_counts=True)
+        made = [rows[0]["family"], rows[0]["node"], found.tobytes(), counts.astype(np.uint8).tobytes(), np.isin(found, sets[0]).tobytes()]
+        return pa.table([[x] for x in made], names=["family", "pivot", "shingles", "counts", "mine"])
+
+    return typical.groupBy("family").applyInArrow(run, "family BIGINT, pivot BIGINT, shingles BINARY, counts BINARY, mine BINARY")
+
+
+def changes_of(found: np.ndarray, shingles: np.ndarray, counts: np.ndarray, mine: np.ndarray) -> np.ndarray:
+    """Shingles that only one of ``found`` and the pivot has; those that few typical members share come first."""
+    at = np.minimum(np.searchsorted(shingles, found), len(shingles) - 1)
+    known = shingles[at] == found
+    has = np.zeros(len(shingles), bool)
+    has[at[known]] = True
+    changed = np.flatnonzero(has != mine)
+    shared = np.where(has[changed], counts[changed], counts.max() - counts[changed])
+    return np.concatenate([found[~known], shingles[changed[np.lexsort((changed, mine[changed], shared))]]])
+
+
+def add_changes(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """What sets each of ``members`` apart from the pivot of its family (see :func:`typical_sets`).
+
+    One row ``(family, pivot, node, own, near, weight, change, rest)`` per changed shingle, and one without a
+    ``change`` per member. ``rest`` counts the member's changes from this one on, in an order that holds for the whole
+    family. ``near`` tells whether the member and the pivot overlap enough. Changes that can't be the first common
+    one of a linked pair are left out.
+    """
+    more, less = 100 + percent, 100 - percent
+    columns = ["family", "pivot", "node", "own", "text", "shingles", "counts", "mine"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, unpack = Shingles(shingle_words), zstandard.ZstdDecompressor().decompress
+        family, typical = None, None
+        for batch in batches:
+            rows, near, weights, changes, rests = [], [], [], [], []
+            for i, (name, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(4).to_pylist())):
+                if name != family:
+                    family = name
+                    typical = [np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in ((5, np.uint64), (6, np.uint8), (7, bool))]
+                found = shingles.of(unpack(text))
+                changed = changes_of(found, *typical)
+                weight, reach = more * len(changed) - less * len(found), less * int(typical[2].sum())
+                # A near member's partner is a far one, with a weight above the reach; no weight is below minus the reach.
+                least = weight + (reach if weight <= reach else -reach)
+                rest = np.arange(len(changed), 0, -1)
+                kept = int(np.count_nonzero(2 * more * rest >= least))
+                rows.append(np.full(kept + 1, i))
+                near.append(np.full(kept + 1, weight <= reach))
+                weights.append(np.full(kept + 1, weight))
+                changes.append(pa.array([None, *changed[:kept].view(np.int64).tolist()], pa.int64()))
+                rests.append(np.append(0, rest[:kept]))
+            if rows:
+                at, *whole = (pa.array(np.concatenate(x)) for x in (rows, near, weights, rests))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(at) for c in range(4)), *whole[:2], pa.concat_arrays(changes), whole[2]],
+                    names=[*columns[:4], "near", "weight", "change", "rest"],
+                )
+
+    ordered = members.select(*columns).sortWithinPartitions("family")
+    return ordered.mapInArrow(run, "family BIGINT, pivot BIGINT, node BIGINT, own BIGINT, near BOOLEAN, weight BIGINT, change BIGINT, rest BIGINT")
+
+
+def alike_changed(bands: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``(a, b)`` within large ``bands`` ``(band, node, own, main, size)``, and pairs that may be further ones.
+
+    Bands with the same main group are one family. Its pivot is the document of that group that shares most bands with
+    others. Let C be the shingles that set a document apart from the pivot. Two documents differ in |C1| + |C2| - 2
+    |C1 and C2| shingles, so the sizes alone say how many changes a linked pair must have in common. Near copies that were
+    edited independently have few, so they never meet, however many there are.
+    """
+    members = bands.groupBy(F.col("main").alias("family"), "node").agg(F.first("own").alias("own"), F.sum("size").alias("met"))
+    members = checkpoint(members)
+    place = F.row_number().over(Window.partitionBy("family").orderBy(F.col("met").desc(), "node"))
+    first = members.where("own = family").withColumn("place", place).where(F.col("place") <= TYPICAL)
+    texts = sets.select("node", "text")
+    typical = typical_sets(first.join(texts, "node").select("family", "place", "node", "text"), shingle_words)
+    told = checkpoint(typical.join(members.groupBy("family").agg(F.count("node").alias("n")), "family"))
+    changes = save(add_changes(join_per_key(members.join(texts, "node"), told, "family", "n"), shingle_words, percent), "set_changes")
+
+    links = changes.where("change is null and near and own <> family").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    changes = changes.where("change is not null").withColumn("own", F.when(F.col("near"), F.col("family")).otherwise(F.col("own")))
+    apart = changes.where("own <> family").select("family", "change", *(F.col(c).alias(f"a_{c}") for c in ("node", "own", "weight", "rest")))
+    common = (F.col("own") != F.col("a_own")) & ((F.col("own") == F.col("family")) | (F.col("a_node") < F.col("node")))
+    enough = 2 * (100 + percent) * F.least("rest", "a_rest") >= F.col("weight") + F.col("a_weight")
+    pairs = apart.join(changes, ["family", "change"]).where(common & enough)
+    return links, pairs.select(F.col("a_node").alias("a"), F.col("node").alias("b"))
+
+
 def linked_sets(sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``(node, component)`` of all linked nodes of ``sets`` ``(node, size, registers, text)``."""
     bands = add_bands(sets)
@@ -226,11 +329,13 @@ def linked_sets(sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
     members = placed(shared.select("band", "node"), groups, "node", "own")
     sizes = members.groupBy("band", "own").count()
-    mixed = checkpoint(sizes.groupBy("band").agg(F.max(F.struct("count", "own"))["own"].alias("main"), F.count("own").alias("groups")).where("groups > 1"))
-    open_bands = checkpoint(members.join(mixed.select("band", "main"), "band"))
-    few = open_bands.where("own <> main").select("band", F.col("node").alias("a"), F.col("own").alias("a_own"))
-    pairs = few.join(open_bands, "band").where("own <> a_own and (own = main or a < node)").select("a", F.col("node").alias("b")).distinct()
-    late = checkpoint(confirm(pairs, near, near_bytes, shingle_words, percent))
+    mixed = checkpoint(sizes.groupBy("band").agg(F.max(F.struct("count", "own"))["own"].alias("main"), F.count("own").alias("groups"), F.sum("count").alias("size")).where("groups > 1"))
+    open_bands = checkpoint(members.join(mixed.select("band", "main", "size"), "band"))
+    small = open_bands.where(F.col("size") <= SMALL_BAND)
+    few = small.where("own <> main").select("band", F.col("node").alias("a"), F.col("own").alias("a_own"))
+    pairs = few.join(small, "band").where("own <> a_own and (own = main or a < node)").select("a", F.col("node").alias("b"))
+    certain, possible = alike_changed(open_bands.where(F.col("size") > SMALL_BAND), near, shingle_words, percent)
+    late = checkpoint(certain.unionByName(confirm(pairs.unionByName(possible).distinct(), near, near_bytes, shingle_words, percent)))
     return groups if late.isEmpty() else connected_components(links.unionByName(late))
 
 

@@ -52,3 +52,34 @@ def test_estimates_follow_the_similarity(size, common):
         a, b = np.sort(hashes[:size]), np.sort(hashes[size - common :])
         off.append(hyperminhash.estimate(hyperminhash.registers(a), hyperminhash.registers(b), chance) - common / (2 * size - common))
     assert abs(np.mean(off)) < 0.02 and np.abs(off).max() < 0.2
+
+
+def test_copies_edited_on_their_own_are_not_all_paired(spark, monkeypatch):
+    """Copies too far from the rest of their family met every member of it before."""
+    rng, texts = random.Random(6), []
+    base = [f"w{i}" for i in range(150)]
+    for i in range(900):
+        edits = 0.14 if i % 3 == 0 else 0.02
+        texts.append(" ".join(f"x{rng.randrange(10**9)}" if rng.random() < edits else w for w in base))
+    # Two copies that share their many changes belong together, though apart from the others.
+    texts += [" ".join(f"y{i}" if i % 6 == 0 else w for i, w in enumerate(base)) + end for end in ("", " end")]
+    pairs, confirm = [], hyperminhash.confirm
+
+    def counted(found, *rest):
+        pairs.append(found.count())
+        return confirm(found, *rest)
+
+    monkeypatch.setattr(hyperminhash, "confirm", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    got = {r.doc_id: r.component_id for r in hyperminhash.overlap_groups(docs).collect()}
+    sets, left, root = [shingles(t) for t in texts], set(range(len(texts))), {}
+    while left:
+        first = min(left)
+        reached, left = [first], left - {first}
+        for a in reached:
+            near = [b for b in left if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+            reached += near
+            left -= set(near)
+        root |= dict.fromkeys(reached, first)
+    assert got == root and got[901] == 900
+    assert pairs[-1] < 10 * len(texts)

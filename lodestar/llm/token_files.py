@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -30,35 +30,38 @@ from lodestar.session import broadcast_if_small
 SEGMENT = "part INT, segment INT, n_unnamed BIGINT, doc_ids BINARY, lengths BINARY, sizes BINARY, checksums BINARY, blocks BINARY, n_ids BIGINT"
 #: Ids gathered into one segment (a longer document makes a longer segment), and words remembered.
 SEGMENT_IDS = 2_000_000
-CACHE_WORDS = 300_000
+CACHE_WORDS = 1_000_000
 #: Unseen words encoded at once.
 NEW_WORDS = 1000
 #: How vocabularies mark a token that ends a word.
 WORD_END = "</w>"
 PUNCTUATION = string.punctuation.encode()
 #: Bytes of text tokenized at once (one text at least).
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 8_000_000
 
 
 class WordTokenizer:
     """Encodes every distinct word once and remembers the ids of words it has seen.
 
     Right for tokenizers that never join text across white space, ignore the case of A-Z and take
-    letters and ASCII punctuation after them as separate tokens. Ids are 16-bit.
+    letters and ASCII punctuation after them as separate tokens. Ids are 16-bit. ``tokenizer`` is a
+    ``Tokenizer`` or its file; ``known`` may be shared by several instances with the same one.
     """
 
-    def __init__(self, file: str):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer, known: dict[bytes, bytes] | None = None):
+        if isinstance(tokenizer, str):
+            from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(file)
-        if self.tokenizer.get_vocab_size() > 1 << 16:
+            tokenizer = Tokenizer.from_file(tokenizer)
+        if tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids must fit 16 bits")
-        self.known: dict[bytes, bytes] = {}
+        self.tokenizer = tokenizer
+        self.known = {} if known is None else known
         self.ends_word = np.zeros(1 << 16, bool)
-        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        self.ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of every word.
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of every word, as bytes.
 
         Words of letters are encoded as one text and told apart by their last tokens. Should the
         tokenizer have cut one of them (the count tells), all are encoded one by one.
@@ -67,8 +70,9 @@ class WordTokenizer:
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint16)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(words) and ends[-1] == len(ids):
-                return [ids[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())]
-        return [np.array(x.ids, np.uint16) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+                joined, ends = ids.tobytes(), (2 * ends).tolist()
+                return [joined[i:j] for i, j in zip([0, *ends], ends)]
+        return [np.array(x.ids, np.uint16).tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that aren't known yet."""
@@ -77,7 +81,7 @@ class WordTokenizer:
             kind = [x for x in new if x[1].isalpha() == letters]
             for i in range(0, len(kind), NEW_WORDS):
                 part = kind[i : i + NEW_WORDS]
-                self.known.update((w, ids.tobytes()) for (w, _), ids in zip(part, self.encode_words([text for _, text in part])))
+                self.known.update(zip([w for w, _ in part], self.encode_words([text for _, text in part])))
 
     def lookup(self, words: list[bytes]) -> list[bytes]:
         """Ids of distinct words, as bytes."""
@@ -86,10 +90,10 @@ class WordTokenizer:
         known = self.known
         new = [w for w in words if w not in known]
         # Punctuation after letters is a token of its own, so such words need no encoding as a whole.
-        parted = {w: core for w in new if (core := w.rstrip(PUNCTUATION)) != w and core.decode("utf-8", "replace").isalpha()}
+        parted = {w: core for w in new if (core := w.rstrip(PUNCTUATION)) != w and (core.isalpha() or core.decode("utf-8", "replace").isalpha())}
         self.learn({parted.get(w, w) for w in new} | {w[len(core) :] for w, core in parted.items()})
-        known.update({w: known[core] + known[w[len(core) :]] for w, core in parted.items()})
-        return [known[w] for w in words]
+        whole = {w: known[core] + known[w[len(core) :]] for w, core in parted.items()}
+        return [whole[w] if w in whole else known[w] for w in words]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end``, and how many each text has."""
@@ -98,14 +102,18 @@ class WordTokenizer:
         words = pc.ascii_split_whitespace(pc.ascii_lower(whole))
         counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         flat = words.flatten().dictionary_encode()
-        coded = [*self.lookup(flat.dictionary.cast(pa.large_binary()).to_pylist()), np.array([end], np.uint16).tobytes()]
-        pool, sizes = np.frombuffer(b"".join(coded), np.uint16), np.fromiter(map(len, coded), np.int64, len(coded)) // 2
+        distinct = flat.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        coded = pa.array([*self.lookup(distinct), np.array([end], np.uint16).tobytes()], pa.large_binary())
         # The end id follows every text as one more word.
-        order = np.insert(flat.indices.to_numpy(), np.cumsum(counts), len(coded) - 1)
-        n_ids = sizes[order]
-        total = np.cumsum(n_ids)
-        at = np.repeat((np.cumsum(sizes) - sizes)[order] - (total - n_ids), n_ids) + np.arange(total[-1])
-        return pool[at], np.diff(total[np.cumsum(counts + 1) - 1], prepend=0)
+        ends = np.cumsum(counts + 1)
+        order = np.full(ends[-1], len(distinct), np.int32)
+        is_word = np.ones(len(order), bool)
+        is_word[ends - 1] = False
+        order[is_word] = flat.indices.to_numpy()
+        ids = coded.take(pa.array(order))
+        _, offsets, data = ids.buffers()
+        reached = np.frombuffer(offsets, np.int64, len(order) + 1)[ends] // 2
+        return np.frombuffer(data, np.uint16, reached[-1]), np.diff(reached, prepend=0)
 
 
 def segment(part: int, number: int, doc_ids: list[int | None], lengths: list[np.ndarray], ids: list[np.ndarray]) -> dict:
@@ -136,19 +144,21 @@ def read_segment(row: dict) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int = 2, doc_id: str = "doc_id", text: str = "text") -> None:
     """Tokenize whole texts and write them to ``path`` in ascending order of their ids.
 
-    ``tokenizer`` is a vocabulary file on the driver; Spark hands it to the executors. Every
+    ``tokenizer`` is a vocabulary file on the driver; Spark hands its content to the executors. Every
     document ends with the id ``end``; NULL and empty texts consist of it alone. Documents without
     an id come first. Documents are
     range-partitioned, so no task sees more than its share.
     """
-    docs.sparkSession.sparkContext.addFile(tokenizer)
-    name = tokenizer.rstrip("/").rpartition("/")[2]
+    from tokenizers import Tokenizer
+
+    # A Python worker keeps a broadcast value from task to task, and so the words learned by its earlier tasks.
+    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer), {}))
     ordered = docs.select(F.col(quoted(doc_id)).cast("bigint").alias("doc_id"), F.col(quoted(text)).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
 
     schema = to_arrow_schema(StructType.fromDDL(SEGMENT))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part = WordTokenizer(SparkFiles.get(name)), TaskContext.get().partitionId()
+        words, part = WordTokenizer(*shared.value), TaskContext.get().partitionId()
         doc_ids, lengths, ids, n, number = [], [], [], 0, 0
         for batch in batches:
             for piece in slices(batch, 1, SLICE_BYTES):

@@ -216,6 +216,22 @@ def test_tokenizer_gives_the_same_ids_for_words_and_whole_texts():
             assert ids[start:end].tolist() == [*words.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def test_tokenizers_share_the_words_they_have_learned(monkeypatch):
+    import os
+
+    import pyarrow as pa
+
+    from lodestar.llm.token_files import WordTokenizer
+
+    first = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = pa.array(["plain words, plain école!", None])
+    ids, lengths = first.encode(texts, 2)
+    second = WordTokenizer(first.tokenizer, first.known)
+    monkeypatch.setattr(second, "encode_words", None)
+    again, same_lengths = second.encode(texts, 2)
+    assert again.tolist() == ids.tolist() and same_lengths.tolist() == lengths.tolist()
+
+
 def test_token_files_equal_the_tokenizer(spark, docs, scratch_dir):
     import os
 

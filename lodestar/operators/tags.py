Photo lines: split the text once and save its pictures (country_tags_from_lines)

Symptom: The job read the raw photo text three times: for the lines that are cut off, for those whose tags can't be decoded, and for the counts.
Evidence: On 812,000 photos, three stages scanned the text, 812,000 rows each. 3,255,371 rows were read in all, and these stages took 22 CPU seconds, as many as writing the text did (22).
Fix: The lines are split in one pass and their pictures saved as a checkpoint, which the two tables of set-aside lines and the counts read. A cut-off line keeps its text there.
Effect: at 1 GB of input CPU 745 -> 574 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 5.15 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3204 -> 2302 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 81.14 -> 30.83 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 600 -> 596 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 13.53 -> 5.14 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -112,14 +112,14 @@ def tags_by_country(kept: DataFrame) -> DataFrame:
     return counts.groupBy("country").agg(_expand_sorted("tag", "n").alias("tags"))
 
 
-def extract_pictures(lines: DataFrame, column: str = "value") -> DataFrame:
+def extract_pictures(lines: DataFrame, column: str = "value", keep: list[Column] | tuple[Column, ...] = ()) -> DataFrame:
     """Pictures from raw tab-separated photo lines: tag text and position.
 
     Fields are split on tabs with no quote handling; the zero-based fields 8, 10
     and 11 are the tag text, longitude and latitude (numbers that do not parse are
     NULL). Coordinates are read as the dump declares them, FLOAT, then widened, so
     they equal the values a typed read gives. The result has the columns the tag
-    operators read.
+    operators read, followed by those in ``keep``.
     """
     f = F.split(F.col(column), "\t", -1)
     return lines.select(
@@ -127,6 +127,7 @@ def extract_pictures(lines: DataFrame, column: str = "value") -> DataFrame:
         F.get(f, 8).alias("user_tags"),
         F.get(f, 10).try_cast("float").cast("double").alias("longitude"),
         F.get(f, 11).try_cast("float").cast("double").alias("latitude"),
+        *keep,
     )
 
 

@@ -125,3 +125,25 @@ def test_license_report_sql_matches_dataframe_version(spark):
 
     d = data_dir("odd")
     assert rows_of_spark(photos.license_report_sql(spark, d)) == rows_of_spark(photos.license_report(spark, d))
+
+
+def test_photo_lines_are_read_once_and_bad_ones_set_aside(spark, scratch_dir):
+    from lodestar.session import job_dir
+    from lodestar.sources.schemas import TABLE_SCHEMAS
+
+    corners = [(0.0, 0.0), (0.0, 9.0), (9.0, 9.0), (9.0, 0.0), (0.0, 0.0)]
+    shapes = spark.createDataFrame([(1, "AA", [corners])], TABLE_SCHEMAS["country_shapes"])
+    shapes.write.parquet(f"{scratch_dir}/country_shapes.parquet")
+    # Photo lines made up for the test; some are deliberately cut off or badly encoded.
+    line = lambda photo_id, tags, lon="5.5", lat="5.5": "\t".join([photo_id, *["x"] * 7, tags, "", lon, lat, "rest"])
+    lines = [line("1", "a,b,a"), line("1", "a,b,a"), line("", "c%2Cd"), line("4", "bad%zz"), line("5", "", "5.5"), line("6", "far", "50"),
+             line("7", "none", "", ""), "8\tshort", "8\tshort", ""]
+    with open(f"{scratch_dir}/photos.tsv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    counts = parsing.country_tags(spark, f"{scratch_dir}/photos.tsv", scratch_dir)
+    # The lines were read when they were set aside; the counts come from what was saved then.
+    assert not any("photos.tsv" in f for f in counts.inputFiles())
+    assert rows_of_spark(counts) == rows_of_spark(spark.createDataFrame([("AA", "a", 4), ("AA", "b", 2), ("AA", "c", 1), ("AA", "d", 1)], counts.schema))
+    aside = lambda name: sorted(tuple(r) for r in spark.read.parquet(f"{job_dir(spark, 'country_tags', scratch_dir)}/{name}").collect())
+    assert aside("short_lines") == [("",), ("8\tshort",), ("8\tshort",)]
+    assert aside("undecodable") == [(4, "bad%zz")]
